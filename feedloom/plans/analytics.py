@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.functions.duckdb_typing import typed_ctes
 from feedloom.operators import network, schedule, stats
 from feedloom.operators.typing import type_table
 from feedloom.sources.feed import read_raw_feed, read_raw_table
@@ -193,3 +194,192 @@ def network_components(spark: SparkSession, folder: str) -> DataFrame:
 def stop_reachability(spark: SparkSession, folder: str, origin: str = "1") -> DataFrame:
     """Least number of directed hops from the central interchange to each stop."""
     return network.reachability(network.stop_links(network.trip_segments(_typed(spark, folder, "stop_times"))), origin)
+
+
+# ---- reference SQL (DuckDB dialect, over the raw tables as views) ----------
+# Plain restatements of the jobs above, used by the tests as a second engine.
+
+STOP_CALL_COUNTS_SQL = """
+WITH st AS (SELECT NULLIF(stop_id, '') AS stop_id, NULLIF(trip_id, '') AS trip_id FROM stop_times)
+SELECT c.stop_id, c.calls, c.trips, k.stop_id IS NOT NULL AS known
+FROM (SELECT stop_id, count(*) AS calls, count(DISTINCT trip_id) AS trips FROM st WHERE stop_id IS NOT NULL GROUP BY stop_id) c
+LEFT JOIN (SELECT DISTINCT stop_id FROM stops WHERE stop_id <> '') k ON k.stop_id = c.stop_id
+"""
+
+BUSIEST_STOPS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY calls DESC, stop_id) AS INTEGER) AS rank, stop_id, calls
+FROM (SELECT stop_id, count(*) AS calls FROM stop_times WHERE NULLIF(stop_id, '') IS NOT NULL GROUP BY stop_id)
+ORDER BY rank LIMIT 20
+"""
+
+TRIP_SPANS_SQL = typed_ctes("stop_times") + """
+SELECT trip_id, count(*) AS calls, min(departure_time) AS first_departure, max(arrival_time) AS last_arrival,
+       max(arrival_time) - min(departure_time) AS span_seconds
+FROM t_stop_times WHERE trip_id IS NOT NULL GROUP BY trip_id
+"""
+
+DUPLICATE_STOP_TIMES_SQL = """
+SELECT trip_id, arrival_time, departure_time, stop_id, stop_sequence, stop_headsign, pickup_type, drop_off_type,
+       shape_dist_traveled, timepoint, count(*) AS copies
+FROM stop_times GROUP BY ALL HAVING count(*) > 1
+"""
+
+SERVICES_WITHOUT_CALENDAR_SQL = """
+SELECT t.service_id, count(DISTINCT NULLIF(t.trip_id, '')) AS trips,
+       EXISTS (SELECT 1 FROM calendar_dates d WHERE d.service_id = t.service_id) AS in_calendar_dates
+FROM trips t
+WHERE NULLIF(t.service_id, '') IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM calendar c WHERE c.service_id = t.service_id)
+GROUP BY t.service_id
+"""
+
+
+def _orphan_sql(name: str, child: str, col: str, parents) -> str:
+    exists = " OR ".join(f"EXISTS (SELECT 1 FROM {pt} p WHERE p.{pc} = c.v)" for pt, pc in parents)
+    return (
+        f"SELECT '{name}' AS reference, count(*) AS rows, count(DISTINCT v) AS missing "
+        f"FROM (SELECT {col} AS v FROM {child}) c WHERE v IS NOT NULL AND v <> '' AND NOT ({exists})"
+    )
+
+
+ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(_orphan_sql(*r) for r in stats.REFERENCES)
+
+AGENCY_SUMMARY_SQL = """
+WITH ag AS (SELECT DISTINCT NULLIF(agency_id, '') AS a FROM agency WHERE NULLIF(agency_id, '') IS NOT NULL),
+ar AS (SELECT DISTINCT NULLIF(agency_id, '') AS a, NULLIF(route_id, '') AS r FROM routes),
+rt AS (SELECT DISTINCT NULLIF(route_id, '') AS r, NULLIF(trip_id, '') AS t FROM trips),
+ts AS (SELECT DISTINCT NULLIF(trip_id, '') AS t, NULLIF(stop_id, '') AS s FROM stop_times)
+SELECT ag.a AS agency_id,
+  (SELECT count(DISTINCT ar.r) FROM ar WHERE ar.a = ag.a) AS routes,
+  (SELECT count(DISTINCT rt.t) FROM ar JOIN rt ON rt.r = ar.r WHERE ar.a = ag.a) AS trips,
+  (SELECT count(DISTINCT ts.s) FROM ar JOIN rt ON rt.r = ar.r JOIN ts ON ts.t = rt.t WHERE ar.a = ag.a) AS stops
+FROM ag
+"""
+
+FARE_BY_ROUTE_SQL = typed_ctes("routes", "fare_rules", "fare_attributes") + """
+SELECT r.route_id, fr.fare_id, fa.price, fa.currency_type
+FROM (SELECT DISTINCT id AS route_id FROM t_routes WHERE id IS NOT NULL) r
+LEFT JOIN (SELECT DISTINCT route_id, fare_id FROM t_fare_rules WHERE route_id IS NOT NULL) fr ON fr.route_id = r.route_id
+LEFT JOIN t_fare_attributes fa ON fa.fare_id = fr.fare_id
+"""
+
+_SERVICE_DATES_CTE = """,
+weekly AS (
+  SELECT service_id, date FROM (
+    SELECT service_id, monday, tuesday, wednesday, thursday, friday, saturday, sunday,
+           CAST(unnest(generate_series(CAST(start_date AS TIMESTAMP), CAST(end_date AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS date
+    FROM t_calendar WHERE start_date <= end_date) x
+  WHERE (CASE dayofweek(date) WHEN 0 THEN sunday WHEN 1 THEN monday WHEN 2 THEN tuesday WHEN 3 THEN wednesday
+         WHEN 4 THEN thursday WHEN 5 THEN friday ELSE saturday END) = 1),
+added AS (SELECT service_id, date FROM t_calendar_dates WHERE exception_type = 1 AND date IS NOT NULL),
+removed AS (SELECT service_id, date FROM t_calendar_dates WHERE exception_type = 2 AND date IS NOT NULL),
+sd AS (
+  SELECT DISTINCT service_id, date FROM (SELECT * FROM weekly UNION ALL SELECT * FROM added) u
+  WHERE NOT EXISTS (SELECT 1 FROM removed r WHERE r.service_id = u.service_id AND r.date = u.date))
+"""
+
+SERVICE_DATES_SQL = typed_ctes("calendar", "calendar_dates").rstrip() + _SERVICE_DATES_CTE + "SELECT service_id, date FROM sd\n"
+
+DAILY_TRIP_COUNTS_SQL = typed_ctes("calendar", "calendar_dates", "trips").rstrip() + _SERVICE_DATES_CTE + """
+SELECT sd.date, t.route_id, count(DISTINCT t.id) AS trips
+FROM t_trips t JOIN sd ON sd.service_id = t.service_id WHERE t.id IS NOT NULL
+GROUP BY sd.date, t.route_id
+"""
+
+STOP_DAILY_CALLS_SQL = typed_ctes("calendar", "calendar_dates", "trips", "stop_times").rstrip() + _SERVICE_DATES_CTE + """,
+rt AS (SELECT DISTINCT t.id AS trip_id, sd.date FROM t_trips t JOIN sd ON sd.service_id = t.service_id)
+SELECT st.stop_id, rt.date, count(*) AS calls
+FROM t_stop_times st JOIN rt ON rt.trip_id = st.trip_id WHERE st.stop_id IS NOT NULL
+GROUP BY st.stop_id, rt.date
+"""
+
+STOP_DEPARTURES_SQL = typed_ctes("calendar", "calendar_dates", "trips", "stop_times").rstrip() + _SERVICE_DATES_CTE + """
+SELECT st.trip_id, st.stop_sequence, st.arrival_time, st.departure_time
+FROM t_stop_times st
+WHERE st.stop_id = '1'
+  AND st.trip_id IN (SELECT t.id FROM t_trips t JOIN sd ON sd.service_id = t.service_id WHERE sd.date = DATE '2026-05-01')
+"""
+
+TRIPS_PER_HOUR_SQL = typed_ctes("calendar", "calendar_dates", "trips", "stop_times").rstrip() + _SERVICE_DATES_CTE + """,
+run AS (SELECT DISTINCT t.id AS trip_id, t.route_id, t.direction_id FROM t_trips t JOIN sd ON sd.service_id = t.service_id
+        WHERE sd.date = DATE '2026-03-04' AND t.id IS NOT NULL),
+starts AS (SELECT trip_id, min(departure_time) AS s FROM t_stop_times WHERE departure_time IS NOT NULL GROUP BY trip_id)
+SELECT run.route_id, run.direction_id, CAST(starts.s // 3600 AS INTEGER) AS hour, count(DISTINCT run.trip_id) AS trips
+FROM run JOIN starts ON starts.trip_id = run.trip_id
+GROUP BY run.route_id, run.direction_id, CAST(starts.s // 3600 AS INTEGER)
+"""
+
+_ORDERED_CALLS_CTE = """,
+c AS (SELECT DISTINCT trip_id, arrival_time, departure_time, stop_id, stop_sequence, stop_headsign, pickup_type,
+             drop_off_type, shape_dist_traveled, timepoint
+      FROM t_stop_times WHERE trip_id IS NOT NULL AND stop_sequence IS NOT NULL),
+o AS (SELECT *, row_number() OVER w - 1 AS position, lead(stop_id) OVER w AS next_stop,
+             lead(arrival_time) OVER w AS next_arrival, lead(1) OVER w AS has_next,
+             lag(departure_time) OVER w AS previous_departure
+      FROM c WINDOW w AS (PARTITION BY trip_id ORDER BY stop_sequence, stop_id NULLS FIRST, arrival_time NULLS LAST,
+             departure_time NULLS LAST, stop_headsign NULLS FIRST, pickup_type NULLS FIRST, drop_off_type NULLS FIRST,
+             shape_dist_traveled NULLS FIRST, timepoint NULLS FIRST)),
+seg AS (SELECT trip_id, CAST(position AS INTEGER) AS position, stop_id AS from_stop, next_stop AS to_stop,
+               departure_time AS departs, next_arrival AS arrives, next_arrival - departure_time AS run_seconds
+        FROM o WHERE has_next IS NOT NULL)
+"""
+
+TRIP_SEGMENTS_SQL = typed_ctes("stop_times").rstrip() + _ORDERED_CALLS_CTE + "SELECT * FROM seg\n"
+
+STOP_LINKS_SQL = typed_ctes("stop_times").rstrip() + _ORDERED_CALLS_CTE + """
+SELECT from_stop, to_stop, count(*) AS segments, count(DISTINCT trip_id) AS trips, min(run_seconds) AS min_run_seconds
+FROM seg WHERE from_stop IS NOT NULL AND to_stop IS NOT NULL GROUP BY from_stop, to_stop
+"""
+
+TRIP_TIME_VIOLATIONS_SQL = typed_ctes("stop_times").rstrip() + _ORDERED_CALLS_CTE + """
+SELECT trip_id, CAST(position AS INTEGER) AS position, 'departs_before_arrival' AS kind, stop_id FROM o
+WHERE departure_time < arrival_time
+UNION ALL
+SELECT trip_id, CAST(position AS INTEGER) AS position, 'arrives_before_previous' AS kind, stop_id FROM o
+WHERE arrival_time < previous_departure
+"""
+
+ROUTE_PATTERNS_SQL = typed_ctes("trips", "stop_times").rstrip() + _ORDERED_CALLS_CTE + """,
+p AS (SELECT trip_id, list(stop_id ORDER BY position) AS pattern FROM o GROUP BY trip_id),
+tr AS (SELECT DISTINCT id AS trip_id, route_id, direction_id FROM t_trips WHERE id IS NOT NULL)
+SELECT tr.route_id, tr.direction_id, p.pattern, CAST(len(p.pattern) AS INTEGER) AS stops, count(*) AS trips
+FROM tr JOIN p ON p.trip_id = tr.trip_id GROUP BY tr.route_id, tr.direction_id, p.pattern
+"""
+
+STATION_ROOTS_SQL = """
+WITH RECURSIVE ids AS (SELECT DISTINCT stop_id FROM stops),
+par AS (SELECT stop_id, min(CASE WHEN parent_station <> '' THEN parent_station END) AS p FROM stops GROUP BY stop_id),
+walk(s, cur, depth, seen, looped) AS (
+  SELECT stop_id, stop_id, 0, [stop_id], false FROM ids
+  UNION ALL
+  SELECT w.s, par.p, w.depth + 1, list_append(w.seen, par.p), list_contains(w.seen, par.p)
+  FROM walk w JOIN par ON par.stop_id = w.cur JOIN ids ON ids.stop_id = par.p
+  WHERE NOT w.looped),
+last AS (SELECT s, arg_max(cur, depth) AS cur, max(depth) AS depth, bool_or(looped) AS looped FROM walk GROUP BY s)
+SELECT last.s AS stop_id,
+       CASE WHEN looped THEN NULL ELSE last.cur END AS root,
+       CASE WHEN looped THEN NULL ELSE CAST(last.depth AS INTEGER) END AS depth,
+       CASE WHEN looped THEN false
+            ELSE (par.p IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ids WHERE ids.stop_id = par.p)) END AS dangling
+FROM last JOIN par ON par.stop_id = last.cur
+"""
+
+NETWORK_COMPONENTS_SQL = typed_ctes("stop_times").rstrip() + _ORDERED_CALLS_CTE + """,
+links AS (SELECT DISTINCT from_stop AS a, to_stop AS b FROM seg WHERE from_stop IS NOT NULL AND to_stop IS NOT NULL),
+e AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
+nodes AS (SELECT a AS node FROM e UNION SELECT b FROM e),
+reach(a, b) AS (SELECT node, node FROM nodes UNION SELECT r.a, e.b FROM reach r JOIN e ON e.a = r.b)
+SELECT a AS stop_id, min(b) AS component, count(*) AS size FROM reach GROUP BY a
+"""
+NETWORK_COMPONENTS_SQL = NETWORK_COMPONENTS_SQL.replace("WITH ", "WITH RECURSIVE ", 1)
+
+STOP_REACHABILITY_SQL = typed_ctes("stop_times").rstrip() + _ORDERED_CALLS_CTE + """,
+e AS (SELECT DISTINCT from_stop AS a, to_stop AS b FROM seg WHERE from_stop IS NOT NULL AND to_stop IS NOT NULL AND from_stop <> to_stop),
+n AS (SELECT count(*) AS k FROM (SELECT a FROM e UNION SELECT b FROM e)),
+bfs(stop_id, hops) AS (
+  SELECT '1', 0
+  UNION
+  SELECT e.b, bfs.hops + 1 FROM bfs JOIN e ON e.a = bfs.stop_id WHERE bfs.hops < (SELECT k FROM n))
+SELECT stop_id, CAST(min(hops) AS INTEGER) AS hops FROM bfs GROUP BY stop_id
+"""
+STOP_REACHABILITY_SQL = STOP_REACHABILITY_SQL.replace("WITH ", "WITH RECURSIVE ", 1)

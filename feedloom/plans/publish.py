@@ -18,12 +18,33 @@ def qualified(name: str, database: str = DATABASE) -> str:
     return f"`{database}`.`{name}`"
 
 
+def database_location(spark: SparkSession, database: str = DATABASE) -> str:
+    ensure_database(spark, database)
+    rows = spark.sql(f"DESCRIBE DATABASE `{database}`").collect()
+    info = {r[0]: r[1] for r in rows}
+    return str(info.get("Location") or info.get("location")).rstrip("/")
+
+
+def table_location(spark: SparkSession, name: str, database: str = DATABASE) -> str:
+    qualified(name, database)
+    return f"{database_location(spark, database)}/{name}"
+
+
 def replace_table(df: DataFrame, name: str, database: str = DATABASE) -> DataFrame:
-    """Overwrite table ``database.name`` with ``df`` as a whole; return the stored table."""
+    """Overwrite table ``database.name`` with ``df`` as a whole; return the stored table.
+
+    The rows are written as Parquet to the table's folder under the database
+    location with a whole-folder overwrite, and the catalog entry is
+    (re)registered over that folder. A rerun therefore replaces, never
+    appends, and works whether or not the catalog outlives the session.
+    """
     spark = df.sparkSession
-    ensure_database(spark, database)
-    df.write.mode("overwrite").format("parquet").saveAsTable(qualified(name, database))
-    return spark.table(qualified(name, database))
+    target = qualified(name, database)
+    location = table_location(spark, name, database)
+    df.write.mode("overwrite").parquet(location)
+    spark.sql(f"DROP TABLE IF EXISTS {target}")
+    spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{location}'")
+    return spark.table(target)
 
 
 def read_table(spark: SparkSession, name: str, database: str = DATABASE) -> DataFrame:

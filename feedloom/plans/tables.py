@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedloom.functions.duckdb_typing import typed_ctes, typed_ctes_with_id, typed_select_with_id
 from feedloom.operators import views
 from feedloom.operators.typing import type_table
 from feedloom.plans.publish import replace_table
 from feedloom.sources.feed import read_raw_table
+from feedloom.specs import FEED_TABLES
 
 
 def typed(spark: SparkSession, folder: str, table: str, with_ids: bool = True) -> DataFrame:
@@ -114,3 +116,33 @@ def stop_times_by_stop(spark: SparkSession, folder: str) -> DataFrame:
         typed(spark, folder, "trips"),
         typed(spark, folder, "stop_times"),
     )
+
+
+# ---- reference SQL (DuckDB dialect, over the raw tables as views) ----------
+# Plain restatements of the jobs above, used by the tests as a second engine.
+
+TYPED_TABLE_SQL = {t: typed_select_with_id(t) for t in FEED_TABLES}
+
+ROUTE_TO_STOP_SQL = typed_ctes("trips", "stop_times", "stops") + """
+SELECT t.route_id || s.id || CAST(t.direction_id AS VARCHAR) AS id, t.route_id, s.id AS stop_id,
+       t.direction_id, max(st.stop_sequence) AS stop_sequence
+FROM t_trips t JOIN t_stop_times st ON t.id = st.trip_id JOIN t_stops s ON s.id = st.stop_id
+GROUP BY t.route_id, s.id, t.direction_id
+"""
+
+TRIP_CALLS_AT_KNOWN_STOPS_SQL = typed_ctes("trips", "stop_times", "stops") + """
+SELECT t.route_id, t.direction_id, st.trip_id, st.stop_id, st.stop_sequence
+FROM t_trips t JOIN t_stop_times st ON t.id = st.trip_id JOIN t_stops s ON s.id = st.stop_id
+"""
+
+SERVICE_CALLS_SQL = typed_ctes("calendar", "trips", "stop_times") + """
+SELECT st.trip_id, st.stop_id, st.arrival_time, st.stop_sequence, c.start_date, c.end_date, t.route_id
+FROM t_calendar c JOIN t_trips t ON t.service_id = c.service_id JOIN t_stop_times st ON st.trip_id = t.id
+"""
+
+STOP_TIMES_BY_STOP_SQL = typed_ctes_with_id("calendar", "trips", "stop_times") + """
+SELECT DISTINCT st.id, st.trip_id, st.arrival_time, st.departure_time, st.stop_id, st.stop_sequence,
+       st.stop_headsign, st.pickup_type, st.drop_off_type, st.shape_dist_traveled, c.start_date, c.end_date,
+       c.monday, c.tuesday, c.wednesday, c.thursday, c.friday, c.saturday, c.sunday, t.route_id
+FROM t_calendar c JOIN t_trips t ON t.service_id = c.service_id JOIN t_stop_times st ON st.trip_id = t.id
+"""
