@@ -84,9 +84,10 @@ def parse_time(c) -> Column:
 def format_time(seconds) -> Column:
     """Seconds as HH:MM:SS with at least two hour digits."""
     s = _col(seconds)
-    return F.format_string(
+    text = F.format_string(
         "%02d:%02d:%02d", F.floor(s / 3600).cast("int"), F.floor((s % 3600) / 60).cast("int"), (s % 60).cast("int")
     )
+    return F.when(s.isNotNull(), text)
 
 
 def typed_value(c, kind: str) -> Column:
