@@ -48,24 +48,28 @@ def trip_stops(trips: DataFrame, stop_times: DataFrame, stops: DataFrame) -> Dat
     )
 
 
-def route_to_stop(trips: DataFrame, stop_times: DataFrame, stops: DataFrame) -> DataFrame:
+def route_to_stop(trips: DataFrame, stop_times: DataFrame, stops: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Stops each route serves in each direction, with the largest stop_sequence.
 
     Grouping happens before the stop check: ``stops`` only filters whole
     groups, so a semi join after the aggregation gives the same rows while the
     busiest stop's calls never meet the stop table. Repeated trips rows are
-    removed first, since they cannot change a maximum.
+    removed first, since they cannot change a maximum. ``by`` names extra key
+    columns present in all three inputs (such as a feed version), which
+    computes the view separately per key.
     """
-    st = stop_times.select("trip_id", "stop_id", "stop_sequence")
-    tr = trips.select(F.col("id").alias("_trip"), "route_id", "direction_id").distinct()
+    by = list(by)
+    st = stop_times.select(*by, "trip_id", "stop_id", "stop_sequence")
+    tr = trips.select(*by, F.col("id").alias("trip_id"), "route_id", "direction_id").distinct()
     grouped = (
-        st.join(tr, st.trip_id == tr._trip, "inner")
-        .groupBy("route_id", "stop_id", "direction_id")
+        st.join(tr, [*by, "trip_id"], "inner")
+        .groupBy(*by, "route_id", "stop_id", "direction_id")
         .agg(F.max("stop_sequence").alias("stop_sequence"))
     )
-    known = stops.select(F.col("id").alias("_stop")).where(F.col("_stop").isNotNull())
-    served = grouped.join(known, grouped.stop_id == known._stop, "left_semi")
+    known = stops.select(*by, F.col("id").alias("stop_id")).where(F.col("stop_id").isNotNull())
+    served = grouped.join(known, [*by, "stop_id"], "left_semi")
     return served.select(
+        *by,
         F.concat("route_id", "stop_id", F.col("direction_id").cast("string")).alias("id"),
         "route_id",
         "stop_id",

@@ -85,3 +85,17 @@ def define_views(spark: SparkSession, database: str = DATABASE) -> None:
     db = f"`{database}`"
     spark.sql(ROUTE_TO_STOP_SQL.format(db=db))
     spark.sql(STOP_TIMES_BY_STOP_SQL.format(db=db))
+
+
+def replace_partitions(df: DataFrame, name: str, partition: str, database: str = DATABASE) -> DataFrame:
+    """Write ``df`` into table ``database.name`` partitioned by ``partition``, replacing only the
+    partitions present in ``df``; other partitions stay. Rewriting a partition is idempotent."""
+    spark = df.sparkSession
+    target = qualified(name, database)
+    location = table_location(spark, name, database)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(location)
+    if not spark.catalog.tableExists(f"{database}.{name}"):
+        spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{location}'")
+    spark.catalog.recoverPartitions(f"{database}.{name}")
+    spark.catalog.refreshTable(f"{database}.{name}")
+    return spark.table(target)

@@ -69,3 +69,52 @@ def ensure_database(spark: SparkSession, database: str = DATABASE) -> None:
 
 def table_dir_exists(path: str) -> bool:
     return os.path.exists(local_path(path))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``feedloom`` importable in Python workers by adding a zip of it to the session.
+
+    Jobs whose tasks run Python (zip reading, extraction, streaming sinks)
+    call this first. Where the package is installed on every executor this
+    adds nothing needed but does no harm. The zip is built once per session
+    in the shared folder, named by a hash of the package's sources.
+    """
+    import hashlib
+    import io
+    import zipfile
+
+    import pyarrow.fs as pafs
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    buf = io.BytesIO()
+    digest = hashlib.sha256()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in sorted(os.walk(package_dir)):
+            for name in sorted(files):
+                if not name.endswith(".py"):
+                    continue
+                full = os.path.join(root, name)
+                arc = os.path.relpath(full, parent)
+                with open(full, "rb") as fh:
+                    data = fh.read()
+                digest.update(arc.encode() + b"\0" + data)
+                zf.writestr(arc, data)
+    target = shared_path(spark, "packages", f"feedloom-{digest.hexdigest()[:16]}.zip")
+    if target.startswith("file:") or "://" not in target:
+        fs, path = pafs.LocalFileSystem(), local_path(target)
+    else:
+        fs, path = pafs.FileSystem.from_uri(target)
+    if fs.get_file_info(path).type == pafs.FileType.NotFound:
+        fs.create_dir(os.path.dirname(path), recursive=True)
+        with fs.open_output_stream(path) as out:
+            out.write(buf.getvalue())
+    sc.addPyFile(target if "://" in target or target.startswith("file:") else os.path.abspath(path))
+    _SHIPPED.add(key)
