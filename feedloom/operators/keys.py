@@ -19,6 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.session import cut_lineage
+from feedloom.sources.feed import spread
+
 HASH = "_content_hash"
 PART = "_input_part"
 ORD = "_copy_ordinal"
@@ -73,7 +76,12 @@ def with_copy_ordinal(df: DataFrame, hash_col: str = HASH) -> DataFrame:
 def with_row_id(df: DataFrame, content_columns: Sequence[str] | None = None, id_col: str = "id") -> DataFrame:
     """Add a stable, unique 36-character id computed from the raw row content."""
     cols = list(content_columns) if content_columns is not None else df.columns
-    hashed = df.withColumn(HASH, F.md5(content_encoding(cols)))
+    spread_out = spread(df)
+    hashed = spread_out.withColumn(HASH, F.md5(content_encoding(cols)))
+    if spread_out is not df:
+        # A small input was spread over the cores: hash it once and keep the
+        # result, instead of re-spreading it in each branch of the plan below.
+        hashed = cut_lineage(hashed)
     ordered = with_copy_ordinal(hashed, HASH)
     rid = hyphenate(F.md5(F.concat(F.col(HASH), F.lit("#"), F.col(ORD).cast("string"))))
     return ordered.withColumn(id_col, rid).drop(HASH, ORD)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.parsing import SPARK_TYPES, typed_value
 from feedloom.operators.keys import with_row_id
+from feedloom.sources.feed import spread
 from feedloom.specs import TableSpec, spec
 
 
@@ -46,5 +47,6 @@ def type_table(raw: DataFrame, table: str | TableSpec, with_ids: bool = True, ke
         raw = with_row_id(raw, content, id_col="_row_key")
         lead = [F.col("_row_key").alias("id")]
     else:
+        raw = spread(raw)
         lead = []
     return raw.select(*lead, *typed_columns(raw, s), *[F.col(f"`{k}`") for k in keep])

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.duckdb_typing import duck_value, q
 from feedloom.functions.sql_literals import column_list, value_tuple
-from feedloom.session import DATABASE, shared_path
-from feedloom.sources.feed import read_raw_table, with_position
+from feedloom.session import DATABASE, run_concurrently, shared_path
+from feedloom.sources.feed import read_raw_table, spread, with_position
 from feedloom.specs import FEED_TABLES, SCRIPT_BARE_INTEGERS, TABLES, spec
 
 ROWS_PER_SCRIPT = 50001
@@ -45,7 +45,8 @@ def value_tuples(raw: DataFrame, table: str) -> DataFrame:
     """(table, position, tuple) for every raw row."""
     s = spec(table)
     cols = [c for c in raw.columns if not c.startswith("_")]
-    return stored_positions(raw).select(F.lit(table).alias("table"), F.col("position").cast("long"), value_tuple(cols, s).alias("tuple"))
+    positioned = spread(stored_positions(raw))
+    return positioned.select(F.lit(table).alias("table"), F.col("position").cast("long"), value_tuple(cols, s).alias("tuple"))
 
 
 def script_chunks(raw: DataFrame, table: str, database: str = DATABASE, rows_per_script: int = ROWS_PER_SCRIPT) -> DataFrame:
@@ -87,14 +88,16 @@ def export_tables(spark: SparkSession, raw_tables: dict[str, DataFrame], out: st
     The result is read back from the files; ``rows`` is derived from the
     table's row count and the chunk number.
     """
-    frames = []
-    for t, raw in raw_tables.items():
+
+    def one(t: str, raw: DataFrame) -> DataFrame:
         folder = f"{out.rstrip('/')}/{t}"
         write_scripts(script_chunks(raw, t, database), folder)
         n = raw.count()
         rows = F.when(F.lit(n) == 0, F.lit(0)).otherwise(F.least(F.lit(ROWS_PER_SCRIPT), F.lit(n) - F.col("chunk") * ROWS_PER_SCRIPT))
-        frames.append(read_scripts(spark, folder, t).select("table", "chunk", rows.cast("int").alias("rows"), "text"))
-    return reduce(lambda a, b: a.unionByName(b), frames)
+        return read_scripts(spark, folder, t).select("table", "chunk", rows.cast("int").alias("rows"), "text")
+
+    written = run_concurrently({t: (lambda t=t, raw=raw: one(t, raw)) for t, raw in raw_tables.items()})
+    return reduce(lambda a, b: a.unionByName(b), [written[t] for t in raw_tables])
 
 
 def export_sql_scripts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from feedloom.operators.typing import type_table
 from feedloom.operators.validate import repeated_keys, row_violations
 from feedloom.plans.publish import define_views, read_table, replace_table
-from feedloom.session import DATABASE, shared_path
+from feedloom.session import DATABASE, run_concurrently, shared_path
 from feedloom.sources.feed import read_raw_table
 from feedloom.specs import FEED_TABLES, spec
 
@@ -84,8 +84,7 @@ def load_tables(
     run = shared_path(spark, "staging", f"load-{uuid.uuid4().hex}")
     staged: dict[str, DataFrame] = {}
     try:
-        for t, raw in raw_tables.items():
-            staged[t] = _stage(flag_rows(raw, t), f"{run}/{t}")
+        staged = run_concurrently({t: (lambda t=t, raw=raw: _stage(flag_rows(raw, t), f"{run}/{t}")) for t, raw in raw_tables.items()})
         counts = reduce(
             lambda a, b: a.unionByName(b),
             [
@@ -102,16 +101,20 @@ def load_tables(
             if bad:
                 raise FeedRejected(f"rule violations, nothing written: {bad}")
         quarantined = []
+        publish = {}
         for t, df in staged.items():
             target = [c for c in df.columns if c not in (RULES, "_raw_row")]
-            replace_table(df.where(F.size(RULES) == 0).select(*target), t, database)
+            clean = df.where(F.size(RULES) == 0).select(*target)
+            publish[t] = lambda clean=clean, t=t: replace_table(clean, t, database)
             id_col = F.col("id") if "id" in df.columns else F.lit(None).cast("string")
             quarantined.append(
                 df.where(F.size(RULES) > 0).select(
                     F.lit(t).alias("table"), id_col.alias("id"), F.col(RULES).alias("rules"), F.col("_raw_row").alias("raw_row")
                 )
             )
-        replace_table(reduce(lambda a, b: a.unionByName(b), quarantined), QUARANTINE, database)
+        bad = reduce(lambda a, b: a.unionByName(b), quarantined)
+        publish[QUARANTINE] = lambda: replace_table(bad, QUARANTINE, database)
+        run_concurrently(publish)
         define_views(spark, database)
     finally:
         _remove_own_folder(spark, run)

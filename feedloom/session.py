@@ -59,8 +59,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Used between rounds of iterative jobs so that a lost executor recomputes
     from the last round, not from the start, and plans stay small.
     """
+    from pyspark import StorageLevel
+
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing a checkpoint recomputes its input unless that input is held;
+    # hold it only while the checkpoint is written, then release it.
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
 
 
 def ensure_database(spark: SparkSession, database: str = DATABASE) -> None:
@@ -118,3 +126,27 @@ def ship_package(spark: SparkSession) -> None:
             out.write(buf.getvalue())
     sc.addPyFile(target if "://" in target or target.startswith("file:") else os.path.abspath(path))
     _SHIPPED.add(key)
+
+
+def run_concurrently(tasks: dict, workers: int = 4) -> dict:
+    """Run independent driver-side actions (one Spark job each) on a few threads.
+
+    Spark schedules the jobs side by side, so small tables fill idle cores
+    while a large one runs. Returns each task's result under its key; the
+    first failure is raised after all tasks finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1 or workers <= 1:
+        return {k: f() for k, f in tasks.items()}
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {k: pool.submit(f) for k, f in tasks.items()}
+        results, error = {}, None
+        for k, fut in futures.items():
+            try:
+                results[k] = fut.result()
+            except Exception as e:
+                error = error or e
+    if error is not None:
+        raise error
+    return results

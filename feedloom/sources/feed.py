@@ -57,3 +57,21 @@ def read_csv_table(spark: SparkSession, path: str, quoted: bool = True, encoding
     else:
         reader = reader.option("quote", "\u0000")
     return reader.csv(path)
+
+
+def spread(df: DataFrame, min_gain: int = 4) -> DataFrame:
+    """Spread rows over all cores when the input has far fewer splits than cores.
+
+    Per-row typing and hashing are CPU-bound; a table stored as a few large
+    row groups would otherwise run on a few cores only. The rows are
+    repartitioned (one shuffle) only when that multiplies the usable cores by
+    at least ``min_gain``; a large input already has enough splits and is
+    returned unchanged. Rows go to partitions by a hash of their whole
+    content, which is deterministic without the sort a round-robin split
+    needs; identical copies share a partition, which only matters for inputs
+    small enough to be spread at all.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * min_gain > cores:
+        return df
+    return df.repartition(cores, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
