@@ -30,7 +30,7 @@ BATCH_LINES = 10000
 csv.field_size_limit(1 << 30)
 
 ENTRY_SCHEMA = "archive_id bigint, readable boolean, entry string, base string, table string, escapes boolean, bytes bigint"
-LINE_SCHEMA = "archive_id bigint, table string, entry string, line int, fields array<string>"
+LINE_SCHEMA = "archive_id bigint, table string, entry string, line int, width int, fields array<string>"
 
 
 def distinct_archives(archives: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ def file_lines(data: bytes) -> Iterator[tuple[int, str]]:
 
 
 def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["archive_id", "table", "entry", "line", "fields"]
+    cols = ["archive_id", "table", "entry", "line", "width", "fields"]
     for pdf in batches:
         for aid, content in zip(pdf["archive_id"], pdf["content"]):
             z = _open(content)
@@ -157,10 +157,14 @@ def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if table is None:
                     continue
                 out = []
+                width = None
                 for number, line in file_lines(z.read(info)):
                     if number > 1 and line == "":
                         continue
-                    out.append((int(aid), table, info.filename, number, split_fields(line)))
+                    fields = split_fields(line)
+                    if number == 1:
+                        width = len(fields)
+                    out.append((int(aid), table, info.filename, number, width, fields))
                     if len(out) >= BATCH_LINES:
                         yield pd.DataFrame(out, columns=cols)
                         out = []
@@ -169,10 +173,12 @@ def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
-    """Every line of every table file: (archive_id, table, entry, line, fields).
+    """Every line of every table file: (archive_id, table, entry, line, width, fields).
 
-    Line 1 is the header. Blank lines after the header are skipped; ragged
-    lines keep their own number of fields.
+    Line 1 is the header; ``width`` is the header's field count, carried on
+    every line so ragged lines are found without joining lines to headers.
+    Blank lines after the header are skipped; ragged lines keep their own
+    number of fields.
     """
     ship_package(archives.sparkSession)
     return distinct_archives(archives).select("archive_id", "content").mapInPandas(_lines, LINE_SCHEMA)
@@ -187,10 +193,13 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def well_formed(lines: DataFrame) -> DataFrame:
-    """Data lines with exactly as many fields as their file's header, with the header attached."""
+    """Data lines with exactly as many fields as their file's header, with the header attached.
+
+    The header table has one row per file, so the join meets a small side.
+    """
     h = headers(lines)
-    d = data_lines(lines)
-    return d.join(h, ["archive_id", "table", "entry"]).where(F.size("fields") == F.size("header"))
+    d = data_lines(lines).where(F.size("fields") == F.col("width"))
+    return d.join(h, ["archive_id", "table", "entry"])
 
 
 def named_columns(rows: DataFrame, columns: list[str]) -> DataFrame:

@@ -66,12 +66,11 @@ def spread(df: DataFrame, min_gain: int = 4) -> DataFrame:
     row groups would otherwise run on a few cores only. The rows are
     repartitioned (one shuffle) only when that multiplies the usable cores by
     at least ``min_gain``; a large input already has enough splits and is
-    returned unchanged. Rows go to partitions by a hash of their whole
-    content, which is deterministic without the sort a round-robin split
-    needs; identical copies share a partition, which only matters for inputs
-    small enough to be spread at all.
+    returned unchanged. The split is round-robin: it names no column, so
+    the optimizer still prunes unread columns below it, and Spark sorts rows
+    before dealing them out, so a retried task gets the same rows.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * min_gain > cores:
         return df
-    return df.repartition(cores, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+    return df.repartition(cores)
