@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SUNDAY_FIRST = ("sunday", "monday", "tuesday", "wednesday", "thursday", "friday", "saturday")
@@ -113,3 +113,35 @@ def stop_departures(stop_times: DataFrame, trips: DataFrame, calendar: DataFrame
     st = stop_times.where(F.col("stop_id") == F.lit(stop_id))
     running = trips_on(trips, calendar, calendar_dates, day)
     return st.join(running, "trip_id", "left_semi").select("trip_id", "stop_sequence", "arrival_time", "departure_time")
+
+
+def stop_headways(trips: DataFrame, stop_times: DataFrame, calendar: DataFrame, calendar_dates: DataFrame, day: dt.date) -> DataFrame:
+    """Spacing of departures per (stop, route, direction) on one service date.
+
+    Departures are the distinct (trip, departure time) pairs of calls at the
+    stop by trips running on ``day``; a trip counts under every (route,
+    direction) of its trips rows. Headways are the gaps between consecutive
+    departures in time order. One window per (stop, route, direction) holds
+    one day's departures of one route at one stop, which a timetable bounds.
+    """
+    running = trips_on(trips, calendar, calendar_dates, day)
+    tr = (
+        trips.join(running.withColumnRenamed("trip_id", "id"), "id", "left_semi")
+        .select(F.col("id").alias("trip_id"), "route_id", "direction_id")
+        .distinct()
+    )
+    st = (
+        stop_times.select("trip_id", "stop_id", "departure_time")
+        .where(F.col("stop_id").isNotNull() & F.col("departure_time").isNotNull())
+        .join(running, "trip_id", "left_semi")
+        .distinct()
+    )
+    calls = st.join(tr, "trip_id")
+    w = Window.partitionBy("stop_id", "route_id", "direction_id").orderBy("departure_time", "trip_id")
+    gaps = calls.select("stop_id", "route_id", "direction_id", (F.lead("departure_time").over(w) - F.col("departure_time")).alias("gap"))
+    return gaps.groupBy("stop_id", "route_id", "direction_id").agg(
+        F.count(F.lit(1)).cast("long").alias("departures"),
+        F.min("gap").alias("min_headway"),
+        F.max("gap").alias("max_headway"),
+        F.avg("gap").alias("mean_headway"),
+    )

@@ -158,6 +158,17 @@ def stop_departures(spark: SparkSession, folder: str, stop_id: str = "1", day: d
     )
 
 
+def stop_headways(spark: SparkSession, folder: str, day: dt.date = dt.date(2026, 3, 4)) -> DataFrame:
+    """Seconds between consecutive departures per stop, route and direction on one date."""
+    return schedule.stop_headways(
+        _typed(spark, folder, "trips"),
+        _typed(spark, folder, "stop_times"),
+        _typed(spark, folder, "calendar"),
+        _typed(spark, folder, "calendar_dates"),
+        day,
+    )
+
+
 # ---- network ----------------------------------------------------------------
 
 
@@ -383,3 +394,17 @@ bfs(stop_id, hops) AS (
 SELECT stop_id, CAST(min(hops) AS INTEGER) AS hops FROM bfs GROUP BY stop_id
 """
 STOP_REACHABILITY_SQL = STOP_REACHABILITY_SQL.replace("WITH ", "WITH RECURSIVE ", 1)
+
+STOP_HEADWAYS_SQL = typed_ctes("calendar", "calendar_dates", "trips", "stop_times").rstrip() + _SERVICE_DATES_CTE + """,
+running AS (SELECT DISTINCT t.id AS trip_id FROM t_trips t JOIN sd ON sd.service_id = t.service_id WHERE sd.date = DATE '2026-03-04'),
+tr AS (SELECT DISTINCT id AS trip_id, route_id, direction_id FROM t_trips WHERE id IN (SELECT trip_id FROM running)),
+st AS (SELECT DISTINCT trip_id, stop_id, departure_time FROM t_stop_times
+       WHERE stop_id IS NOT NULL AND departure_time IS NOT NULL AND trip_id IN (SELECT trip_id FROM running)),
+c AS (SELECT st.stop_id, tr.route_id, tr.direction_id, st.trip_id, st.departure_time FROM st JOIN tr ON tr.trip_id = st.trip_id),
+g AS (SELECT stop_id, route_id, direction_id,
+             lead(departure_time) OVER (PARTITION BY stop_id, route_id, direction_id ORDER BY departure_time, trip_id) - departure_time AS gap
+      FROM c)
+SELECT stop_id, route_id, direction_id, count(*) AS departures, min(gap) AS min_headway, max(gap) AS max_headway,
+       avg(gap) AS mean_headway
+FROM g GROUP BY stop_id, route_id, direction_id
+"""

@@ -37,7 +37,9 @@ def distinct_archives(archives: DataFrame) -> DataFrame:
     """One row per archive_id (rows sharing an id are copies of one download).
 
     The de-duplication aggregates map-side, so repeated copies are dropped
-    before they are shuffled.
+    before they are shuffled. Its shuffle also bounds what one Python task
+    holds: adaptive execution sizes the partitions (64 MB by default), so a
+    task opens that much compressed content, not a whole table's worth.
     """
     return archives.dropDuplicates(["archive_id"])
 
