@@ -82,8 +82,6 @@ def _entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out.append((int(aid), False, None, None, None, None, None))
                 continue
             for info in z.infolist():
-                if info.is_dir():
-                    continue
                 name = info.filename
                 out.append((int(aid), True, name, name.rsplit("/", 1)[-1], table_of(name), escapes_root(name), int(info.file_size)))
         yield pd.DataFrame(out, columns=["archive_id", "readable", "entry", "base", "table", "escapes", "bytes"])

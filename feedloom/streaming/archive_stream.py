@@ -52,6 +52,8 @@ def _read_dir(spark: SparkSession, path: str, schema: str, before: int | None =
     return df if before is None else df.where(F.col("batch") < before)
 
 
+# Bumped whenever the facts' layout changes, so old stream state is never mixed in.
+STATE_VERSION = "v1"
 FACT_SCHEMA = "archive_id bigint, source string, fetched_at timestamp, sha256 string, readable boolean"
 LOADED_SCHEMA = "source string, sha256 string, archive_id bigint"
 
@@ -110,7 +112,7 @@ def run_archive_stream(spark: SparkSession, path: str, state: str, load_new_cont
 
 def stream_state(spark: SparkSession, name: str, path: str) -> str:
     """Shared folder holding one stream's checkpoint and facts, keyed by its input path."""
-    return shared_path(spark, "streams", name, hashlib.sha256(path.encode()).hexdigest()[:16])
+    return shared_path(spark, "streams", STATE_VERSION, name, hashlib.sha256(path.encode()).hexdigest()[:16])
 
 
 def first_fetches(facts: DataFrame) -> DataFrame:
@@ -122,7 +124,9 @@ def first_fetches(facts: DataFrame) -> DataFrame:
 
 def daily_quality(facts: DataFrame) -> DataFrame:
     """Per source and UTC day: distinct downloads, corrupt downloads and distinct contents."""
-    once = facts.dropDuplicates(["archive_id"]).withColumn("day", F.to_date(F.col("fetched_at")))
+    # The UTC calendar day, whatever the session's time zone.
+    utc = F.to_utc_timestamp(F.col("fetched_at"), F.current_timezone())
+    once = facts.dropDuplicates(["archive_id"]).withColumn("day", F.to_date(utc))
     return once.groupBy("source", "day").agg(
         F.count(F.lit(1)).cast("long").alias("downloads"),
         F.count(F.when(~F.col("readable"), 1)).cast("long").alias("corrupt"),

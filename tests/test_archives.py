@@ -43,6 +43,7 @@ V3_FILES = {
     "STOPS.TXT": b"stop_id\n9\n",
     "readme.html": b"<p>hi</p>",
     "../outside.txt": b"x\n",
+    "gtfs/": b"",
     "gtfs/calendar.txt": b"service_id,monday\nWK,1\n",
 }
 V5_FILES = {"agency.txt": b"agency_id,agency_name\nA1,Alpha Old\n"}
@@ -91,7 +92,8 @@ def test_feed_table_files(spark, feed_dir):
     for odd in ("stops.txt.bak", "STOPS.TXT", "readme.html", "../outside.txt"):
         assert got[(3, odd)][0] is None
     assert not any(aid == 4 for aid, _ in got)
-    assert len(got) == 4 + 4 + 10 + 1
+    assert got[(3, "gtfs/")] == (None, 0, False)
+    assert len(got) == 4 + 4 + 11 + 1
 
 
 def test_parse_feed_files(spark, feed_dir):
@@ -165,8 +167,9 @@ def test_extract_archives(spark, feed_dir, tmp_path):
     assert got[(3, "../outside.txt")] == ("refused", None)
     assert got[(3, "fare_rules.txt")] == ("written", 0)
     assert not os.path.exists(tmp_path / "outside.txt")
+    assert got[(3, "gtfs/")] == ("written", 0)
     for name, data in V3_FILES.items():
-        if name.startswith(".."):
+        if name.startswith("..") or name.endswith("/"):
             continue
         with open(os.path.join(staging, "3", name), "rb") as f:
             assert f.read() == data
