@@ -52,14 +52,27 @@ def distinct_calls(stop_times_typed: DataFrame) -> DataFrame:
     )
 
 
-def ordered_calls(stop_times_typed: DataFrame) -> DataFrame:
-    """Calls with their 0-based ``position`` and the next call's stop and arrival.
+# A trip with more calls than this is ordered by the split path below. The
+# list of such trips holds at most (calls / HOT_TRIP_CALLS) keys, which bounds
+# what is broadcast.
+HOT_TRIP_CALLS = 1_000_000
 
-    One window per trip; a trip's calls are one task's work, which is bounded
-    by the length of a trip, not by the size of the feed.
-    """
+ORDERED_COLUMNS = (
+    "trip_id",
+    "position",
+    "stop_id",
+    "arrival_time",
+    "departure_time",
+    "previous_departure",
+    "next_stop",
+    "next_arrival",
+    "has_next",
+)
+
+
+def _window_order(calls: DataFrame) -> DataFrame:
     w = Window.partitionBy("trip_id").orderBy(*call_order())
-    return distinct_calls(stop_times_typed).select(
+    return calls.select(
         "trip_id",
         (F.row_number().over(w) - 1).cast("int").alias("position"),
         "stop_id",
@@ -72,6 +85,69 @@ def ordered_calls(stop_times_typed: DataFrame) -> DataFrame:
     )
 
 
+# Long trips are cut into runs of this many consecutive stop_sequence values.
+SEQUENCE_RUN = 10_000
+
+
+def _split_order(calls: DataFrame, sequence_run: int = SEQUENCE_RUN) -> DataFrame:
+    """Order calls of very long trips without putting one trip into one task.
+
+    A trip is cut into runs of consecutive stop_sequence values; since
+    stop_sequence leads the call order, each run is a contiguous stretch of
+    the trip. Calls are ranked within their run (one task per run), and a
+    run's offset is the number of calls in the trip's earlier runs (a window
+    over one row per run). Neighbours are found by joining on (trip,
+    position +/- 1), keys that spread evenly however long a trip is. Every
+    step is deterministic, so no intermediate result needs materialising.
+    """
+    runs = calls.withColumn("_run", F.floor(F.col("stop_sequence") / sequence_run))
+    ranked = runs.withColumn("_local", F.row_number().over(Window.partitionBy("trip_id", "_run").orderBy(*call_order())) - 1)
+    sizes = runs.groupBy("trip_id", "_run").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("trip_id").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("trip_id", "_run", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    placed = ranked.join(offsets, ["trip_id", "_run"]).select(
+        "trip_id",
+        (F.col("_offset") + F.col("_local")).cast("int").alias("position"),
+        "stop_id",
+        "arrival_time",
+        "departure_time",
+    )
+    following = placed.select(
+        "trip_id",
+        (F.col("position") - 1).alias("position"),
+        F.col("stop_id").alias("next_stop"),
+        F.col("arrival_time").alias("next_arrival"),
+        F.lit(True).alias("has_next"),
+    )
+    preceding = placed.select("trip_id", (F.col("position") + 1).alias("position"), F.col("departure_time").alias("previous_departure"))
+    return placed.join(following, ["trip_id", "position"], "left").join(preceding, ["trip_id", "position"], "left").select(*ORDERED_COLUMNS)
+
+
+def ordered_calls(stop_times_typed: DataFrame, hot_trip_calls: int = HOT_TRIP_CALLS, sequence_run: int = SEQUENCE_RUN) -> DataFrame:
+    """Calls with their 0-based ``position`` and the neighbouring calls' times and stop.
+
+    Trips are split by size: ordinary trips are ordered by one window per
+    trip (a timetable bounds their length); trips with more than
+    ``hot_trip_calls`` calls take the split path, so no trip, however long,
+    is ordered inside a single task. Both branches are planned lazily; when
+    no trip is that long the second one runs on no rows.
+    """
+    calls = distinct_calls(stop_times_typed)
+    # Rows per trip before de-duplication bound the distinct calls from above,
+    # and need only the trip column: a cheap, map-side combined count.
+    hot = (
+        stop_times_typed.where(F.col("trip_id").isNotNull())
+        .groupBy("trip_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > hot_trip_calls)
+        .select("trip_id")
+    )
+    hot = F.broadcast(hot)
+    ordinary = _window_order(calls.join(hot, "trip_id", "left_anti")).select(*ORDERED_COLUMNS)
+    heavy = _split_order(calls.join(hot, "trip_id", "left_semi"), sequence_run)
+    return ordinary.unionByName(heavy)
+
+
 def trip_segments(stop_times_typed: DataFrame) -> DataFrame:
     """Hops between consecutive calls with their scheduled running time."""
     calls = ordered_calls(stop_times_typed)
