@@ -55,13 +55,16 @@ def parse_decimal(c, sql_type: str = "double") -> Column:
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast(sql_type))
 
 
-def parse_date(c) -> Column:
-    """Exactly eight digits yyyyMMdd, read leniently.
+def parse_date(c, lenient: bool = True) -> Column:
+    """Exactly eight digits yyyyMMdd.
 
-    The value is 1 January of yyyy plus MM-1 months plus dd-1 days, so
-    20260231 is 2026-03-03 and 20261301 is 2027-01-01.
+    Read leniently (the default), the value is 1 January of yyyy plus MM-1
+    months plus dd-1 days, so 20260231 is 2026-03-03 and 20261301 is
+    2027-01-01. Read strictly, a date that does not exist is NULL.
     """
     c = _col(c)
+    if not lenient:
+        return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyyMMdd"))
     y = F.substring(c, 1, 4).cast("int")
     m = F.substring(c, 5, 2).cast("int")
     d = F.substring(c, 7, 2).cast("int")

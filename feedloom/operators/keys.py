@@ -73,8 +73,18 @@ def with_copy_ordinal(df: DataFrame, hash_col: str = HASH) -> DataFrame:
     return single.unionByName(multi).drop(PART, "_offset")
 
 
-def with_row_id(df: DataFrame, content_columns: Sequence[str] | None = None, id_col: str = "id") -> DataFrame:
-    """Add a stable, unique 36-character id computed from the raw row content."""
+def with_row_id(df: DataFrame, content_columns: Sequence[str] | None = None, id_col: str = "id", mode: str = "stable") -> DataFrame:
+    """Add a unique 36-character id to every row.
+
+    ``mode="stable"`` (the default) derives it from the raw row content, so
+    reruns give the same ids; ``mode="random"`` draws a fresh UUID per row,
+    which must be written to storage before use, since every evaluation
+    draws again.
+    """
+    if mode == "random":
+        return df.withColumn(id_col, F.expr("uuid()"))
+    if mode != "stable":
+        raise ValueError(f"unknown id mode {mode!r}")
     cols = list(content_columns) if content_columns is not None else df.columns
     spread_out = spread(df)
     hashed = spread_out.withColumn(HASH, F.md5(content_encoding(cols)))

@@ -186,3 +186,18 @@ def test_long_trips_split_path_matches_window(spark):
         split = network.ordered_calls(st, hot_trip_calls=20, sequence_run=run).collect()
         assert len(split) == len(usual)
         assert sorted(map(tuple, split), key=repr) == sorted(map(tuple, usual), key=repr)
+
+
+def test_strict_dates_and_random_ids(spark):
+    from pyspark.sql import functions as F
+
+    from feedloom.functions.parsing import parse_date
+    from feedloom.operators.keys import ID_PATTERN, with_row_id
+
+    df = spark.createDataFrame([("20260231",), ("20260228",), ("soon",)], "d string")
+    got = {r.d: (r.lenient, r.strict) for r in df.select("d", parse_date("d").alias("lenient"), parse_date("d", lenient=False).alias("strict")).collect()}
+    assert str(got["20260231"][0]) == "2026-03-03" and got["20260231"][1] is None
+    assert str(got["20260228"][1]) == "2026-02-28"
+    assert got["soon"] == (None, None)
+    ids = [r.id for r in with_row_id(df, mode="random").collect()]
+    assert len(set(ids)) == 3 and all(spark.range(1).select(F.lit(i).rlike(ID_PATTERN)).first()[0] for i in ids)
