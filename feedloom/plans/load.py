@@ -20,7 +20,7 @@ from feedloom.operators.typing import type_table
 from feedloom.operators.validate import repeated_keys, row_violations
 from feedloom.plans.publish import define_views, read_table, replace_table
 from feedloom.session import DATABASE, run_concurrently, shared_path
-from feedloom.sources.feed import read_raw_table
+from feedloom.sources.feed import read_raw_table, read_text_feed
 from feedloom.specs import FEED_TABLES, spec
 
 RULES = "_rules"
@@ -129,6 +129,12 @@ def load_feed(spark: SparkSession, folder: str, database: str = DATABASE) -> Dat
     return load_tables(spark, raw, database)
 
 
+def load_text_feed(spark: SparkSession, folder: str, database: str = DATABASE, quarantine: bool = True) -> DataFrame:
+    """Load a feed given as a folder of ``<table>.txt`` files (only the eleven known tables)."""
+    raw = {t: df for t, df in read_text_feed(spark, folder).items() if t in FEED_TABLES}
+    return load_tables(spark, raw, database, quarantine)
+
+
 def table_counts(spark: SparkSession, database: str = DATABASE) -> DataFrame:
     """Rows read back from each published table and both views."""
     names = list(FEED_TABLES) + ["route_to_stop", "stop_times_by_stop"]

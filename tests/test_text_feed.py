@@ -60,3 +60,20 @@ def test_odd_files(spark, tmp_path):
     assert rows["4"] == ("4", "", "")
     problems = sorted(tuple(r) for r in text_feed_problems(spark, str(folder)).collect())
     assert problems == [("fare_rules", "empty_file", None), ("stops", "malformed_row", "2,Short"), ("stops", "malformed_row", "3,Long,1,extra")]
+
+
+def test_load_from_text_files(spark, tmp_path):
+    from feedloom.plans import load
+
+    src = data_dir("sf0.001")
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    for t in FEED:
+        table = pq.read_table(os.path.join(src, f"{t}.parquet"))
+        _write_txt(str(folder / f"{t}.txt"), table.column_names, [tuple(r.values()) for r in table.to_pylist()])
+    from_text = {r.table: (r.published, r.quarantined) for r in load.load_text_feed(spark, str(folder), database="text_load").collect()}
+    from_parquet = {r.table: (r.published, r.quarantined) for r in load.load_feed(spark, src, database="parquet_load").collect()}
+    assert from_text == from_parquet
+    a = sorted(r.id for r in spark.table("text_load.stop_times").collect())
+    b = sorted(r.id for r in spark.table("parquet_load.stop_times").collect())
+    assert a == b
