@@ -88,9 +88,9 @@ def with_row_id(df: DataFrame, content_columns: Sequence[str] | None = None, id_
     cols = list(content_columns) if content_columns is not None else df.columns
     spread_out = spread(df)
     hashed = spread_out.withColumn(HASH, F.md5(content_encoding(cols)))
-    if spread_out is not df:
-        # A small input was spread over the cores: hash it once and keep the
-        # result, instead of re-spreading it in each branch of the plan below.
+    if spread_out.rdd.getNumPartitions() <= df.sparkSession.sparkContext.defaultParallelism:
+        # A small input (at most one partition per core): hash it once and
+        # keep the result, instead of recomputing it in each branch below.
         hashed = cut_lineage(hashed)
     ordered = with_copy_ordinal(hashed, HASH)
     rid = hyphenate(F.md5(F.concat(F.col(HASH), F.lit("#"), F.col(ORD).cast("string"))))

@@ -8,8 +8,8 @@ Rules, all judged on the raw text:
 ``duplicate_key``  a natural key value (agency, route, stop, trip) held by several rows
 ``malformed_row``  a short row: some field is NULL
 
-Row-level rules are one array expression per table, evaluated in the scan's
-stage. Duplicate keys are found with a partially aggregated count per key, so
+Row-level rules are one array expression per table, evaluated in one pass
+over the rows. Duplicate keys are found with a partially aggregated count per key, so
 a key held by a third of the table is never gathered into one task.
 """
 
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.parsing import typed_value
+from feedloom.sources.feed import spread
 from feedloom.specs import TableSpec, spec
 
 VIOLATION = "struct<column:string,rule:string,value:string>"
@@ -68,6 +69,7 @@ def row_violations(raw: DataFrame, table) -> Column:
 def domain_violations_of(raw: DataFrame, table) -> DataFrame:
     """One row per raw row and column that is too long or not readable as its type."""
     s = _spec(table)
+    raw = spread(raw)
     return (
         raw.select(F.explode(row_violations(raw, s)).alias("v"))
         .where(F.col("v.rule").isin("too_long", "bad_value"))
@@ -112,6 +114,7 @@ def duplicate_keys_of(raw: DataFrame, table) -> DataFrame | None:
 def rule_counts(raw: DataFrame, table) -> DataFrame:
     """Violating rows per (column, rule) for one table, from one aggregation pass."""
     s = _spec(table)
+    raw = spread(raw)
     checks = row_violations(raw, s)
     counted = (
         raw.select(F.explode(F.array_distinct(F.transform(checks, lambda x: F.struct(x.column.alias("column"), x.rule.alias("rule"))))).alias("v"))

@@ -20,7 +20,7 @@ from feedloom.operators.typing import type_table
 from feedloom.operators.validate import repeated_keys, row_violations
 from feedloom.plans.publish import define_views, read_table, replace_table
 from feedloom.session import DATABASE, run_concurrently, shared_path
-from feedloom.sources.feed import read_raw_table, read_text_feed
+from feedloom.sources.feed import read_raw_table, read_text_feed, spread
 from feedloom.specs import FEED_TABLES, spec
 
 RULES = "_rules"
@@ -40,6 +40,7 @@ def flag_rows(raw: DataFrame, table: str) -> DataFrame:
     and splits skewed partitions when it is not.
     """
     s = spec(table)
+    raw = spread(raw)
     data_cols = [c for c in raw.columns if not c.startswith("_")]
     flagged = raw.withColumn(
         RULES,
