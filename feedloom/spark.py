@@ -23,6 +23,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Checkpoints of iterative jobs are removed by Spark once nothing refers to them.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Zip archives reach Python in Arrow batches; bound a batch by bytes, not only rows.
         .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 << 20))
     )
