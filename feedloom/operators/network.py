@@ -276,6 +276,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     label. Rounds grow with the logarithm of the component diameter in
     practice; each round's labels are checkpointed.
     """
+    # The links are computed once; edges and nodes both come from that result.
+    links = cut_lineage(links.select("from_stop", "to_stop"))
     edges = cut_lineage(undirected_edges(links))
     nodes = links.select(F.col("from_stop").alias("node")).unionByName(links.select(F.col("to_stop").alias("node"))).distinct()
     labels = nodes.join(edges.groupBy("a").agg(F.min("b").alias("m")), nodes.node == F.col("a"), "left").select(
@@ -287,12 +289,17 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.col("b").alias("node"), "offer"
         )
         best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        step = labels.join(best, "node", "left").select("node", F.least("label", F.coalesce("offer", "label")).alias("label"))
+        step = labels.join(best, "node", "left").select(
+            "node", F.col("label").alias("_old"), F.least("label", F.coalesce("offer", "label")).alias("label")
+        )
         hop = step.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
-        jumped = step.join(hop, step.label == hop._n, "left").select("node", F.least("label", F.coalesce("_l", "label")).alias("label"))
+        jumped = step.join(hop, step.label == hop._n, "left").select(
+            "node", "_old", F.least("label", F.coalesce("_l", "label")).alias("label")
+        )
+        # The previous label travels along, so counting changes needs no join.
         jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old")).count()
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("_old")).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
