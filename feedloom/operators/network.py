@@ -165,13 +165,13 @@ def trip_segments(stop_times_typed: DataFrame) -> DataFrame:
 def trip_time_violations(stop_times_typed: DataFrame) -> DataFrame:
     """Calls whose times run backwards: departs before arriving, or arrives before the previous departure."""
     calls = ordered_calls(stop_times_typed)
-    own = calls.where(F.col("departure_time") < F.col("arrival_time")).select(
-        "trip_id", "position", F.lit("departs_before_arrival").alias("kind"), "stop_id"
-    )
-    prev = calls.where(F.col("arrival_time") < F.col("previous_departure")).select(
-        "trip_id", "position", F.lit("arrives_before_previous").alias("kind"), "stop_id"
+    kinds = F.array_compact(
+        F.array(
+            F.when(F.col("departure_time") < F.col("arrival_time"), F.lit("departs_before_arrival")),
+            F.when(F.col("arrival_time") < F.col("previous_departure"), F.lit("arrives_before_previous")),
+        )
     )
-    return own.unionByName(prev)
+    return calls.select("trip_id", "position", F.explode(kinds).alias("kind"), "stop_id")
 
 
 def stop_links(segments: DataFrame) -> DataFrame:

@@ -67,10 +67,12 @@ def script_chunks(raw: DataFrame, table: str, database: str = DATABASE, rows_per
         "rows",
         F.concat(F.lit(head), truncate, F.lit(insert), F.col("_values"), F.lit(";")).alias("text"),
     )
-    spark = raw.sparkSession
-    empty = spark.createDataFrame([(table, 0, 0, f"{head}TRUNCATE TABLE {table};")], "table string, chunk int, rows int, text string")
-    # An empty table still truncates its target: keep the lone truncate only when no chunk exists.
-    return filled.unionByName(empty.join(filled.select("table").limit(1), "table", "left_anti"))
+    if raw.isEmpty():
+        # An empty table still truncates its target.
+        return raw.sparkSession.createDataFrame(
+            [(table, 0, 0, f"{head}TRUNCATE TABLE {table};")], "table string, chunk int, rows int, text string"
+        )
+    return filled
 
 
 def write_scripts(chunks: DataFrame, folder: str) -> None:
