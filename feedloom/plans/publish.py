@@ -52,7 +52,7 @@ def read_table(spark: SparkSession, name: str, database: str = DATABASE) -> Data
     return spark.table(qualified(name, database))
 
 
-ROUTE_TO_STOP_SQL = """
+ROUTE_TO_STOP_VIEW = """
 CREATE OR REPLACE VIEW {db}.`route_to_stop` AS
 SELECT concat(g.route_id, g.stop_id, CAST(g.direction_id AS STRING)) AS id,
        g.route_id, g.stop_id, g.direction_id, g.stop_sequence
@@ -65,7 +65,7 @@ FROM (
 LEFT SEMI JOIN {db}.`stops` sp ON sp.id = g.stop_id
 """
 
-STOP_TIMES_BY_STOP_SQL = """
+STOP_TIMES_BY_STOP_VIEW = """
 CREATE OR REPLACE VIEW {db}.`stop_times_by_stop` AS
 SELECT st.id, st.trip_id, st.arrival_time, st.departure_time, st.stop_id, st.stop_sequence,
        st.stop_headsign, st.pickup_type, st.drop_off_type, st.shape_dist_traveled,
@@ -83,8 +83,8 @@ JOIN (
 def define_views(spark: SparkSession, database: str = DATABASE) -> None:
     """(Re)define the two views over the published tables of ``database``."""
     db = f"`{database}`"
-    spark.sql(ROUTE_TO_STOP_SQL.format(db=db))
-    spark.sql(STOP_TIMES_BY_STOP_SQL.format(db=db))
+    spark.sql(ROUTE_TO_STOP_VIEW.format(db=db))
+    spark.sql(STOP_TIMES_BY_STOP_VIEW.format(db=db))
 
 
 def replace_partitions(df: DataFrame, name: str, partition: str, database: str = DATABASE) -> DataFrame:

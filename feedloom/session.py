@@ -75,10 +75,6 @@ def ensure_database(spark: SparkSession, database: str = DATABASE) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
 
-def table_dir_exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
-
-
 _SHIPPED: set[str] = set()
 
 

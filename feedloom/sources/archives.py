@@ -14,7 +14,6 @@ compressed bytes plus one batch of lines, however large its files are.
 from __future__ import annotations
 
 import csv
-import hashlib
 import io
 import posixpath
 import zipfile
@@ -212,12 +211,9 @@ def named_columns(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def content_sha256(content_col: str = "content"):
+    """Lower-case hex SHA-256 of a binary column, computed by Spark."""
     return F.sha2(F.col(content_col), 256)
 
 
 def is_zip_bytes(data: bytes) -> bool:
     return _open(data) is not None
-
-
-def sha256_hex(data: bytes) -> str:
-    return hashlib.sha256(bytes(data)).hexdigest()
