@@ -145,3 +145,32 @@ def stop_headways(trips: DataFrame, stop_times: DataFrame, calendar: DataFrame,
         F.max("gap").alias("max_headway"),
         F.avg("gap").alias("mean_headway"),
     )
+
+
+def route_service_span(trips: DataFrame, stop_times: DataFrame, calendar: DataFrame, calendar_dates: DataFrame, day: dt.date) -> DataFrame:
+    """Trips, first departure, last arrival and service span per (route, direction) on one date.
+
+    A trip counts under the (route, direction) of each of its trips rows whose
+    service runs on ``day``. Each trip's first departure and last arrival are
+    aggregated per trip first (map-side combined), so the per-route step sees
+    one row per trip, never the calls.
+    """
+    running = services_on(calendar, calendar_dates, day)
+    tr = (
+        trips.join(running, "service_id", "left_semi")
+        .select(F.col("id").alias("trip_id"), "route_id", "direction_id")
+        .where(F.col("trip_id").isNotNull())
+        .distinct()
+    )
+    spans = (
+        stop_times.select("trip_id", "departure_time", "arrival_time")
+        .join(tr.select("trip_id").distinct(), "trip_id", "left_semi")
+        .groupBy("trip_id")
+        .agg(F.min("departure_time").alias("_first"), F.max("arrival_time").alias("_last"))
+    )
+    per_route = tr.join(spans, "trip_id", "left").groupBy("route_id", "direction_id").agg(
+        F.count(F.lit(1)).cast("long").alias("trips"),
+        F.min("_first").alias("first_departure"),
+        F.max("_last").alias("last_arrival"),
+    )
+    return per_route.withColumn("span_seconds", F.col("last_arrival") - F.col("first_departure"))

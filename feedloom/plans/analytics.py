@@ -169,6 +169,17 @@ def stop_headways(spark: SparkSession, folder: str, day: dt.date = dt.date(2026,
     )
 
 
+def route_service_span(spark: SparkSession, folder: str, day: dt.date = dt.date(2026, 3, 4)) -> DataFrame:
+    """Trips, first departure, last arrival and span of service per route and direction on one date."""
+    return schedule.route_service_span(
+        _typed(spark, folder, "trips"),
+        _typed(spark, folder, "stop_times"),
+        _typed(spark, folder, "calendar"),
+        _typed(spark, folder, "calendar_dates"),
+        day,
+    )
+
+
 # ---- network ----------------------------------------------------------------
 
 
@@ -408,3 +419,14 @@ SELECT stop_id, route_id, direction_id, count(*) AS departures, min(gap) AS min_
        avg(gap) AS mean_headway
 FROM g GROUP BY stop_id, route_id, direction_id
 """
+
+ROUTE_SERVICE_SPAN_SQL = typed_ctes("calendar", "calendar_dates", "trips", "stop_times").rstrip() + _SERVICE_DATES_CTE + """,
+tr AS (SELECT DISTINCT t.id AS trip_id, t.route_id, t.direction_id FROM t_trips t JOIN sd ON sd.service_id = t.service_id
+       WHERE sd.date = DATE '2026-03-04' AND t.id IS NOT NULL),
+spans AS (SELECT trip_id, min(departure_time) AS f, max(arrival_time) AS l FROM t_stop_times
+          WHERE trip_id IN (SELECT trip_id FROM tr) GROUP BY trip_id)
+SELECT tr.route_id, tr.direction_id, count(*) AS trips, min(spans.f) AS first_departure, max(spans.l) AS last_arrival,
+       max(spans.l) - min(spans.f) AS span_seconds
+FROM tr LEFT JOIN spans ON spans.trip_id = tr.trip_id
+GROUP BY tr.route_id, tr.direction_id
+"""
