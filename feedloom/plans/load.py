@@ -55,7 +55,9 @@ def flag_rows(raw: DataFrame, table: str) -> DataFrame:
         flagged = flagged.withColumn(
             RULES, F.when(F.col("_dup_key").isNotNull(), F.concat(F.col(RULES), F.array(dup_rule))).otherwise(F.col(RULES))
         ).drop("_dup_key")
-    flagged = flagged.withColumn("_raw_row", F.to_json(F.struct(*[F.col(f"`{c}`") for c in data_cols])))
+    # Only rows that go to quarantine keep their raw text.
+    raw_text = F.to_json(F.struct(*[F.col(f"`{c}`") for c in data_cols]))
+    flagged = flagged.withColumn("_raw_row", F.when(F.size(RULES) > 0, raw_text))
     return type_table(flagged, table, keep=[RULES, "_raw_row"])
 
 
