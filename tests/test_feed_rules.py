@@ -201,3 +201,18 @@ def test_strict_dates_and_random_ids(spark):
     assert got["soon"] == (None, None)
     ids = [r.id for r in with_row_id(df, mode="random").collect()]
     assert len(set(ids)) == 3 and all(spark.range(1).select(F.lit(i).rlike(ID_PATTERN)).first()[0] for i in ids)
+
+
+def test_refresh_replaces_only_when_clean(spark, tmp_path):
+    feed = dict(MINI)
+    folder = write_feed(str(tmp_path / "feed"), feed)
+    load.load_feed(spark, folder, database="refresh_check").collect()
+    before = spark.table("refresh_check.trips").count()
+    clean = write_feed(str(tmp_path / "clean"), {"stops": (["stop_id", "stop_name"], [("23", "Square"), ("3", "Depot")])}, fill=False)
+    dirty = write_feed(str(tmp_path / "dirty"), {"stops": (["stop_id", "stop_name"], [("23", "Square"), ("23", "Again")])}, fill=False)
+    kept = load.refresh_table(spark, spark.read.parquet(f"{dirty}/stops.parquet"), "stops", "refresh_check").first()
+    assert (kept.violations, kept.replaced, kept.rows) == (2, False, 3)
+    done = load.refresh_table(spark, spark.read.parquet(f"{clean}/stops.parquet"), "stops", "refresh_check").first()
+    assert (done.violations, done.replaced, done.rows) == (0, True, 2)
+    assert spark.table("refresh_check.trips").count() == before
+    assert spark.table("refresh_check.route_to_stop").count() == 4
