@@ -9,7 +9,6 @@ shared storage wherever the warehouse is.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,11 +28,6 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), *parts])
 
 
-def fresh_path(spark: SparkSession, *parts: str) -> str:
-    """A folder name not used before, under the shared root."""
-    return shared_path(spark, *parts, uuid.uuid4().hex)
-
-
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can use a local path."""
     if path.startswith("file:"):
