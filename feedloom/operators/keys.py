@@ -48,7 +48,12 @@ def hyphenate(hex32: Column) -> Column:
 
 
 def with_copy_ordinal(df: DataFrame, hash_col: str = HASH) -> DataFrame:
-    """Add ``_copy_ordinal``: 1..k over the k rows sharing ``hash_col``."""
+    """Add ``_copy_ordinal``: 1..k over the k rows sharing ``hash_col``.
+
+    The plan reads ``df`` in more than one branch and relies on each row
+    landing in the same input partition every time, which holds for file
+    scans, checkpoints and fixed-count repartitions (the inputs used here).
+    """
     base = df.withColumn(PART, F.spark_partition_id())
     counts = base.groupBy(hash_col, PART).count()
     by_hash = Window.partitionBy(hash_col)

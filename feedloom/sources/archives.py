@@ -194,11 +194,13 @@ def data_lines(lines: DataFrame) -> DataFrame:
 def well_formed(lines: DataFrame) -> DataFrame:
     """Data lines with exactly as many fields as their file's header, with the header attached.
 
-    The header table has one row per file, so the join meets a small side.
+    The header table has one row per table file, a bound set by the number of
+    files, so it is broadcast: the lines keep their own partitioning, which
+    row ids computed downstream rely on.
     """
     h = headers(lines)
     d = data_lines(lines).where(F.size("fields") == F.col("width"))
-    return d.join(h, ["archive_id", "table", "entry"])
+    return d.join(F.broadcast(h), ["archive_id", "table", "entry"])
 
 
 def named_columns(rows: DataFrame, columns: list[str]) -> DataFrame:
