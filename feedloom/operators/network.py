@@ -210,6 +210,12 @@ def route_patterns(trips_typed: DataFrame, stop_times_typed: DataFrame) -> DataF
     )
 
 
+def _bounded(df: DataFrame) -> DataFrame:
+    """Merge partitions down to the session's shuffle partition count, without a shuffle."""
+    limit = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.coalesce(limit) if df.rdd.getNumPartitions() > limit else df
+
+
 def station_roots(stops: DataFrame) -> DataFrame:
     """Top of each stop's parent-station chain, by pointer jumping.
 
@@ -249,7 +255,7 @@ def station_roots(stops: DataFrame) -> DataFrame:
             F.col("_done").alias("done"),
             F.col("_dangling").alias("dangling"),
         )
-        state = cut_lineage(state.where(F.col("done")).unionByName(advanced))
+        state = cut_lineage(_bounded(state.where(F.col("done")).unionByName(advanced)))
         now = state.where(~F.col("done")).count()
         if now == unresolved:
             break
@@ -316,21 +322,22 @@ def reachability(links: DataFrame, origin: str) -> DataFrame:
     edges = cut_lineage(
         links.select(F.col("from_stop").alias("src"), F.col("to_stop").alias("dst")).where(F.col("src") != F.col("dst")).distinct()
     )
-    reached = spark.createDataFrame([(origin, 0)], "stop_id string, hops int")
-    frontier = reached
+    reached = cut_lineage(spark.createDataFrame([(origin, 0)], "stop_id string, hops int"))
     hops = 0
     while True:
-        hops += 1
+        # The frontier is read back from the checkpointed set: one write per round.
+        frontier = reached.where(F.col("hops") == hops).select("stop_id")
         nxt = (
             frontier.join(edges, frontier.stop_id == edges.src)
             .select(F.col("dst").alias("stop_id"))
             .distinct()
-            .join(reached, "stop_id", "left_anti")
-            .select("stop_id", F.lit(hops).alias("hops"))
+            .join(reached.select("stop_id"), "stop_id", "left_anti")
+            .select("stop_id", F.lit(hops + 1).alias("hops"))
         )
-        nxt = cut_lineage(nxt)
-        if nxt.isEmpty():
+        # A union adds the new rows' partitions to the old ones; merging them
+        # (without a shuffle) keeps the partition count from growing per round.
+        reached = cut_lineage(_bounded(reached.unionByName(nxt)))
+        hops += 1
+        if reached.where(F.col("hops") == hops).isEmpty():
             break
-        reached = cut_lineage(reached.unionByName(nxt))
-        frontier = nxt
     return reached
