@@ -20,10 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.clusters import components
+from feedloom.llm.shared import FILTER_WORDS, SharedTokens
 from feedloom.llm.textbytes import LOWER, NON_SPACE, PrefixHash, Texts, as_texts, mix, run_hashes, steps, words
 from feedloom.session import cut_lineage, ship_package
 
@@ -31,9 +32,6 @@ from feedloom.session import cut_lineage, ship_package
 SHINGLE_WORDS = 5
 #: Per cent of the union that the intersection of linked sets takes up at least.
 SIMILARITY = 80
-#: 64-bit words of the filter of shared shingles that all tasks get: 32 MB. One word for each shared shingle or more
-#: keeps it sharp; a fuller filter lets more documents through to be compared, and loses none.
-FILTER_WORDS = 1 << 22
 #: Ways in which documents are grouped by their lowest hash.
 GROUPINGS = 3
 
@@ -70,38 +68,6 @@ def _set_key(tokens: np.ndarray) -> bytes:
     return np.array([mix(tokens).sum(dtype=np.uint64), mix(tokens ^ np.uint64(0x5BF03635)).sum(dtype=np.uint64)], np.uint64).tobytes()
 
 
-def _bits(tokens: np.ndarray) -> np.ndarray:
-    out = np.zeros(len(tokens), np.uint64)
-    for shift in (22, 28, 34, 40):
-        out |= np.uint64(1) << ((tokens >> np.uint64(shift)) & np.uint64(63))
-    return out
-
-
-def _bits_column(token: Column) -> Column:
-    out = F.lit(0).cast("long")
-    for shift in (22, 28, 34, 40):
-        out = out.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(token, shift).bitwiseAND(F.lit(63)).cast("int")))
-    return out
-
-
-class SharedTokens:
-    """A filter of fixed size that knows every token held by more than one group."""
-
-    def __init__(self, holders: DataFrame, filter_words: int):
-        """``holders`` has a row ``token``, ``held_by`` for each token of each group."""
-        shared = holders.groupBy("token").agg(F.min("held_by").alias("low"), F.max("held_by").alias("high")).where("low < high")
-        place = F.col("token").bitwiseAND(F.lit(filter_words - 1))
-        found = shared.groupBy(place.alias("place")).agg(F.bit_or(_bits_column(F.col("token"))).alias("bits")).toArrow()
-        self.table = np.zeros(filter_words, np.int64)
-        self.table[found["place"].to_numpy()] = found["bits"].to_numpy()
-        self.table = self.table.view(np.uint64)
-
-
-    def shared(self, tokens: np.ndarray) -> np.ndarray:
-        bits = _bits(tokens)
-        return self.table[tokens & np.uint64(len(self.table) - 1)] & bits == bits
-
-
 def _tokens(column: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(x, np.uint64) for x in column.to_pylist()]
 

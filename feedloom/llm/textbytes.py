@@ -77,6 +77,13 @@ class PrefixHash:
         return mix((self.sums[end] - self.sums[start]) * self.down[start] + (end - start).astype(np.uint64))
 
 
+    def rolling(self, size: int) -> np.ndarray:
+        """Hash of the ``size`` bytes from each position on, as :meth:`of` gives it."""
+        if len(self.sums) <= size:
+            return np.zeros(0, np.uint64)
+        return mix((self.sums[size:] - self.sums[:-size]) * self.down[:len(self.sums) - size] + np.uint64(size))
+
+
 @dataclass
 class Texts:
     """Texts end to end: ``data[offsets[i]:offsets[i + 1]]`` is text ``i``."""
