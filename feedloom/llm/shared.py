@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: 64-bit words of the filter that all tasks get: 32 MB, whatever the corpus. With one word for each shared token or
+#: 64-bit words of the filter that all tasks get, at most: 32 MB, whatever the corpus. With one word for each shared token or
 #: more it is sharp; a fuller filter also lets through tokens that are not shared, and never misses one that is.
 FILTER_WORDS = 1 << 22
 #: Bits of a token that choose its four bits in a word.
@@ -35,11 +35,12 @@ class SharedTokens:
         shared = holders.groupBy("token").agg(F.min("held_by").alias("low"), F.max("held_by").alias("high")).where("low < high")
         place = F.col("token").bitwiseAND(F.lit(filter_words - 1))
         found = shared.groupBy(place.alias("place")).agg(F.bit_or(_bits_column(F.col("token"))).alias("bits")).toArrow()
-        self.table = np.zeros(filter_words, np.int64)
-        self.table[found["place"].to_numpy()] = found["bits"].to_numpy()
+        # Fewer words do for fewer tokens: the lower half of a place is its place in a table half the size.
+        words = min(filter_words, 1 << max(6, len(found).bit_length()))
+        self.table = np.zeros(words, np.int64)
+        np.bitwise_or.at(self.table, found["place"].to_numpy() & (words - 1), found["bits"].to_numpy())
         self.table = self.table.view(np.uint64)
 
-
     def shared(self, tokens: np.ndarray) -> np.ndarray:
         bits = _bits(tokens)
         return self.table[tokens & np.uint64(len(self.table) - 1)] & bits == bits
