@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm.shared import SharedTokens
+from feedloom.llm.shared import SharedTokens, stored
 from feedloom.llm.textbytes import PrefixHash, Texts, as_texts, mix, spans_to_indices, steps
 from feedloom.session import ship_package
 
@@ -129,18 +129,20 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             ], ["id", "start", "end", "stretch", "check", "bytes"])
 
     found = rows.mapInArrow(candidates, f"id {kind}, start long, end long, stretch long, check long, bytes binary")
-    classes = found.groupBy("stretch", "check").agg(F.count("*").alias("n"), F.first("bytes").alias("bytes"))
-    parts = _repeated_parts(classes.where("bytes IS NOT NULL").select("stretch", "check", "bytes"), length)
-    whole = classes.where("n > 1").select("stretch", "check", F.lit(None).cast("long").alias("from"), F.lit(None).cast("long").alias("to"))
-    matched = found.drop("bytes").join(whole.unionByName(parts), ["stretch", "check"])
-    return matched.select(
-        F.col("id").alias(id_col), (F.col("start") + F.coalesce("from", F.lit(0))).alias("start"),
-        F.coalesce(F.col("start") + F.col("to"), F.col("end")).alias("end"),
+    # Bytes are needed once for each distinct stretch that may repeat in part.
+    parts = _repeated_parts(stored(found.where("bytes IS NOT NULL").groupBy("stretch", "check").agg(F.first("bytes").alias("bytes"))), length)
+    found = found.drop("bytes")
+    whole = found.groupBy("stretch", "check").count().where("count > 1").select("stretch", "check", F.lit(None).cast(parts.schema["parts"].dataType).alias("parts"))
+    # Where a stretch repeats throughout, its parts add nothing.
+    matched = found.join(whole.unionByName(parts), ["stretch", "check"])
+    everything = F.array(F.struct(F.lit(0).cast("long").alias("from"), (F.col("end") - F.col("start")).alias("to")))
+    return matched.select("id", "start", F.explode(F.coalesce("parts", everything)).alias("part")).select(
+        F.col("id").alias(id_col), (F.col("start") + F.col("part.from")).alias("start"), (F.col("start") + F.col("part.to")).alias("end")
     )
 
 
 def _repeated_parts(classes: DataFrame, length: int) -> DataFrame:
-    """Windows of distinct stretches that also occur in another stretch, as bytes ``from`` and ``to`` of the stretch."""
+    """``parts`` of distinct stretches that also occur in another stretch, as bytes ``from`` and ``to`` of the stretch."""
     def suffixes(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         texts = as_texts(batch.column(2))
         hashes = PrefixHash(texts.data)
@@ -165,7 +167,11 @@ def _repeated_parts(classes: DataFrame, length: int) -> DataFrame:
     single = classes.mapInArrow(matches, "token long, second long, stretch long, check long, from long")
     # The filter may let through a suffix that stands alone; this settles it.
     twice = single.groupBy("token", "second").agg(F.min("stretch").alias("low"), F.max("stretch").alias("high")).where("low < high").drop("low", "high")
-    return single.join(twice, ["token", "second"]).select("stretch", "check", "from", (F.col("from") + length).alias("to"))
+    # A stretch has at most as many windows as an anchor has places in one.
+    windows = single.join(twice, ["token", "second"]).groupBy("stretch", "check").agg(F.sort_array(F.collect_set("from")).alias("at"))
+    first = F.array_except("at", F.transform("at", lambda x: x + 1))
+    last = F.array_except("at", F.transform("at", lambda x: x - 1))
+    return windows.select("stretch", "check", F.zip_with(first, last, lambda a, b: F.struct(a.alias("from"), (b + length).alias("to"))).alias("parts"))
 
 
 def merge_spans(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,11 +1,15 @@
-"""A filter of fixed size for tokens that occur in more than one place."""
+"""What steps of a job share: stored intermediate tables, and a filter for tokens that occur in more than one place."""
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.session import shared_path
+
 #: 64-bit words of the filter that all tasks get, at most: 32 MB, whatever the corpus. With one word for each shared token or
 #: more it is sharp; a fuller filter also lets through tokens that are not shared, and never misses one that is.
 FILTER_WORDS = 1 << 22
@@ -13,6 +17,13 @@ FILTER_WORDS = 1 << 22
 _SHIFTS = (22, 28, 34, 40)
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """The table, written as Parquet to the shared folder and read back: computed once, and safe from lost executors."""
+    path = shared_path(table.sparkSession, "tables", uuid.uuid4().hex)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def _bits(tokens: np.ndarray) -> np.ndarray:
     out = np.zeros(len(tokens), np.uint64)
     for shift in _SHIFTS:
