@@ -33,6 +33,8 @@ REPEAT_BYTES = 200
 ANCHOR_SHARE = 0.6
 
 _LOW = np.uint64(0xFFFFFFFF)
+#: 40 bits tell the holders of one token apart, and take up less of a shuffle than 64.
+_SHORTER = np.uint64(24)
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -109,7 +111,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for batch in steps(batches, "text"):
             runs = window_runs(as_texts(batch.column(1)), length)
             kept = repeated.value.shared(runs.anchor)
-            yield pa.RecordBatch.from_arrays([_longs(runs.anchor[kept]), _longs(runs.stretch[kept])], ["token", "held_by"])
+            yield pa.RecordBatch.from_arrays([_longs(runs.anchor[kept]), _longs(runs.stretch[kept] >> _SHORTER)], ["token", "held_by"])
 
     # Anchors that stand in different stretches: there, parts of stretches may repeat.
     mixed = spark.sparkContext.broadcast(SharedTokens(rows.mapInArrow(stretches, "token long, held_by long")))
@@ -153,7 +155,8 @@ def _repeated_parts(classes: DataFrame, length: int) -> DataFrame:
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "bytes"):
             token, _, of, _ = suffixes(batch)
-            yield pa.RecordBatch.from_arrays([_longs(token), batch.column(0).take(pa.array(of))], ["token", "held_by"])
+            stretch = batch.column(0).to_numpy().view(np.uint64) >> _SHORTER
+            yield pa.RecordBatch.from_arrays([_longs(token), _longs(stretch[of])], ["token", "held_by"])
 
     shared = classes.sparkSession.sparkContext.broadcast(SharedTokens(classes.mapInArrow(tokens, "token long, held_by long")))
 
