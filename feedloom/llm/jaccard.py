@@ -6,8 +6,8 @@ can overlap all groups but its own. Only documents whose bound still allows a
 link are opened and compared. The bound is applied three times, each time to
 fewer documents and more of their shingles:
 
-1. every distinct set is its own group, and documents show only a prefix of
-   their shingles, one of which any similar pair must share;
+1. every distinct set is its own group, and documents show only their lowest
+   shingles, of which any similar pair must share a tenth of its size;
 2. the documents left show all their shingles;
 3. the documents still left are grouped by comparing each with the leaders of
    texts that share a lowest hash, and the bound between those groups decides
@@ -53,6 +53,16 @@ def prefix_length(n: int, similarity: int = SIMILARITY) -> int:
     return n - -(-n * similarity // 100) + 1 if n else 0
 
 
+def shown_length(n: int, similarity: int = SIMILARITY) -> int:
+    """Shingles that a set of ``n`` shows at first: a tenth more than the prefix, to have a tenth in common with similar sets."""
+    return min(n, prefix_length(n, similarity) - 1 + max(1, n // 10))
+
+
+def common_length(n: int, similarity: int = SIMILARITY) -> int:
+    """So many of the shingles that a set of ``n`` shows are also shown by any similar set, even by the smallest one."""
+    return max(1, -(-n * similarity // 100) // 10)
+
+
 def linked(a: np.ndarray, b: np.ndarray, similarity: int = SIMILARITY) -> bool:
     """Whether two sorted sets are similar; sizes too far apart are told without a look inside."""
     small, large = sorted((a, b), key=len)
@@ -78,7 +88,8 @@ def _token_rows(sets: list[np.ndarray], held_by: list[int]) -> pa.RecordBatch:
 
 
 def _holder(tokens: np.ndarray) -> int:
-    return int(np.frombuffer(_set_key(tokens)[:8], np.int64)[0])
+    """40 bits of the set's key, which take up less of a shuffle than all."""
+    return int(np.frombuffer(_set_key(tokens)[:8], np.uint64)[0] >> np.uint64(24))
 
 
 def _candidates(docs: DataFrame, similarity: int, filter_words: int) -> DataFrame:
@@ -88,12 +99,12 @@ def _candidates(docs: DataFrame, similarity: int, filter_words: int) -> DataFram
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "text"):
             sets = shingle_sets(as_texts(batch.column(1)))
-            yield _token_rows([s[:prefix_length(len(s), similarity)] for s in sets], [_holder(s) for s in sets])
+            yield _token_rows([s[:shown_length(len(s), similarity)] for s in sets], [_holder(s) for s in sets])
 
     in_prefix = spark.sparkContext.broadcast(SharedTokens(docs.mapInArrow(prefixes, "token long, held_by long"), filter_words))
 
     def is_open(tokens: np.ndarray) -> bool:
-        return bool(in_prefix.value.shared(tokens[:prefix_length(len(tokens), similarity)]).any())
+        return int(in_prefix.value.shared(tokens[:shown_length(len(tokens), similarity)]).sum()) >= common_length(len(tokens), similarity)
 
     def all_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "text"):
