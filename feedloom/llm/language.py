@@ -82,11 +82,11 @@ class LanguageModel:
         return likely / likely.sum(1, keepdims=True)
 
 
-def fit_languages(texts: list[str], labels: list[str], rounds: int = 150) -> LanguageModel:
+def fit_languages(texts: list[str], labels: list[str], rounds: int = 80) -> LanguageModel:
     """Fit one logistic classifier for each bit of the languages' codewords."""
     languages = sorted(set(labels))
     code = codewords(len(languages))
-    x = ngram_profile(as_texts(pa.array(texts, pa.string())))
+    x = np.concatenate([ngram_profile(as_texts(pa.array(texts[k:k + 200], pa.string()))) for k in range(0, len(texts), 200)])
     y = code[np.searchsorted(languages, labels)].astype(np.float32)
     w, b = np.zeros((BUCKETS, code.shape[1]), np.float32), np.zeros(code.shape[1], np.float32)
     speed_w, speed_b = np.zeros_like(w), np.zeros_like(b)

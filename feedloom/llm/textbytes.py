@@ -143,6 +143,13 @@ def words(texts: Texts, members: np.ndarray) -> Words:
     return Words(start, end, np.repeat(np.arange(len(texts)), np.diff(first)), first)
 
 
+def joined(parts: list[Words]) -> Words:
+    """Words of several buffers, one after the other; spans stay those of their own buffer."""
+    texts = np.cumsum([0] + [len(p.first) - 1 for p in parts])
+    counts = np.concatenate([np.diff(p.first) for p in parts])
+    return Words(*(np.concatenate([getattr(p, x) for p in parts]) for x in ("start", "end")), np.concatenate([p.text + n for p, n in zip(parts, texts)]), np.r_[0, np.cumsum(counts)])
+
+
 def run_hashes(items: np.ndarray, size: int) -> np.ndarray:
     """Hash of each ``size`` consecutive items, in order; empty if there are fewer."""
     n = len(items) - size + 1

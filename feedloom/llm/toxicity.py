@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.samples import balanced_sample, is_held_out
-from feedloom.llm.textbytes import ALPHANUMERIC, LOWER, PrefixHash, Texts, Words, as_texts, run_hashes, steps, words
+from feedloom.llm.textbytes import ALPHANUMERIC, LOWER, PrefixHash, Texts, Words, as_texts, joined, run_hashes, steps, words
 from feedloom.session import ship_package
 
 #: Buckets for hashed word features.
@@ -27,7 +27,7 @@ BEGINNINGS = (4, 5, 6)
 #: Words that are tagged as one sequence; longer texts are several.
 SEQUENCE_WORDS = 32
 #: Labelled texts the field is fitted on, toxic and clean each.
-SAMPLE_TEXTS = 2500
+SAMPLE_TEXTS = 1500
 #: A document is called toxic from this score on.
 TOXIC_FROM = 0.7
 
@@ -125,9 +125,10 @@ def label_words(found: Words, features: np.ndarray, toxic: np.ndarray) -> np.nda
 
 def fit_toxicity(texts: list[str | None], toxic: list[bool], rounds: int = 6) -> ToxicityModel:
     """Fit the field on words labelled by :func:`label_words`, then the document score on held-back texts."""
-    held = as_texts(pa.array(texts, pa.string()))
     labels = np.array(toxic, bool)
-    found, features = word_features(held)
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+    parts = [word_features(as_texts(b.column(0))) for b in steps(iter([batch]), "text")]
+    found, features = joined([p[0] for p in parts]), np.concatenate([p[1] for p in parts], 1)
     tags = label_words(found, features, labels)
     _, grid = sequences(found)
     rng = np.random.default_rng(3)
@@ -156,7 +157,7 @@ def fit_toxicity(texts: list[str | None], toxic: list[bool], rounds: int = 6) ->
             slope = seen - moved - 1e-2 * model.moves
             move_square += slope**2
             model.moves += 0.2 * slope / np.sqrt(move_square)
-    evidence = document_evidence(found, model.marginals(found, features))
+    evidence = np.concatenate([document_evidence(own, model.marginals(own, buckets)) for own, buckets in parts])
     for _ in range(25):  # Newton steps, lightly held back
         p = 1 / (1 + np.exp(-(evidence @ model.document)))
         slope = evidence.T @ (labels - p) - 0.05 * model.document
