@@ -165,20 +165,24 @@ def _links_between_groups(nodes: DataFrame, groups: DataFrame, similarity: int,
 
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = ([], [], [])
+            out = ([], [], [], [], [])
             for node, tokens, group in zip(batch.column(0).to_pylist(), _tokens(batch.column(1)), batch.column(2).to_pylist()):
                 across = crossing.value.shared(tokens)
                 # Tokens that no other group holds come first in the prefix and need no look-up.
                 room = prefix_length(len(tokens), similarity) - int((~across).sum())
                 if room > 0:
-                    shown = tokens[across][:room].view(np.int64)
-                    for column, values in zip(out, (shown, [node] * len(shown), [group] * len(shown))):
+                    crossing_tokens = tokens[across]
+                    shown = crossing_tokens[:room].view(np.int64)
+                    most = range(len(crossing_tokens), len(crossing_tokens) - len(shown), -1)
+                    for column, values in zip(out, (shown, [node] * len(shown), [group] * len(shown), [len(tokens)] * len(shown), most)):
                         column.extend(values)
-            yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.int64()), pa.array(out[1], batch.column(0).type), pa.array(out[2], pa.int64())], ["token", "node", "held_by"])
+            yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.int64()), pa.array(out[1], batch.column(0).type), *(pa.array(c, pa.int64()) for c in out[2:])], ["token", "node", "held_by", "n", "most"])
 
-    shown = cut_lineage(rows.mapInArrow(probes, f"token long, node {kind}, held_by long"))
-    a, b = (shown.select("token", F.col("node").alias(x), F.col("held_by").alias(f"{x}_group")) for x in "ab")
-    pairs = a.join(b, "token").where("a < b AND a_group <> b_group").select("a", "b").distinct()
+    shown = cut_lineage(rows.mapInArrow(probes, f"token long, node {kind}, held_by long, n long, most long"))
+    a, b = (shown.select("token", F.col("node").alias(x), F.col("held_by").alias(f"{x}_group"), F.col("n").alias(f"{x}_n"), F.col("most").alias(f"{x}_most")) for x in "ab")
+    # From a pair's first common token on, enough tokens must be left in both for the sets to be similar.
+    enough = F.least("a_most", "b_most") * (100 + similarity) >= similarity * (F.col("a_n") + F.col("b_n"))
+    pairs = a.join(b, "token").where(F.expr("a < b AND a_group <> b_group") & enough).select("a", "b").distinct()
     for x in "ab":
         pairs = pairs.join(rows.select(F.col("node").alias(x), F.col("tokens").alias(f"{x}_tokens")), x)
 

@@ -27,7 +27,7 @@ BEGINNINGS = (4, 5, 6)
 #: Words that are tagged as one sequence; longer texts are several.
 SEQUENCE_WORDS = 32
 #: Labelled texts the field is fitted on, toxic and clean each.
-SAMPLE_TEXTS = 1500
+SAMPLE_TEXTS = 1000
 #: A document is called toxic from this score on.
 TOXIC_FROM = 0.7
 
