@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-DATE_PATTERN = r"^[0-9]{8}$"
-TIME_PATTERN = r"^([0-9]{1,3}):([0-5][0-9]):([0-5][0-9])$"
+INT_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+DATE_PATTERN = r"^[0-9]{8}\z"
+TIME_PATTERN = r"^([0-9]{1,3}):([0-5][0-9]):([0-5][0-9])\z"
 
 
 def _col(c) -> Column:

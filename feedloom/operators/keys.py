@@ -51,8 +51,8 @@ def with_copy_ordinal(df: DataFrame, hash_col: str = HASH) -> DataFrame:
     """Add ``_copy_ordinal``: 1..k over the k rows sharing ``hash_col``.
 
     The plan reads ``df`` in more than one branch and relies on each row
-    landing in the same input partition every time, which holds for file
-    scans, checkpoints and fixed-count repartitions (the inputs used here).
+    landing in the same input partition every time, which holds for stored
+    tables and checkpoints, but not for the result of a shuffle.
     """
     base = df.withColumn(PART, F.spark_partition_id())
     counts = base.groupBy(hash_col, PART).count()
@@ -91,12 +91,8 @@ def with_row_id(df: DataFrame, content_columns: Sequence[str] | None = None, id_
     if mode != "stable":
         raise ValueError(f"unknown id mode {mode!r}")
     cols = list(content_columns) if content_columns is not None else df.columns
-    spread_out = spread(df)
-    hashed = spread_out.withColumn(HASH, F.md5(content_encoding(cols)))
-    if spread_out.rdd.getNumPartitions() <= df.sparkSession.sparkContext.defaultParallelism:
-        # A small input (at most one partition per core): hash it once and
-        # keep the result, instead of recomputing it in each branch below.
-        hashed = cut_lineage(hashed)
+    # Hashed once and stored: a row read again is in the same partition, whatever made the input.
+    hashed = cut_lineage(spread(df).withColumn(HASH, F.md5(content_encoding(cols))))
     ordered = with_copy_ordinal(hashed, HASH)
     rid = hyphenate(F.md5(F.concat(F.col(HASH), F.lit("#"), F.col(ORD).cast("string"))))
     return ordered.withColumn(id_col, rid).drop(HASH, ORD)

@@ -43,7 +43,7 @@ def type_table(raw: DataFrame, table: str | TableSpec, with_ids: bool = True, ke
     s = table if isinstance(table, TableSpec) else spec(table)
     keep = list(keep or [])
     if s.keyed_by_row and with_ids:
-        content = [c for c in raw.columns if not c.startswith("_") and c not in keep]
+        content = [c for c in raw.columns if c == "archive_id" or (not c.startswith("_") and c not in keep)]
         raw = with_row_id(raw, content, id_col="_row_key")
         lead = [F.col("_row_key").alias("id")]
     else:

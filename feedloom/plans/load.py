@@ -169,9 +169,5 @@ def refresh_table(spark: SparkSession, raw: DataFrame, table: str, database: str
 
 
 def refresh_one_table(spark: SparkSession, folder: str, table: str = "stops", database: str = DATABASE) -> DataFrame:
-    """Load the feed of ``folder``, then refresh ``table`` from its raw table.
-
-    Loading first gives the refresh a known published state to keep or replace.
-    """
-    load_feed(spark, folder, database).collect()
+    """Refresh ``table`` from its raw table in ``folder``; every other table stays as published."""
     return refresh_table(spark, read_raw_table(spark, folder, table), table, database)
