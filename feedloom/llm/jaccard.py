@@ -126,11 +126,12 @@ def _candidates(docs: DataFrame, similarity: int, filter_words: int) -> DataFram
     return docs.mapInArrow(left, f"id {docs.schema['id'].dataType.simpleString()}, n long, key binary, tokens binary, lowest array<long>")
 
 
-def _link_to_leaders(nodes: DataFrame, grouping: int, similarity: int) -> DataFrame:
+def _link_to_leaders(nodes: DataFrame, grouping: int, split: bool, similarity: int) -> DataFrame:
     """Compare each node with the leaders of its bucket; ``leader`` is the node itself if none is similar.
 
-    Ranges of (bucket, node) are dealt out evenly, so a large bucket lies in
-    several tasks with leaders of their own.
+    With ``split``, ranges of (bucket, node) are dealt out evenly, so a large
+    bucket lies in several tasks with leaders of their own. Without, the few
+    nodes left of a bucket meet in one task.
     """
     kind = nodes.schema["node"].dataType.simpleString()
 
@@ -148,7 +149,8 @@ def _link_to_leaders(nodes: DataFrame, grouping: int, similarity: int) -> DataFr
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(found, batch.column(1).type)], ["node", "leader"])
 
     rows = nodes.select(F.col("lowest")[grouping].alias("bucket"), "node", "tokens")
-    return rows.repartitionByRange("bucket", "node").sortWithinPartitions("bucket", "node").mapInArrow(run, f"node {kind}, leader {kind}")
+    rows = rows.repartitionByRange("bucket", "node") if split else rows.repartition("bucket")
+    return rows.sortWithinPartitions("bucket", "node").mapInArrow(run, f"node {kind}, leader {kind}")
 
 
 def _links_between_groups(nodes: DataFrame, groups: DataFrame, similarity: int, filter_words: int) -> DataFrame:
@@ -208,8 +210,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = sets.where("n > 0").groupBy("key").agg(F.min("id").alias("node"))
     nodes = cut_lineage(sets.where("tokens IS NOT NULL").groupBy("key").agg(F.min("id").alias("node"), F.first("tokens").alias("tokens"), F.first("lowest").alias("lowest")).drop("key"))
     links, leading = None, nodes
-    for grouping in range(GROUPINGS):
-        found = cut_lineage(_link_to_leaders(leading, grouping, similarity))
+    for grouping, split in [(0, True), *((k, False) for k in range(GROUPINGS))]:
+        found = cut_lineage(_link_to_leaders(leading, grouping, split, similarity))
         own = found.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
         links = own if links is None else links.union(own)
         leading = leading.join(found.where("node = leader").select("node"), "node", "left_semi")
