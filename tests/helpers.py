@@ -10,6 +10,7 @@ import duckdb
 
 FEED = ("agency", "calendar", "calendar_dates", "fare_attributes", "fare_rules", "feed_info",
         "routes", "shapes", "stop_times", "stops", "trips")
+CORPUS = ("documents", "labels", "pages", "benchmark")
 
 
 def data_dir(name: str) -> str:
@@ -19,7 +20,7 @@ def data_dir(name: str) -> str:
 
 def duck_rows(sql: str, folder: str) -> list[tuple]:
     con = duckdb.connect()
-    for t in FEED:
+    for t in FEED + CORPUS:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
