@@ -53,12 +53,12 @@ def load_feed_jdbc(
     url: str,
     schema: str = "transit",
     properties: dict[str, str] | None = None,
-    strict: bool = False,
+    strict: bool = True,
 ) -> DataFrame:
     """Write the typed form of each raw table to ``schema.<table>`` at ``url``.
 
-    All rows are written (failed values are NULL). With ``strict``, any rule
-    violation stops the load before the first write. Returns the row count
+    Any rule violation stops the load before the first write. Without
+    ``strict``, all rows are written, with NULL for values that break a rule. Returns the row count
     read back from each target table.
     """
     raw = {t: read_raw_table(spark, folder, t) for t in FEED_TABLES}

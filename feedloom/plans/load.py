@@ -4,7 +4,7 @@ Per table, one pass computes the typed row (with its stable id) and the list
 of rules the raw row breaks. That flagged table is staged once in shared
 storage; clean rows are then published as ``transit.<table>`` and flagged
 rows go to ``transit.quarantine`` with the rules they broke. Every write is a
-whole-table overwrite, so rerunning after a failure reaches the state of one
+whole-table replacement, so rerunning after a failure reaches the state of one
 clean run.
 """
 
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from feedloom.operators.typing import type_table
 from feedloom.operators.validate import repeated_keys, row_violations
 from feedloom.plans.publish import define_views, read_table, replace_table
-from feedloom.session import DATABASE, run_concurrently, shared_path
-from feedloom.sources.feed import read_raw_table, read_text_feed, spread
+from feedloom.session import DATABASE, path_exists, run_concurrently, shared_path
+from feedloom.sources.feed import empty_raw_table, read_raw_table, read_text_feed, spread
 from feedloom.specs import FEED_TABLES, spec
 
 RULES = "_rules"
@@ -126,15 +126,24 @@ def load_tables(
     )
 
 
-def load_feed(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:
-    """Type, validate and publish the eleven raw tables of ``folder``, quarantining bad rows."""
-    raw = {t: read_raw_table(spark, folder, t) for t in FEED_TABLES}
-    return load_tables(spark, raw, database)
+def load_feed(spark: SparkSession, folder: str, database: str = DATABASE, quarantine: bool = True) -> DataFrame:
+    """Type, validate and publish the eleven raw tables of ``folder``; a table that it lacks becomes empty.
+
+    Bad rows are quarantined, or refuse the load as a whole with ``quarantine=False``.
+    """
+    there = {t: path_exists(spark, f"{folder.rstrip('/')}/{t}.parquet") for t in FEED_TABLES}
+    if not any(there.values()):
+        raise FileNotFoundError(f"no feed table in {folder}")
+    raw = {t: read_raw_table(spark, folder, t) if there[t] else empty_raw_table(spark, t) for t in FEED_TABLES}
+    return load_tables(spark, raw, database, quarantine)
 
 
 def load_text_feed(spark: SparkSession, folder: str, database: str = DATABASE, quarantine: bool = True) -> DataFrame:
-    """Load a feed given as a folder of ``<table>.txt`` files (only the eleven known tables)."""
-    raw = {t: df for t, df in read_text_feed(spark, folder).items() if t in FEED_TABLES}
+    """Load a feed given as a folder of ``<table>.txt`` files: the eleven known tables, empty where there is no file."""
+    found = read_text_feed(spark, folder)
+    if not any(t in found for t in FEED_TABLES):
+        raise FileNotFoundError(f"no feed table in {folder}")
+    raw = {t: found[t] if t in found else empty_raw_table(spark, t) for t in FEED_TABLES}
     return load_tables(spark, raw, database, quarantine)
 
 

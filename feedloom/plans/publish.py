@@ -1,12 +1,15 @@
 """Writing typed tables and views to the catalog database.
 
-Tables are written as managed Parquet tables with a whole-table overwrite,
-so a rerun replaces, never appends. Views are defined over the published
+Each version of a table is written to a folder of its own, and the catalog
+entry then points to it, so a rerun replaces, never appends, and a write that
+fails leaves the rows published before. Views are defined over the published
 tables with ``CREATE OR REPLACE VIEW``.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.session import DATABASE, ensure_database
@@ -31,19 +34,23 @@ def table_location(spark: SparkSession, name: str, database: str = DATABASE) ->
 
 
 def replace_table(df: DataFrame, name: str, database: str = DATABASE) -> DataFrame:
-    """Overwrite table ``database.name`` with ``df`` as a whole; return the stored table.
+    """Replace table ``database.name`` with ``df`` as a whole; return the stored table.
 
-    The rows are written as Parquet to the table's folder under the database
-    location with a whole-folder overwrite, and the catalog entry is
-    (re)registered over that folder. A rerun therefore replaces, never
-    appends, and works whether or not the catalog outlives the session.
+    The rows go to a new folder under the table's own, and only then does the
+    catalog entry move there, in one step unless the columns changed. Readers
+    of the version before keep its files; removing old versions is left to
+    the owner of the warehouse.
     """
     spark = df.sparkSession
     target = qualified(name, database)
-    location = table_location(spark, name, database)
-    df.write.mode("overwrite").parquet(location)
-    spark.sql(f"DROP TABLE IF EXISTS {target}")
-    spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{location}'")
+    location = f"{table_location(spark, name, database)}/version-{uuid.uuid4().hex}"
+    df.write.parquet(location)
+    if spark.catalog.tableExists(f"{database}.{name}") and spark.table(target).schema.simpleString() == df.schema.simpleString():
+        spark.sql(f"ALTER TABLE {target} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(f"{database}.{name}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {target}")
+        spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{location}'")
     return spark.table(target)
 
 
@@ -88,14 +95,27 @@ def define_views(spark: SparkSession, database: str = DATABASE) -> None:
 
 
 def replace_partitions(df: DataFrame, name: str, partition: str, database: str = DATABASE) -> DataFrame:
-    """Write ``df`` into table ``database.name`` partitioned by ``partition``, replacing only the
-    partitions present in ``df``; other partitions stay. Rewriting a partition is idempotent."""
+    """Write ``df`` into table ``database.name`` partitioned by the integer column ``partition``.
+
+    Only the partitions present in ``df`` are replaced; others stay. Rewriting a partition is idempotent.
+    """
     spark = df.sparkSession
     target = qualified(name, database)
     location = table_location(spark, name, database)
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(location)
-    if not spark.catalog.tableExists(f"{database}.{name}"):
+    if spark.catalog.tableExists(f"{database}.{name}"):
+        written = [int(r[0]) for r in df.select(partition).distinct().collect()]
+        if written:
+            added = " ".join(f"PARTITION (`{partition}` = {value})" for value in written)
+            spark.sql(f"ALTER TABLE {target} ADD IF NOT EXISTS {added}")
+    else:
         spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{location}'")
-    spark.catalog.recoverPartitions(f"{database}.{name}")
+        spark.catalog.recoverPartitions(f"{database}.{name}")
     spark.catalog.refreshTable(f"{database}.{name}")
     return spark.table(target)
+
+
+def drop_partition(spark: SparkSession, name: str, partition: str, value: int, database: str = DATABASE) -> None:
+    """Take one partition out of a table, if both exist. Its files stay for the owner of the warehouse to remove."""
+    if spark.catalog.tableExists(f"{database}.{name}"):
+        spark.sql(f"ALTER TABLE {qualified(name, database)} DROP IF EXISTS PARTITION (`{partition}` = {int(value)})")

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.specs import FEED_TABLES
+from feedloom.specs import FEED_TABLES, spec
 
 
 def read_raw_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -21,6 +21,11 @@ def read_raw_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
+def empty_raw_table(spark: SparkSession, table: str) -> DataFrame:
+    """A raw table without rows, for feeds that leave out an optional file."""
+    return spark.createDataFrame([], ", ".join(f"`{c.source}` string" for c in spec(table).columns))
+
+
 def read_raw_feed(spark: SparkSession, folder: str, tables: Iterable[str] = FEED_TABLES) -> dict[str, DataFrame]:
     return {t: read_raw_table(spark, folder, t) for t in tables}
 

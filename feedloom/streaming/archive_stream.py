@@ -10,9 +10,10 @@ last committed batch and never skips or double-reads a row. Final results
 are aggregations over the facts, so late rows (earlier fetch times arriving
 later) take their place however the stream was cut into batches.
 
-For ingestion, each batch also loads the contents no earlier batch loaded:
-the choice is made against the facts of earlier batches only, so a replayed
-batch makes the same choice and rewrites the same per-archive partitions.
+For ingestion, each batch also loads the contents that it brings or for which
+it brings an earlier fetch; in the latter case the fetch loaded before is taken
+out of the tables. The choice rests on the facts up to this batch only, so a
+replayed batch makes the same choice and rewrites the same partitions.
 """
 
 from __future__ import annotations
@@ -20,12 +21,12 @@ from __future__ import annotations
 import hashlib
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BooleanType
 
-from feedloom.session import shared_path, ship_package
+from feedloom.session import path_exists, shared_path, ship_package
 from feedloom.sources.archives import is_zip_bytes
 
 
@@ -45,15 +46,14 @@ def _facts(batch: DataFrame) -> DataFrame:
 
 
 def _read_dir(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    try:
-        df = spark.read.schema(f"{schema}, batch bigint").parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], f"{schema}, batch bigint")
+    df = spark.read.schema(f"{schema}, batch bigint").parquet(path)
     return df if before is None else df.where(F.col("batch") < before)
 
 
 # Bumped whenever the facts' layout changes, so old stream state is never mixed in.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 FACT_SCHEMA = "archive_id bigint, source string, fetched_at timestamp, sha256 string, readable boolean"
 LOADED_SCHEMA = "source string, sha256 string, archive_id bigint"
 
@@ -84,22 +84,19 @@ def run_archive_stream(spark: SparkSession, path: str, state: str, load_new_cont
         facts.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{facts_dir}/batch={batch_id}")
         if not load_new_contents:
             return
-        from feedloom.plans.archives import load_archives
-
-        written = spark.read.parquet(f"{facts_dir}/batch={batch_id}")
-        earlier = _read_dir(spark, loaded_dir, LOADED_SCHEMA, before=batch_id).select("source", "sha256")
-        first = Window.partitionBy("source", "sha256").orderBy("fetched_at", "archive_id")
-        chosen = (
-            written.where(F.col("readable"))
-            .withColumn("_r", F.row_number().over(first))
-            .where(F.col("_r") == 1)
-            .join(earlier, ["source", "sha256"], "left_anti")
-            .select("source", "sha256", "archive_id")
-        )
+        from feedloom.plans.archives import load_archives, unload_archive
+
+        best = first_fetches(_read_dir(spark, facts_dir, FACT_SCHEMA, before=batch_id + 1))
+        earlier = _read_dir(spark, loaded_dir, LOADED_SCHEMA, before=batch_id)
+        chosen = best.select("source", "sha256", "archive_id").join(earlier, "archive_id", "left_anti").select("source", "sha256", "archive_id")
         chosen.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{loaded_dir}/batch={batch_id}")
-        picked = spark.read.parquet(f"{loaded_dir}/batch={batch_id}").select("archive_id")
-        if not picked.isEmpty():
-            load_archives(batch.join(picked, "archive_id", "left_semi"))
+        picked = spark.read.parquet(f"{loaded_dir}/batch={batch_id}")
+        if picked.isEmpty():
+            return
+        load_archives(batch.join(picked, "archive_id", "left_semi"))
+        replaced = earlier.join(picked, "sha256", "left_semi").join(best, "archive_id", "left_anti")
+        for row in replaced.select("archive_id").distinct().toLocalIterator():
+            unload_archive(spark, row["archive_id"])
 
     query = (
         stream.writeStream.foreachBatch(handle)
