@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.llm.shared import stored
 from feedloom.session import ship_package
 
 #: Shorter lines, in characters, recur by chance: they pair no documents.
@@ -88,7 +89,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ship_package(docs.sparkSession)
     lines = F.transform(F.split(text_col, "\n", -1), lambda x: F.trim(F.translate(x, "\r\t", "  ")))
     rows = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), lines.alias("lines"))
-    hashed = rows.select("id", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"), F.transform("lines", F.length).alias("sizes"))
+    # Four steps read the hashes; stored once, texts need not be split again.
+    hashed = stored(rows.select("id", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"), F.transform("lines", F.length).alias("sizes")))
     rare = hashed.select("id", F.explode(F.array_distinct(F.filter(F.arrays_zip("hashes", "sizes"), lambda x: x["sizes"] >= rare_line))["hashes"]).alias("line"))
     first = rare.groupBy("line").agg(F.min("id").alias("earlier"), F.max("id").alias("last")).where("earlier < last").drop("last")
     pairs = rare.join(first, "line").where("earlier < id").select(F.col("id").alias("later"), "earlier").distinct()
