@@ -11,7 +11,10 @@ fewer documents and more of their shingles:
 2. the documents left show all their shingles;
 3. the documents still left are grouped by comparing each with the leaders of
    texts that share a lowest hash, and the bound between those groups decides
-   which documents are compared one by one.
+   which documents are compared one by one: first with two documents for each
+   shingle, which joins most groups that belong together, then with the
+   documents of all groups that are still apart. Signatures of the sets rule
+   out nearly all pairs below the threshold before any set is read.
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80
 #: Ways in which documents are grouped by their lowest hash.
 GROUPINGS = 3
+#: 64-bit words of a set's signature.
+SIGNATURE_WORDS = 8
 
 
 def shingle_sets(texts: Texts, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -73,6 +78,12 @@ def linked(a: np.ndarray, b: np.ndarray, similarity: int = SIMILARITY) -> bool:
     return 100 * both >= similarity * (len(a) + len(b) - both)
 
 
+def signature(tokens: np.ndarray) -> np.ndarray:
+    """Whether an odd number of tokens falls on each bit: two sets differ in at least as many tokens as their signatures in bits."""
+    places = (mix(tokens ^ np.uint64(0x2545F491)) % np.uint64(64 * SIGNATURE_WORDS)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=64 * SIGNATURE_WORDS) & 1).astype(np.uint8)).view(np.int64)
+
+
 def _set_key(tokens: np.ndarray) -> bytes:
     """128 bits that identify a set."""
     return np.array([mix(tokens).sum(dtype=np.uint64), mix(tokens ^ np.uint64(0x5BF03635)).sum(dtype=np.uint64)], np.uint64).tobytes()
@@ -167,33 +178,56 @@ def _links_between_groups(nodes: DataFrame, groups: DataFrame, similarity: int,
 
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = ([], [], [], [], [])
-            for node, tokens, group in zip(batch.column(0).to_pylist(), _tokens(batch.column(1)), batch.column(2).to_pylist()):
+            at, shown, most, sizes, bits = [], [], [], [], []
+            for k, tokens in enumerate(_tokens(batch.column(1))):
                 across = crossing.value.shared(tokens)
                 # Tokens that no other group holds come first in the prefix and need no look-up.
                 room = prefix_length(len(tokens), similarity) - int((~across).sum())
                 if room > 0:
                     crossing_tokens = tokens[across]
-                    shown = crossing_tokens[:room].view(np.int64)
-                    most = range(len(crossing_tokens), len(crossing_tokens) - len(shown), -1)
-                    for column, values in zip(out, (shown, [node] * len(shown), [group] * len(shown), [len(tokens)] * len(shown), most)):
-                        column.extend(values)
-            yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.int64()), pa.array(out[1], batch.column(0).type), *(pa.array(c, pa.int64()) for c in out[2:])], ["token", "node", "held_by", "n", "most"])
-
-    shown = cut_lineage(rows.mapInArrow(probes, f"token long, node {kind}, held_by long, n long, most long"))
-    a, b = (shown.select("token", F.col("node").alias(x), F.col("held_by").alias(f"{x}_group"), F.col("n").alias(f"{x}_n"), F.col("most").alias(f"{x}_most")) for x in "ab")
-    # From a pair's first common token on, enough tokens must be left in both for the sets to be similar.
-    enough = F.least("a_most", "b_most") * (100 + similarity) >= similarity * (F.col("a_n") + F.col("b_n"))
-    pairs = a.join(b, "token").where(F.expr("a < b AND a_group <> b_group") & enough).select("a", "b").distinct()
-    for x in "ab":
-        pairs = pairs.join(rows.select(F.col("node").alias(x), F.col("tokens").alias(f"{x}_tokens")), x)
+                    shown.append(crossing_tokens[:room].view(np.int64))
+                    most.append(len(crossing_tokens) - np.arange(len(shown[-1])))
+                    at.append(k)
+                    sizes.append(len(tokens))
+                    bits.append(signature(tokens))
+            if not at:
+                continue
+            times = [len(x) for x in shown]
+            of = pa.array(np.repeat(at, times))
+            flat = np.repeat(np.stack(bits), times, axis=0).reshape(-1)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.concatenate(shown)), batch.column(0).take(of), batch.column(2).take(of), pa.array(np.repeat(sizes, times)), pa.array(np.concatenate(most)),
+                pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, SIGNATURE_WORDS, dtype=np.int32)), pa.array(flat)),
+            ], ["token", "node", "held_by", "n", "most", "bits"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar = [linked(x, y, similarity) for x, y in zip(_tokens(batch.column(2)), _tokens(batch.column(3)))]
-            yield pa.RecordBatch.from_arrays([c.filter(pa.array(similar, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
-
-    return pairs.select("a", "b", "a_tokens", "b_tokens").mapInArrow(compare, f"a {kind}, b {kind}")
+            similar = [linked(x, y, similarity) for x, y in zip(_tokens(batch.column(4)), _tokens(batch.column(5)))]
+            yield pa.RecordBatch.from_arrays([c.filter(pa.array(similar, pa.bool_())) for c in batch.columns[:4]], ["a", "b", "a_group", "b_group"])
+
+    def links_among(left: DataFrame, right: DataFrame) -> DataFrame:
+        """Similar pairs of different groups with a common token in ``left`` and ``right``."""
+        a, b = (side.select("token", *(F.col(c).alias(f"{x}_{c}") for c in ("node", "held_by", "n", "most", "bits"))) for x, side in (("a", left), ("b", right)))
+        both = F.col("a_n") + F.col("b_n")
+        # From a pair's first common token on, enough tokens must be left in both for the sets to be similar.
+        enough = F.least("a_most", "b_most") * (100 + similarity) >= similarity * both
+        apart = sum(F.bit_count(F.col("a_bits")[k].bitwiseXOR(F.col("b_bits")[k])) for k in range(SIGNATURE_WORDS))
+        close = apart * (100 + similarity) <= (100 - similarity) * both
+        once = F.col("a_node") < F.col("b_node") if left is right else F.lit(True)
+        pairs = a.join(b, "token").where((F.col("a_held_by") != F.col("b_held_by")) & once & enough & close)
+        pairs = pairs.select(F.col("a_node").alias("a"), F.col("b_node").alias("b"), F.col("a_held_by").alias("a_group"), F.col("b_held_by").alias("b_group")).distinct()
+        for x in "ab":
+            pairs = pairs.join(rows.select(F.col("node").alias(x), F.col("tokens").alias(f"{x}_tokens")), x)
+        return pairs.select("a", "b", "a_group", "b_group", "a_tokens", "b_tokens").mapInArrow(compare, f"a {kind}, b {kind}, a_group long, b_group long")
+
+    shown = cut_lineage(rows.mapInArrow(probes, f"token long, node {kind}, held_by long, n long, most long, bits array<long>"))
+    # The same order for every token, so that similar documents meet the same few centres.
+    row, order = F.struct(*shown.columns), F.xxhash64("node")
+    centres = shown.groupBy("token").agg(F.array(F.min_by(row, order), F.max_by(row, order)).alias("ends")).select(F.explode(F.array_distinct("ends")).alias("end")).select("end.*")
+    found = cut_lineage(links_among(shown, centres))
+    joined = components(found.select(F.col("a_group").alias("a"), F.col("b_group").alias("b"))).withColumnRenamed("node", "group")
+    apart = cut_lineage(shown.join(joined, F.col("held_by") == F.col("group"), "left").withColumn("held_by", F.coalesce("component", "held_by")).select(shown.columns))
+    return found.union(links_among(apart, apart)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: int = SIMILARITY, filter_words: int = FILTER_WORDS) -> DataFrame:
