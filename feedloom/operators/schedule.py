@@ -32,9 +32,10 @@ def service_dates(calendar: DataFrame, calendar_dates: DataFrame) -> DataFrame:
     )
     exc = calendar_dates.where(F.col("date").isNotNull())
     added = exc.where(F.col("exception_type") == 1).select("service_id", "date")
-    removed = exc.where(F.col("exception_type") == 2).select("service_id", "date").distinct()
+    removed = exc.where(F.col("exception_type") == 2).select(F.col("service_id").alias("off_service"), F.col("date").alias("off_date")).distinct()
     running = weekly.unionByName(added).distinct()
-    return running.join(removed, ["service_id", "date"], "left_anti")
+    # A blank service_id names a service like any other.
+    return running.join(removed, F.col("service_id").eqNullSafe(F.col("off_service")) & (F.col("date") == F.col("off_date")), "left_anti")
 
 
 def services_on(calendar: DataFrame, calendar_dates: DataFrame, day: dt.date) -> DataFrame:
@@ -45,8 +46,8 @@ def services_on(calendar: DataFrame, calendar_dates: DataFrame, day: dt.date) ->
     ).select("service_id")
     exc = calendar_dates.where(F.col("date") == d)
     added = exc.where(F.col("exception_type") == 1).select("service_id")
-    removed = exc.where(F.col("exception_type") == 2).select("service_id").distinct()
-    return weekly.unionByName(added).distinct().join(removed, "service_id", "left_anti")
+    removed = exc.where(F.col("exception_type") == 2).select(F.col("service_id").alias("off_service")).distinct()
+    return weekly.unionByName(added).distinct().join(removed, F.col("service_id").eqNullSafe(F.col("off_service")), "left_anti")
 
 
 def trips_on(trips: DataFrame, calendar: DataFrame, calendar_dates: DataFrame, day: dt.date) -> DataFrame:
@@ -120,20 +121,19 @@ def stop_headways(trips: DataFrame, stop_times: DataFrame, calendar: DataFrame,
 
     Departures are the distinct (trip, departure time) pairs of calls at the
     stop by trips running on ``day``; a trip counts under every (route,
-    direction) of its trips rows. Headways are the gaps between consecutive
+    direction) of its trips rows whose service runs that day. Headways are the gaps between consecutive
     departures in time order. One window per (stop, route, direction) holds
     one day's departures of one route at one stop, which a timetable bounds.
     """
-    running = trips_on(trips, calendar, calendar_dates, day)
     tr = (
-        trips.join(running.withColumnRenamed("trip_id", "id"), "id", "left_semi")
+        trips.join(services_on(calendar, calendar_dates, day), "service_id", "left_semi")
         .select(F.col("id").alias("trip_id"), "route_id", "direction_id")
         .distinct()
     )
     st = (
         stop_times.select("trip_id", "stop_id", "departure_time")
         .where(F.col("stop_id").isNotNull() & F.col("departure_time").isNotNull())
-        .join(running, "trip_id", "left_semi")
+        .join(tr.select("trip_id").distinct(), "trip_id", "left_semi")
         .distinct()
     )
     calls = st.join(tr, "trip_id")
@@ -174,3 +174,23 @@ def route_service_span(trips: DataFrame, stop_times: DataFrame, calendar: DataFr
         F.max("_last").alias("last_arrival"),
     )
     return per_route.withColumn("span_seconds", F.col("last_arrival") - F.col("first_departure"))
+
+
+def peak_vehicles(routes: DataFrame, trips: DataFrame, stop_times: DataFrame, calendar: DataFrame, calendar_dates: DataFrame, day: dt.date) -> DataFrame:
+    """Most trips of each agency on the road at one moment of ``day``, and when that is first so.
+
+    A trip is on the road from its first departure until just before its last
+    arrival. Departures and arrivals are summed per agency and second before
+    the running total, so an agency's window holds a timetable's seconds, not
+    its trips. Trips without both times, or that end no later than they start,
+    are left out; a missing ``agency_id`` is an agency of its own.
+    """
+    running = trips.join(services_on(calendar, calendar_dates, day), "service_id", "left_semi").select(F.col("id").alias("trip_id"), "route_id")
+    agencies = routes.select(F.col("id").alias("route_id"), "agency_id")
+    operated = running.join(agencies, "route_id").select("trip_id", "agency_id").distinct()
+    spans = stop_times.groupBy("trip_id").agg(F.min("departure_time").alias("start"), F.max("arrival_time").alias("end")).where("end > start")
+    changes = operated.join(spans, "trip_id").select("agency_id", F.explode(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("by")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("by")))).alias("change"))
+    moments = changes.groupBy("agency_id", "change.at").agg(F.sum("change.by").alias("by"), F.count_if(F.col("change.by") == 1).alias("started"))
+    on_road = moments.withColumn("vehicles", F.sum("by").over(Window.partitionBy("agency_id").orderBy("at")))
+    peak = F.max(F.struct("vehicles", (-F.col("at")).alias("before")))
+    return on_road.groupBy("agency_id").agg(F.sum("started").alias("trips"), peak.alias("peak")).select("agency_id", "trips", "peak.vehicles", (-F.col("peak.before")).cast("int").alias("peak_from"))

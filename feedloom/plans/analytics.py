@@ -169,6 +169,11 @@ def stop_headways(spark: SparkSession, folder: str, day: dt.date = dt.date(2026,
     )
 
 
+def peak_vehicles(spark: SparkSession, folder: str, day: dt.date = dt.date(2026, 3, 4)) -> DataFrame:
+    """Vehicles each agency needs on one date, and when the most are on the road at once."""
+    return schedule.peak_vehicles(*(_typed(spark, folder, t) for t in ("routes", "trips", "stop_times", "calendar", "calendar_dates")), day)
+
+
 def route_service_span(spark: SparkSession, folder: str, day: dt.date = dt.date(2026, 3, 4)) -> DataFrame:
     """Trips, first departure, last arrival and span of service per route and direction on one date."""
     return schedule.route_service_span(
@@ -281,7 +286,7 @@ FROM ag
 FARE_BY_ROUTE_SQL = typed_ctes("routes", "fare_rules", "fare_attributes") + """
 SELECT r.route_id, fr.fare_id, fa.price, fa.currency_type
 FROM (SELECT DISTINCT id AS route_id FROM t_routes WHERE id IS NOT NULL) r
-LEFT JOIN (SELECT DISTINCT route_id, fare_id FROM t_fare_rules WHERE route_id IS NOT NULL) fr ON fr.route_id = r.route_id
+LEFT JOIN (SELECT DISTINCT route_id, fare_id FROM t_fare_rules WHERE route_id IS NOT NULL AND fare_id IS NOT NULL) fr ON fr.route_id = r.route_id
 LEFT JOIN t_fare_attributes fa ON fa.fare_id = fr.fare_id
 """
 
@@ -297,7 +302,7 @@ added AS (SELECT service_id, date FROM t_calendar_dates WHERE exception_type = 1
 removed AS (SELECT service_id, date FROM t_calendar_dates WHERE exception_type = 2 AND date IS NOT NULL),
 sd AS (
   SELECT DISTINCT service_id, date FROM (SELECT * FROM weekly UNION ALL SELECT * FROM added) u
-  WHERE NOT EXISTS (SELECT 1 FROM removed r WHERE r.service_id = u.service_id AND r.date = u.date))
+  WHERE NOT EXISTS (SELECT 1 FROM removed r WHERE r.service_id IS NOT DISTINCT FROM u.service_id AND r.date = u.date))
 """
 
 SERVICE_DATES_SQL = typed_ctes("calendar", "calendar_dates").rstrip() + _SERVICE_DATES_CTE + "SELECT service_id, date FROM sd\n"
@@ -407,10 +412,10 @@ SELECT stop_id, CAST(min(hops) AS INTEGER) AS hops FROM bfs GROUP BY stop_id
 STOP_REACHABILITY_SQL = STOP_REACHABILITY_SQL.replace("WITH ", "WITH RECURSIVE ", 1)
 
 STOP_HEADWAYS_SQL = typed_ctes("calendar", "calendar_dates", "trips", "stop_times").rstrip() + _SERVICE_DATES_CTE + """,
-running AS (SELECT DISTINCT t.id AS trip_id FROM t_trips t JOIN sd ON sd.service_id = t.service_id WHERE sd.date = DATE '2026-03-04'),
-tr AS (SELECT DISTINCT id AS trip_id, route_id, direction_id FROM t_trips WHERE id IN (SELECT trip_id FROM running)),
+tr AS (SELECT DISTINCT t.id AS trip_id, t.route_id, t.direction_id FROM t_trips t JOIN sd ON sd.service_id = t.service_id
+       WHERE sd.date = DATE '2026-03-04'),
 st AS (SELECT DISTINCT trip_id, stop_id, departure_time FROM t_stop_times
-       WHERE stop_id IS NOT NULL AND departure_time IS NOT NULL AND trip_id IN (SELECT trip_id FROM running)),
+       WHERE stop_id IS NOT NULL AND departure_time IS NOT NULL AND trip_id IN (SELECT trip_id FROM tr)),
 c AS (SELECT st.stop_id, tr.route_id, tr.direction_id, st.trip_id, st.departure_time FROM st JOIN tr ON tr.trip_id = st.trip_id),
 g AS (SELECT stop_id, route_id, direction_id,
              lead(departure_time) OVER (PARTITION BY stop_id, route_id, direction_id ORDER BY departure_time, trip_id) - departure_time AS gap
@@ -420,6 +425,18 @@ SELECT stop_id, route_id, direction_id, count(*) AS departures, min(gap) AS min_
 FROM g GROUP BY stop_id, route_id, direction_id
 """
 
+PEAK_VEHICLES_SQL = typed_ctes("routes", "calendar", "calendar_dates", "trips", "stop_times").rstrip() + _SERVICE_DATES_CTE + """,
+spans AS (SELECT trip_id, min(departure_time) AS f, max(arrival_time) AS l FROM t_stop_times GROUP BY trip_id
+          HAVING max(arrival_time) > min(departure_time)),
+o AS (SELECT DISTINCT r.agency_id, t.id AS trip_id, spans.f, spans.l FROM t_trips t JOIN sd ON sd.service_id = t.service_id
+      JOIN t_routes r ON r.id = t.route_id JOIN spans ON spans.trip_id = t.id WHERE sd.date = DATE '2026-03-04'),
+m AS (SELECT s.agency_id, s.f, count(*) AS n FROM (SELECT DISTINCT agency_id, f FROM o) s
+      JOIN o ON o.agency_id IS NOT DISTINCT FROM s.agency_id AND o.f <= s.f AND s.f < o.l GROUP BY s.agency_id, s.f),
+p AS (SELECT agency_id, n, f, row_number() OVER (PARTITION BY agency_id ORDER BY n DESC, f) AS k FROM m)
+SELECT p.agency_id, (SELECT count(*) FROM o WHERE o.agency_id IS NOT DISTINCT FROM p.agency_id) AS trips, p.n AS vehicles, p.f AS peak_from
+FROM p WHERE k = 1
+"""
+
 ROUTE_SERVICE_SPAN_SQL = typed_ctes("calendar", "calendar_dates", "trips", "stop_times").rstrip() + _SERVICE_DATES_CTE + """,
 tr AS (SELECT DISTINCT t.id AS trip_id, t.route_id, t.direction_id FROM t_trips t JOIN sd ON sd.service_id = t.service_id
        WHERE sd.date = DATE '2026-03-04' AND t.id IS NOT NULL),

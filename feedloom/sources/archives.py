@@ -52,8 +52,11 @@ def escapes_root(name: str) -> bool:
 
 
 def table_of(name: str) -> str | None:
-    """Table fed by an entry: its base name without '.txt' (lower case exactly), or None."""
-    if escapes_root(name):
+    """Table fed by an entry: its base name without '.txt' (lower case exactly), or None.
+
+    A leading slash does no harm where entries are only read; leaving the archive through '..' does.
+    """
+    if escapes_root(name.lstrip("/\\")):
         return None
     base = name.rsplit("/", 1)[-1]
     if base.endswith(".txt") and len(base) > len(".txt"):

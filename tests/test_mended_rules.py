@@ -1,13 +1,21 @@
-"""Values with a line end, ids of shuffled rows, refreshes that leave other tables alone, and small counts of trips."""
+"""Blank services and fares, vehicles at the peak, values with a line end, ids of shuffled rows, refreshes that leave other tables alone, and small counts of trips."""
+
+import datetime as dt
 
 from pyspark.sql import functions as F
 
 from feedloom.functions.parsing import DATE_PATTERN, DECIMAL_PATTERN, INT_PATTERN, TIME_PATTERN
 from feedloom.operators.keys import with_row_id
-from feedloom.operators.stats import approx_trips_per_stop
+from feedloom.operators.schedule import peak_vehicles, service_dates
+from feedloom.operators.stats import approx_trips_per_stop, fare_by_route
 from feedloom.plans.load import refresh_one_table
+from feedloom.sources.archives import table_of
 from helpers import data_dir
 
+DAY = dt.date(2026, 3, 4)
+CALENDAR = "service_id string, sunday int, monday int, tuesday int, wednesday int, thursday int, friday int, saturday int, start_date date, end_date date"
+EXCEPTIONS = "service_id string, date date, exception_type int"
+
 
 def test_values_end_where_their_pattern_ends(spark):
     for pattern, good in ((INT_PATTERN, "12"), (DECIMAL_PATTERN, "1.5"), (DATE_PATTERN, "20260101"), (TIME_PATTERN, "08:00:00")):
@@ -29,3 +37,29 @@ def test_a_refresh_writes_its_own_table_only(spark):
 def test_estimates_of_few_trips_are_close(spark):
     calls = spark.range(25_000 * 8).select((F.col("id") % 25_000).cast("string").alias("stop_id"), F.col("id").cast("string").alias("trip_id"))
     assert approx_trips_per_stop(calls).where("abs(trips_estimate - 8) > 0.8").count() == 0
+
+
+def test_removals_also_hold_for_a_blank_service(spark):
+    calendar = spark.createDataFrame([(s, *[1] * 7, DAY, DAY) for s in (None, "A", "B")], CALENDAR)
+    removed = spark.createDataFrame([(None, DAY, 2), ("A", DAY, 2)], EXCEPTIONS)
+    assert [r.service_id for r in service_dates(calendar, removed).collect()] == ["B"]
+
+
+def test_rules_without_a_fare_add_no_row(spark):
+    routes = spark.createDataFrame([("R",), ("S",)], "id string")
+    rules = spark.createDataFrame([("R", "F"), ("R", None), ("S", None)], "route_id string, fare_id string")
+    fares = spark.createDataFrame([("F", 2.5, "USD")], "fare_id string, price float, currency_type string")
+    assert sorted(tuple(r) for r in fare_by_route(routes, rules, fares).collect()) == [("R", "F", 2.5, "USD"), ("S", None, None, None)]
+
+
+def test_only_entries_that_leave_the_archive_feed_no_table():
+    assert [table_of(n) for n in ("/stops.txt", "a/stops.txt", "../stops.txt", "/../stops.txt", "a/../../stops.txt")] == ["stops", "stops", None, None, None]
+
+
+def test_a_vehicle_can_start_again_in_the_second_it_arrives(spark):
+    routes = spark.createDataFrame([("R", "X"), ("N", None)], "id string, agency_id string")
+    trips = spark.createDataFrame([("1", "R", "A"), ("2", "R", "A"), ("3", "R", "A"), ("4", "N", "A"), ("5", "R", "off"), ("6", "R", "A")], "id string, route_id string, service_id string")
+    times = [("1", 100, 200), ("2", 200, 300), ("3", 250, 400), ("4", 50, 60), ("5", 100, 400), ("6", 100, 100)]
+    stop_times = spark.createDataFrame(times, "trip_id string, departure_time int, arrival_time int")
+    found = peak_vehicles(routes, trips, stop_times, spark.createDataFrame([("A", *[1] * 7, DAY, DAY)], CALENDAR), spark.createDataFrame([], EXCEPTIONS), DAY)
+    assert {tuple(r) for r in found.collect()} == {("X", 3, 2, 250), (None, 1, 1, 50)}
