@@ -194,3 +194,12 @@ def test_empty_tables(spark, docs, scratch):
     ):
         assert result.collect() == []
     assert decontaminate.benchmark_hits(docs, benchmark).where("size(hits) > 0").count() == 0
+
+
+def test_signatures_differ_in_no_more_bits_than_sets_in_tokens():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 40, 3000):
+        a = np.unique(rng.integers(0, 2**63, size).astype(np.uint64))
+        b = np.unique(np.r_[a[size // 5:], rng.integers(0, 2**63, size // 5 + 1).astype(np.uint64)])
+        bits = sum(int(x).bit_count() for x in (jaccard.signature(a) ^ jaccard.signature(b)).view(np.uint64))
+        assert bits <= len(np.setxor1d(a, b))
