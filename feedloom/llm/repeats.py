@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,27 +86,36 @@ def _longs(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
-def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = REPEAT_BYTES) -> DataFrame:
+def shared_anchors(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = REPEAT_BYTES) -> Broadcast[SharedTokens]:
+    """A filter for anchors that stand in more than one place; texts without any of them hold no repeat."""
+    ship_package(docs.sparkSession)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches, "text"):
+            runs = window_runs(as_texts(batch.column(1)), length)
+            ids = np.array([hash(x) & 0xFFFFFFFF for x in batch.column(0).to_pylist()], np.uint64)
+            offset = as_texts(batch.column(1)).offsets[runs.text]
+            place = mix(ids[runs.text] * np.uint64(0x9E3779B97F4A7C15) + (runs.start - offset).astype(np.uint64)) >> np.uint64(32)
+            yield pa.RecordBatch.from_arrays([_longs(runs.anchor), _longs(place)], ["token", "held_by"])
+
+    return docs.sparkSession.sparkContext.broadcast(SharedTokens(rows.mapInArrow(anchors, "token long, held_by long")))
+
+
+def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = REPEAT_BYTES, repeated: Broadcast[SharedTokens] | None = None) -> DataFrame:
     """Stretches of texts' UTF-8 bytes covered by repeated strings: ``id_col``, ``start``, ``end``.
 
     A stretch lies within one text and may overlap others of the same text.
     Texts without a repeat, null and short ones included, have no row. Equal
     strings count as repeats within one text too, even where they overlap.
+    ``repeated`` saves a pass where :func:`shared_anchors` of the same texts is at hand.
     """
     spark = docs.sparkSession
     ship_package(spark)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in steps(batches, "text"):
-            runs = window_runs(as_texts(batch.column(1)), length)
-            ids = np.array([hash(x) & 0xFFFFFFFF for x in batch.column(0).to_pylist()], np.uint64)
-            offset = as_texts(batch.column(1)).offsets[runs.text]
-            place = mix(ids[runs.text] * np.uint64(0x9E3779B97F4A7C15) + (runs.start - offset).astype(np.uint64)) >> np.uint64(32)
-            yield pa.RecordBatch.from_arrays([_longs(runs.anchor), _longs(place)], ["token", "held_by"])
-
-    repeated = spark.sparkContext.broadcast(SharedTokens(rows.mapInArrow(anchors, "token long, held_by long")))
+    repeated = repeated or shared_anchors(docs, id_col, text_col, length)
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "text"):
@@ -194,10 +204,25 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     stretches of bytes taken out) and ``kept`` (the other bytes, as binary: a
     cut may fall inside a character). Ids must be unique. Null counts as empty.
     """
-    spans = repeated_spans(docs, id_col, text_col, length)
+    repeated = shared_anchors(docs, id_col, text_col, length)
+    spans = repeated_spans(docs, id_col, text_col, length, repeated)
     # One text's spans: no more than it has bytes.
     gathered = spans.groupBy(F.col(id_col).alias("of")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(gathered, F.col("id") == F.col("of"), "left").select("id", "text", "spans")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+
+    def with_shared_anchors(wanted: bool) -> DataFrame:
+        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in steps(batches, "text"):
+                runs = window_runs(as_texts(batch.column(1)), length)
+                some = np.zeros(len(batch), bool)
+                some[runs.text[repeated.value.shared(runs.anchor)]] = True
+                yield batch.filter(pa.array(some == wanted))
+
+        return texts.mapInArrow(pick, texts.schema)
+
+    # Only texts that may hold a repeat are shuffled to meet their spans.
+    rows = with_shared_anchors(True).join(gathered, F.col("id") == F.col("of"), "left").select("id", "text", "spans")
+    rows = rows.union(with_shared_anchors(False).select("id", "text", F.lit(None).cast(rows.schema["spans"].dataType)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "text"):
