@@ -3,7 +3,8 @@
 Every line long enough to be rare points to the first document that holds it,
 which pairs each document with the earlier ones it overlaps. The lines of a pair
 are aligned by patience diff, and aligned blocks are deleted from the later
-document. The first holder of a line always keeps it.
+document, as are blocks that stand elsewhere in the earlier one. The first
+holder of a line always keeps it.
 """
 
 from __future__ import annotations
@@ -12,11 +13,13 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.shared import stored
+from feedloom.llm.textbytes import PrefixHash
 from feedloom.session import ship_package
 
 #: Shorter lines, in characters, recur by chance: they pair no documents.
@@ -67,18 +70,45 @@ def patience_diff(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
+def block_runs(lines: np.ndarray, sizes: np.ndarray, first: np.ndarray, block: int = BLOCK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of the shortest runs of lines with ``block`` characters, one from each line on and one up to each line.
+
+    ``first`` has the first line of each document, and one past the last. Of two
+    documents' common blocks of that size, every line is in a run that both hold.
+    """
+    reach, at = np.r_[0, np.cumsum(sizes)], np.arange(len(lines))
+    low, high = (np.repeat(x, np.diff(first)) for x in (first[:-1], first[1:]))
+    end = np.maximum(np.searchsorted(reach, reach[:-1] + block), at + 1)
+    start = np.minimum(np.searchsorted(reach, reach[1:] - block, "right") - 1, at)
+    onward, back = end <= high, start >= low
+    start, end = np.r_[at[onward], start[back]], np.r_[end[onward], at[back] + 1]
+    return start, end, PrefixHash(np.ascontiguousarray(lines, np.int64).view(np.uint8)).of(8 * start, 8 * end)
+
+
 def common_blocks(later: list[int], sizes: list[int], earlier: list[int], block: int = BLOCK) -> list[int]:
-    """Positions in ``later`` of aligned blocks with at least ``block`` characters."""
-    out, run, last = [], [], None
+    """Positions in ``later`` of all blocks with at least ``block`` characters that ``earlier`` holds too.
+
+    The alignment finds those in the same order. Lines it leaves may be in
+    others, which moved or stand more than once: these match any occurrence.
+    """
+    out, run, last = set(), [], None
     for pair in [*patience_diff(later, earlier), None]:
         if last is not None and (pair is None or pair != (last[0] + 1, last[1] + 1)):
             if sum(sizes[k] for k in run) >= block:
-                out += run
+                out.update(run)
             run = []
         if pair is not None:
             run.append(pair[0])
         last = pair
-    return out
+    held = set(earlier)
+    if any(x in held and k not in out for k, x in enumerate(later)):
+        # A line that only the earlier document holds ends a run there, and no run with it matches.
+        known = dict(zip(later, sizes))
+        start, end, own = block_runs(np.array(later), np.array(sizes), np.array([0, len(later)]), block)
+        theirs = block_runs(np.array(earlier), np.array([known.get(x, block) for x in earlier]), np.array([0, len(earlier)]), block)[2]
+        for k in np.flatnonzero(np.isin(own, theirs)):
+            out.update(range(start[k], end[k]))
+    return sorted(out)
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rare_line: int = RARE_LINE, block: int = BLOCK) -> DataFrame:

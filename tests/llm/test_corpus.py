@@ -147,6 +147,27 @@ def test_repeated_lines_go_from_the_later_document(spark):
     assert [got[k][0] for k in (2, 3, 4, 5, 6)] == texts[2:]
 
 
+def test_passages_that_moved_or_stand_twice_go(spark):
+    a, b = (f"{x} is a passage of more than fifty characters, made up for this test" for x in "AB")
+    texts = ["\n".join(x) for x in (["0", a, "1", b, "2", b, "3"], ["4", b, "5", a, "6", a, "7"], ["8", b, "9"], ["x", a, "y", a, "z", b, a])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = rows_of(lines.remove_repeated_lines(docs))
+    assert [got[k][0] for k in range(4)] == [texts[0], "4\n5\n6\n7", "8\n9", "x\ny\nz"]
+
+
+def test_common_blocks_are_found_wherever_they_stand():
+    rng = np.random.default_rng(1)
+    for _ in range(500):
+        sizes = [0, 5, 20, 30, 60]
+        a, b = (rng.integers(0, 5, rng.integers(0, 9)).tolist() for _ in range(2))
+        want = set()
+        for i in range(len(a)):
+            for j in range(i + 1, len(a) + 1):
+                if sum(sizes[x] for x in a[i:j]) >= 50 and any(b[k:k + j - i] == a[i:j] for k in range(len(b))):
+                    want.update(range(i, j))
+        assert lines.common_blocks(a, [sizes[x] for x in a], b) == sorted(want)
+
+
 def test_patience_diff_aligns_in_order():
     assert lines.patience_diff([1, 2, 3, 4, 5], [9, 2, 3, 8, 5]) == [(1, 1), (2, 2), (4, 4)]
     assert lines.patience_diff([], [1]) == []
