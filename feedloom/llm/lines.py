@@ -1,10 +1,10 @@
 """Passages that a document repeats from an earlier one, line by line.
 
-Every line long enough to be rare points to the first document that holds it,
-which pairs each document with the earlier ones it overlaps. The lines of a pair
-are aligned by patience diff, and aligned blocks are deleted from the later
-document, as are blocks that stand elsewhere in the earlier one. The first
-holder of a line always keeps it.
+Every shortest run of lines that is long enough to be deleted points to the
+first document that holds it, which pairs each document with the earlier ones it
+overlaps. The lines of a pair are aligned by patience diff, and aligned blocks
+are deleted from the later document, as are blocks that stand elsewhere in the
+earlier one. The first holder of a run always keeps it.
 """
 
 from __future__ import annotations
@@ -22,9 +22,7 @@ from feedloom.llm.shared import stored
 from feedloom.llm.textbytes import PrefixHash
 from feedloom.session import ship_package
 
-#: Shorter lines, in characters, recur by chance: they pair no documents.
-RARE_LINE = 30
-#: Characters in an aligned block from which on it is deleted.
+#: Characters in a common block from which on it is deleted.
 BLOCK = 50
 
 
@@ -111,7 +109,7 @@ def common_blocks(later: list[int], sizes: list[int], earlier: list[int], block:
     return sorted(out)
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rare_line: int = RARE_LINE, block: int = BLOCK) -> DataFrame:
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block: int = BLOCK) -> DataFrame:
     """``id_col`` and ``lines``, the line numbers (from 0) that repeat an earlier document, where there are any.
 
     The order of documents is that of their ids, which must be unique and not null.
@@ -121,9 +119,23 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), lines.alias("lines"))
     # Four steps read the hashes; stored once, texts need not be split again.
     hashed = stored(rows.select("id", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"), F.transform("lines", F.length).alias("sizes")))
-    rare = hashed.select("id", F.explode(F.array_distinct(F.filter(F.arrays_zip("hashes", "sizes"), lambda x: x["sizes"] >= rare_line))["hashes"]).alias("line"))
-    first = rare.groupBy("line").agg(F.min("id").alias("earlier"), F.max("id").alias("last")).where("earlier < last").drop("last")
-    pairs = rare.join(first, "line").where("earlier < id").select(F.col("id").alias("later"), "earlier").distinct()
+
+    def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, sizes = (batch.column(k).flatten().to_numpy() for k in (1, 2))
+            first = np.r_[0, np.cumsum(batch.column(1).value_lengths().to_numpy())]
+            start, _, run = block_runs(own, sizes, first, block)
+            of = np.searchsorted(first, start, "right") - 1
+            # A document's equal runs, such as a long line from both of its ends, count once.
+            order = np.lexsort((run, of))
+            of, run = of[order], run[order]
+            once = np.r_[True, (of[1:] != of[:-1]) | (run[1:] != run[:-1])][:len(run)]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(of[once])), pa.array(run[once].view(np.int64))], ["id", "run"])
+
+    kind = rows.schema["id"].dataType.simpleString()
+    runs = hashed.mapInArrow(find_runs, f"id {kind}, run long")
+    first = runs.groupBy("run").agg(F.min("id").alias("earlier"), F.max("id").alias("last")).where("earlier < last").drop("last")
+    pairs = runs.join(first, "run").where("earlier < id").select(F.col("id").alias("later"), "earlier").distinct()
     sided = pairs.join(hashed, F.col("later") == F.col("id")).select("later", "earlier", F.col("hashes").alias("own"), "sizes")
     sided = sided.join(hashed.select("id", "hashes"), F.col("earlier") == F.col("id")).select("later", "own", "sizes", "hashes")
 
@@ -132,18 +144,17 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             found = [common_blocks(*(c[k].as_py() for c in batch.columns[1:]), block) for k in range(len(batch))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["id", "lines"])
 
-    kind = rows.schema["id"].dataType.simpleString()
     aligned = sided.mapInArrow(align, f"id {kind}, lines array<int>").where(F.size("lines") > 0)
     # One document's line numbers, once for each document it overlaps.
     return aligned.groupBy("id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("lines")))).alias("lines")).withColumnRenamed("id", id_col)
 
 
-def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rare_line: int = RARE_LINE, block: int = BLOCK) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block: int = BLOCK) -> DataFrame:
     """``id_col``, the cleaned ``text``, ``n_lines`` before cleaning and ``n_removed`` for every document.
 
     Null texts stay null and have no lines; a text whose lines all go becomes empty.
     """
-    found = repeated_lines(docs, id_col, text_col, rare_line, block).select(F.col(id_col).alias("of"), "lines")
+    found = repeated_lines(docs, id_col, text_col, block).select(F.col(id_col).alias("of"), "lines")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(found, F.col("id") == F.col("of"), "left").select("id", "text", "lines")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -155,6 +155,15 @@ def test_passages_that_moved_or_stand_twice_go(spark):
     assert [got[k][0] for k in range(4)] == [texts[0], "4\n5\n6\n7", "8\n9", "x\ny\nz"]
 
 
+def test_blocks_of_short_lines_go_whoever_holds_their_lines_first(spark):
+    one, two = "A made-up line of more than thirty chars", "Another made-up line of over thirty chars"
+    verse = [f"short line {k}" for k in range(9)]
+    texts = ["\n".join(x) for x in ([one, "0"], [two, "1"], ["2", one, two, *verse], ["3", one, two, "4"], ["5", *verse, "6"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    got = rows_of(lines.remove_repeated_lines(docs))
+    assert [got[k][0] for k in range(5)] == [*texts[:3], "3\n4", "5\n6"]
+
+
 def test_common_blocks_are_found_wherever_they_stand():
     rng = np.random.default_rng(1)
     for _ in range(500):
