@@ -89,12 +89,13 @@ def _longs(values: np.ndarray) -> pa.Array:
 def shared_anchors(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = REPEAT_BYTES) -> Broadcast[SharedTokens]:
     """A filter for anchors that stand in more than one place; texts without any of them hold no repeat."""
     ship_package(docs.sparkSession)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # Hashed in full: ids may differ in any of their bits.
+    rows = docs.select(F.xxhash64(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "text"):
             runs = window_runs(as_texts(batch.column(1)), length)
-            ids = np.array([hash(x) & 0xFFFFFFFF for x in batch.column(0).to_pylist()], np.uint64)
+            ids = batch.column(0).to_numpy().view(np.uint64)
             offset = as_texts(batch.column(1)).offsets[runs.text]
             place = mix(ids[runs.text] * np.uint64(0x9E3779B97F4A7C15) + (runs.start - offset).astype(np.uint64)) >> np.uint64(32)
             yield pa.RecordBatch.from_arrays([_longs(runs.anchor), _longs(place)], ["token", "held_by"])

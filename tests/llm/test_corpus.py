@@ -137,6 +137,12 @@ def test_benchmark_hits(spark, docs):
         assert rows_of(hits.select("doc_id", "n_words", decontaminate.covered("hits"), "items")) == want
 
 
+def test_repeats_are_found_whatever_bits_ids_differ_in(spark):
+    for other in (1 + 2**33, -2**62):
+        docs = spark.createDataFrame([(1, PASSAGE), (other, PASSAGE)], "doc_id long, text string")
+        assert {r.doc_id for r in repeats.repeated_spans(docs).collect()} == {1, other}
+
+
 def test_repeated_lines_go_from_the_later_document(spark):
     shared = [f"A shared line that is long enough, number {k}" for k in range(3)]
     texts = ["\n".join(["first", *shared, "end"]), "\n".join(["second", shared[0], shared[1], "between", shared[2]]), None, "", "short\nline", "short\nline", shared[0]]
