@@ -17,15 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.samples import balanced_sample, is_held_out
-from feedloom.llm.textbytes import ALPHANUMERIC, LOWER, PrefixHash, Texts, Words, as_texts, joined, run_hashes, steps, words
+from feedloom.llm.textbytes import ALPHANUMERIC, LOWER, PrefixHash, Texts, Words, as_texts, joined, run_hashes, spans_to_indices, steps, words
 from feedloom.session import ship_package
 
 #: Buckets for hashed word features.
 BUCKETS = 1 << 18
 #: Bytes from a word's start that make a feature, besides the whole word.
 BEGINNINGS = (4, 5, 6)
-#: Words that are tagged as one sequence; longer texts are several.
-SEQUENCE_WORDS = 32
+#: Words in a row of the grid that sequences are worked on in; longer texts go on in the next row.
+ROW_WORDS = 32
 #: Labelled texts the field is fitted on, toxic and clean each.
 SAMPLE_TEXTS = 1000
 #: A document is called toxic from this score on.
@@ -54,33 +54,66 @@ class ToxicityModel:
     def marginals(self, found: Words, features: np.ndarray) -> np.ndarray:
         """Probability of the toxic tag for each word."""
         emission = self.weights[features].sum(0) + self.bias
-        cells, grid = sequences(found)
-        return forward_backward(np.where(grid < 0, 0, emission[grid]) if len(emission) else np.zeros(grid.shape), grid >= 0, self.moves)[0][cells]
+        cells, grid, first = sequences(found)
+        return forward_backward(np.where(grid < 0, 0, emission[grid]) if len(emission) else np.zeros(grid.shape), grid >= 0, self.moves, first)[0][cells]
 
     def scores(self, found: Words, marginals: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(document_evidence(found, marginals) @ self.document)))
 
 
-def sequences(found: Words) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
-    """Cut each text's words into sequences: every word's cell, and the grid of word indices (-1: none)."""
-    count = np.diff(found.first)
-    rows = -(-count // SEQUENCE_WORDS)
+def sequences(found: Words) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray, np.ndarray]:
+    """Lay out each text's words in rows: every word's cell, the grid of word indices (-1: none), and each text's first row and one past the last."""
+    first = np.r_[0, np.cumsum(-(-np.diff(found.first) // ROW_WORDS))]
     place = np.arange(len(found.start)) - found.first[found.text]
-    row = (np.cumsum(rows) - rows)[found.text] + place // SEQUENCE_WORDS
-    cells = (row, place % SEQUENCE_WORDS)
-    grid = np.full((int(rows.sum()), SEQUENCE_WORDS), -1)
+    cells = (first[found.text] + place // ROW_WORDS, place % ROW_WORDS)
+    grid = np.full((int(first[-1]), ROW_WORDS), -1)
     grid[cells] = np.arange(len(found.start))
-    return cells, grid
-
-
-def forward_backward(emission: np.ndarray, real: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Toxic marginals of all sequences at once, and the expected number of each move."""
+    return cells, grid, first
+
+
+def _messages(here: np.ndarray, real: np.ndarray, step: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What reaches each row from the rows of its text before it, and from those after it."""
+    n, length = real.shape
+    before, after = np.ones((n, 2)), np.ones((n, 2))
+    rows = np.diff(first)
+    place = np.arange(n) - np.repeat(first[:-1], rows)
+    left = np.repeat(first[1:], rows) - 1 - np.arange(n)
+    long = np.flatnonzero(place + left)
+    if not len(long):
+        return before, after
+    # Each row as one move from the tag before it to its last tag; a text's first row has no tag before it.
+    whole = np.where(place[long, None, None] > 0, step, np.ones((2, 2))) * here[long, 0][:, None, :]
+    for t in range(1, length):
+        whole = np.where(real[long, t, None, None], (whole @ step) * here[long, t][:, None, :], whole)
+        whole /= whole.sum((1, 2), keepdims=True)
+    place, left = place[long], left[long]
+    ahead, back, reach = whole.copy(), whole.copy(), 1
+    while reach <= place.max():  # moves over twice as many rows each time
+        to, of = np.flatnonzero(place >= reach), np.flatnonzero(left >= reach)
+        ahead[to] = ahead[to - reach] @ ahead[to]
+        back[of] = back[of] @ back[of + reach]
+        ahead /= ahead.sum((1, 2), keepdims=True)
+        back /= back.sum((1, 2), keepdims=True)
+        reach *= 2
+    to, of = np.flatnonzero(place), np.flatnonzero(left)
+    before[long[to]] = ahead[to - 1].sum(1) @ step
+    after[long[of]] = back[of + 1].sum(2)
+    return before / before.sum(1, keepdims=True), after / after.sum(1, keepdims=True)
+
+
+def forward_backward(emission: np.ndarray, real: np.ndarray, moves: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Toxic marginals of all sequences at once, and the expected number of each move.
+
+    ``first`` has the first row of each sequence, and one past the last.
+    """
     n, length = emission.shape
     here = np.stack([np.ones_like(emission), np.exp(np.clip(emission, -30, 30))], -1)
     step = np.exp(moves)
     ahead, back = np.empty((length, n, 2)), np.ones((length, n, 2))
     if length and n:
-        ahead[0] = here[:, 0] / here[:, 0].sum(1, keepdims=True)
+        before, back[-1] = _messages(here, real, step, first)
+        ahead[0] = before * here[:, 0]
+        ahead[0] /= ahead[0].sum(1, keepdims=True)
     for t in range(1, length):
         now = (ahead[t - 1] @ step) * here[:, t]
         ahead[t] = np.where(real[:, t, None], now / now.sum(1, keepdims=True), ahead[t - 1])
@@ -91,7 +124,15 @@ def forward_backward(emission: np.ndarray, real: np.ndarray, moves: np.ndarray)
     share = both[..., 1] / both.sum(-1)
     pair = ahead[:-1, :, :, None] * step * (back[1:] * here.transpose(1, 0, 2)[1:])[:, :, None, :]
     pair /= pair.sum((2, 3), keepdims=True)
-    return share.T, (pair * real.T[1:, :, None, None]).sum((0, 1))
+    on = continued(first)
+    across = ahead[-1, on - 1, :, None] * step * (back[0, on] * here[on, 0])[:, None, :]
+    across /= across.sum((1, 2), keepdims=True)
+    return share.T, (pair * real.T[1:, :, None, None]).sum((0, 1)) + across.sum(0)
+
+
+def continued(first: np.ndarray) -> np.ndarray:
+    """Rows that go on with the sequence of the row before."""
+    return np.setdiff1d(np.arange(first[-1]), first)
 
 
 def document_evidence(found: Words, marginals: np.ndarray) -> np.ndarray:
@@ -130,12 +171,14 @@ def fit_toxicity(texts: list[str | None], toxic: list[bool], rounds: int = 6) ->
     parts = [word_features(as_texts(b.column(0))) for b in steps(iter([batch]), "text")]
     found, features = joined([p[0] for p in parts]), np.concatenate([p[1] for p in parts], 1)
     tags = label_words(found, features, labels)
-    _, grid = sequences(found)
+    _, grid, first = sequences(found)
     rng = np.random.default_rng(3)
     model = ToxicityModel(np.zeros(BUCKETS), -2.0, np.zeros((2, 2)), np.zeros(3))
     squares, bias_square, move_square = np.full(BUCKETS, 1e-3), 1e-3, np.full((2, 2), 1e-3)
     for _ in range(rounds):
-        for rows in np.array_split(rng.permutation(len(grid)), max(1, len(grid) // 4000)):
+        for chosen in np.array_split(rng.permutation(len(first) - 1), max(1, len(grid) // 4000)):
+            count = np.diff(first)[chosen]
+            rows, starts = spans_to_indices(first[chosen], count), np.r_[0, np.cumsum(count)]
             if not len(rows):
                 continue
             cells, real = grid[rows], grid[rows] >= 0
@@ -143,11 +186,13 @@ def fit_toxicity(texts: list[str | None], toxic: list[bool], rounds: int = 6) ->
             own = features[:, used]
             emission = np.zeros(cells.shape)
             emission[real] = model.weights[own].sum(0) + model.bias
-            likely, moved = forward_backward(emission, real, model.moves)
+            likely, moved = forward_backward(emission, real, model.moves, starts)
             tag = np.zeros(cells.shape, int)
             tag[real] = tags[used]
             seen = np.zeros((2, 2))
             np.add.at(seen, (tag[:, :-1][real[:, 1:]], tag[:, 1:][real[:, 1:]]), 1)
+            on = continued(starts)
+            np.add.at(seen, (tag[on - 1, -1], tag[on, 0]), 1)
             error = (tag - likely)[real]
             slope = sum(np.bincount(row, error, BUCKETS) for row in own) - 1e-2 * model.weights
             squares += slope**2

@@ -6,10 +6,12 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from helpers import data_dir
 
 from feedloom.llm import bpe, decontaminate, exact, jaccard, language, lines, packing, repeats, toxicity, warc
+from feedloom.llm.textbytes import as_texts
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 LOWER = str.maketrans({chr(65 + k): chr(97 + k) for k in range(26)})
@@ -213,6 +215,24 @@ def test_models_on_held_out_documents(spark):
     assert clean.where("predicted = 1").count() <= 0.03 * clean.count()
 
 
+def test_toxic_marginals_are_those_of_the_whole_text():
+    rng = np.random.default_rng(2)
+    model = toxicity.ToxicityModel(rng.normal(0, 2, toxicity.BUCKETS), -0.5, np.array([[1.5, -1.0], [-1.5, 1.0]]), np.zeros(3))
+    texts = [" ".join(f"w{k}" for k in rng.integers(0, 500, n)) for n in (0, 1, 32, 33, 100, 5, 0, 64, 333)]
+    found, features = toxicity.word_features(as_texts(pa.array(texts)))
+    score, step, want = np.exp(model.weights[features].sum(0) + model.bias), np.exp(model.moves), []
+    for a, b in zip(found.first[:-1], found.first[1:]):
+        here = np.stack([np.ones(b - a), score[a:b]], 1)
+        ahead, back = here.copy(), np.ones_like(here)
+        for t in range(1, b - a):
+            ahead[t] = ahead[t - 1] / ahead[t - 1].sum() @ step * here[t]
+        for t in range(b - a - 2, -1, -1):
+            back[t] = step @ (back[t + 1] * here[t + 1])
+            back[t] /= back[t].sum()
+        want += ((ahead * back)[:, 1] / (ahead * back).sum(1)).tolist()
+    assert np.allclose(model.marginals(found, features), want)
+
+
 def test_models_on_odd_texts(docs):
     model = language.fit_languages(["the cat and the dog", "der Hund und die Katze"] * 4, ["en", "de"] * 4)
     found = rows_of(language.identify_languages(docs, model))
