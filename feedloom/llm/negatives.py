@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from feedloom.session import cut_lineage, ship_package
 
 #: Candidates in a tree, and at most in a leaf; children of a node.
-TREE_ROWS, LEAF_ROWS, CHILDREN = 4096, 64, 32
+TREE_ROWS, LEAF_ROWS, CHILDREN = 4096, 128, 32
 #: Queries in a block.
 BLOCK_ROWS = 1024
 #: Trees that one task builds.
@@ -54,7 +54,7 @@ def build_tree(ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray) -> Cove
     """A cover tree of all rows.
 
     A node's centres are found farthest first, until they cover its candidates
-    within half its own angle or there are ``CHILDREN`` of them; each candidate goes to the nearest.
+    within half its own angle or there are enough of them to fill leaves; each candidate goes to the nearest.
     """
     squares = (vectors**2).sum(1)
     norm = float(np.sqrt(squares.max(initial=0)))
@@ -69,7 +69,8 @@ def build_tree(ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray) -> Cove
             continue
         own = order[first:end]
         chosen, nearest, away = [centres[at]], np.zeros(len(own), np.int64), _angle(sphere[own] @ sphere[centres[at]])
-        while len(chosen) < CHILDREN and (len(chosen) < 2 or away.max() > angles[at] / 2):
+        most = min(CHILDREN, max(2, len(own) * 3 // (2 * LEAF_ROWS)))
+        while len(chosen) < most and (len(chosen) < 2 or away.max() > angles[at] / 2):
             chosen.append(own[away.argmax()])
             new = _angle(sphere[own] @ sphere[chosen[-1]])
             nearest[new < away] = len(chosen) - 1
@@ -128,14 +129,14 @@ def search(tree: CoverTree, queries: Queries, same_label: bool, k: int) -> tuple
         leaf = leaf[query, place]
         by_leaf = np.argsort(leaf, kind="stable")
         query, leaf = query[by_leaf], leaf[by_leaf]
-        parts = [found]
+        parts, floor = [found], np.maximum(queries.low, least)
         for a, b in zip(*(lambda cuts: (cuts[:-1], cuts[1:]))(np.r_[0, np.flatnonzero(np.diff(leaf)) + 1, len(leaf)])):
             asked, (first, end) = query[a:b], tree.nodes[leaves[leaf[a]], :2]
             scores = queries.vectors[asked] @ tree.vectors[first:end].T
-            fits = (scores >= np.maximum(queries.low, least)[asked, None]) & (scores <= queries.high[asked, None])
-            fits &= ((queries.labels[asked, None] == tree.labels[first:end]) == same_label) & (queries.keys[asked, :1] != tree.ids[first:end])
-            q, c = np.nonzero(fits)
-            parts.append((asked[q], first + c, scores[q, c]))
+            q, c = np.nonzero(scores >= floor[asked, None])
+            score, q, c = scores[q, c], asked[q], first + c
+            fits = (score <= queries.high[q]) & ((queries.labels[q] == tree.labels[c]) == same_label) & (queries.keys[q, 0] != tree.ids[c])
+            parts.append((q[fits], c[fits], score[fits]))
         found = tuple(np.concatenate(x) for x in zip(*parts))
         ranked = np.lexsort((tree.ids[found[1]], -found[2], found[0]))
         found = tuple(x[ranked] for x in found)
