@@ -1,4 +1,4 @@
-"""The stop network a schedule implies: hops, links, patterns and graph walks.
+"""The stop network a schedule implies: hops, links, patterns, journeys and graph walks.
 
 Calls of a trip are ordered by (stop_sequence, stop_id, arrival_time with NULL
 last). Hops join consecutive calls. The graph jobs (station chains, connected
@@ -52,100 +52,180 @@ def distinct_calls(stop_times_typed: DataFrame) -> DataFrame:
     )
 
 
-# A trip with more calls than this is ordered by the split path below. The
-# list of such trips holds at most (calls / HOT_TRIP_CALLS) keys, which bounds
-# what is broadcast.
-HOT_TRIP_CALLS = 1_000_000
+#: Consecutive stop_sequence values, or places in a trip, that one task handles together. A timetable's
+#: trips lie within one such stretch; a longer trip is put together from the figures of its stretches.
+STRETCH = 10_000
 
-ORDERED_COLUMNS = (
-    "trip_id",
-    "position",
-    "stop_id",
-    "arrival_time",
-    "departure_time",
-    "previous_departure",
-    "next_stop",
-    "next_arrival",
-    "has_next",
-)
 
+def ordered_calls(stop_times_typed: DataFrame, stretch: int = STRETCH) -> DataFrame:
+    """Calls with their 0-based ``position`` in the trip and what the calls next to them hold.
 
-def _window_order(calls: DataFrame) -> DataFrame:
-    w = Window.partitionBy("trip_id").orderBy(*call_order())
-    return calls.select(
+    Trips are cut into stretches of consecutive stop_sequence values, which lead
+    the order of calls. Each stretch is ordered by itself, so no task holds more
+    of a trip, however long it is. Positions then start after the earlier
+    stretches, and calls at a stretch's ends look into the next one; only trips
+    of several stretches have rows in the two joins that do so.
+    """
+    number = F.floor(F.col("stop_sequence") / stretch)
+    calls = distinct_calls(stop_times_typed).withColumn("_stretch", number)
+    own = Window.partitionBy("trip_id", "_stretch").orderBy(*call_order())
+    ranked = calls.select(
         "trip_id",
-        (F.row_number().over(w) - 1).cast("int").alias("position"),
+        "_stretch",
+        (F.row_number().over(own) - 1).alias("_place"),
         "stop_id",
         "arrival_time",
         "departure_time",
-        F.lag("departure_time").over(w).alias("previous_departure"),
-        F.lead("stop_id").over(w).alias("next_stop"),
-        F.lead("arrival_time").over(w).alias("next_arrival"),
-        F.lead(F.lit(True)).over(w).alias("has_next"),
+        "shape_dist_traveled",
+        F.lag("departure_time").over(own).alias("previous_departure"),
+        F.lag("shape_dist_traveled").over(own).alias("previous_distance"),
+        F.lead("stop_id").over(own).alias("next_stop"),
+        F.lead("arrival_time").over(own).alias("next_arrival"),
+        F.lead(F.lit(True)).over(own).alias("has_next"),
+    )
+    in_order = Window.partitionBy("trip_id").orderBy("_stretch")
+    # Found from two columns, before anything is done for them.
+    long = stop_times_typed.groupBy("trip_id").agg(F.min(number).alias("_from"), F.max(number).alias("_to")).where("_from < _to").select("trip_id")
+    sizes = calls.join(long, "trip_id", "left_semi").groupBy("trip_id", "_stretch").agg(F.count(F.lit(1)).alias("_calls"))
+    cut = sizes.select(
+        "trip_id",
+        "_stretch",
+        F.coalesce(F.sum("_calls").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+    )
+    ends = (
+        ranked.join(cut, ["trip_id", "_stretch"])
+        .groupBy("trip_id", "_stretch", "_before")
+        .agg(
+            F.max(F.when(F.col("_place") == 0, F.struct("stop_id", "arrival_time"))).alias("_first"),
+            F.max(F.when(F.col("has_next").isNull(), F.struct("departure_time", "shape_dist_traveled"))).alias("_last"),
+        )
+        .select("trip_id", "_stretch", "_before", F.lag("_last").over(in_order).alias("_previous"), F.lead("_first").over(in_order).alias("_next"))
+    )
+    joined = ranked.join(ends, ["trip_id", "_stretch"], "left")
+    starts, stops = F.col("_place") == 0, F.col("has_next").isNull()
+    return joined.select(
+        "trip_id",
+        (F.coalesce("_before", F.lit(0)) + F.col("_place")).cast("int").alias("position"),
+        "stop_id",
+        "arrival_time",
+        "departure_time",
+        "shape_dist_traveled",
+        F.when(starts, F.col("_previous.departure_time")).otherwise(F.col("previous_departure")).alias("previous_departure"),
+        F.when(starts, F.col("_previous.shape_dist_traveled")).otherwise(F.col("previous_distance")).alias("previous_distance"),
+        F.when(stops, F.col("_next.stop_id")).otherwise(F.col("next_stop")).alias("next_stop"),
+        F.when(stops, F.col("_next.arrival_time")).otherwise(F.col("next_arrival")).alias("next_arrival"),
+        F.when(stops & F.col("_next").isNull(), F.lit(None)).otherwise(F.lit(True)).alias("has_next"),
     )
 
 
-# Long trips are cut into runs of this many consecutive stop_sequence values.
-SEQUENCE_RUN = 10_000
+def with_neighbours(
+    calls: DataFrame, last: dict[str, Column] | None = None, following: dict[str, Column] | None = None, least: dict[str, Column] | None = None, stretch: int = STRETCH
+) -> DataFrame:
+    """Add, for each call, what the calls before or after it in its trip hold.
 
+    ``last`` gives the value of the nearest earlier call that has one,
+    ``following`` that of the nearest later call, ``least`` the least value of
+    all earlier calls. ``calls`` needs ``trip_id`` and ``position``. As in
+    :func:`ordered_calls`, a task handles one stretch of a trip, and long trips
+    take the rest from one row for each of their stretches.
+    """
+    last, following, least = last or {}, following or {}, least or {}
+    held = calls.select(*calls.columns, F.floor(F.col("position") / stretch).alias("_stretch"), *[v.alias(f"_own_{k}") for k, v in {**last, **following, **least}.items()])
+    stretches, in_trip = Window.partitionBy("trip_id", "_stretch"), Window.partitionBy("trip_id")
+    earlier = (Window.unboundedPreceding, -1)
+
+    def near(window: Window, order: str) -> dict[str, Column]:
+        ahead, behind = (window.orderBy(F.col(order)).rowsBetween(*earlier), window.orderBy(F.col(order).desc()).rowsBetween(*earlier))
+        return (
+            {k: F.last(f"_own_{k}", ignorenulls=True).over(ahead) for k in last}
+            | {k: F.last(f"_own_{k}", ignorenulls=True).over(behind) for k in following}
+            | {k: F.min(f"_own_{k}").over(ahead) for k in least}
+        )
 
-def _split_order(calls: DataFrame, sequence_run: int = SEQUENCE_RUN) -> DataFrame:
-    """Order calls of very long trips without putting one trip into one task.
+    within = held.select("*", *[v.alias(f"_near_{k}") for k, v in near(stretches, "position").items()])
+    long = held.where(F.col("_stretch") > 0).select("trip_id").distinct()
 
-    A trip is cut into runs of consecutive stop_sequence values; since
-    stop_sequence leads the call order, each run is a contiguous stretch of
-    the trip. Calls are ranked within their run (one task per run), and a
-    run's offset is the number of calls in the trip's earlier runs (a window
-    over one row per run). Neighbours are found by joining on (trip,
-    position +/- 1), keys that spread evenly however long a trip is. Every
-    step is deterministic, so no intermediate result needs materialising.
+    def at(name: str) -> Column:
+        return F.when(F.col(f"_own_{name}").isNotNull(), F.col("position"))
+
+    wholes = held.join(long, "trip_id", "left_semi").groupBy("trip_id", "_stretch").agg(
+        F.count(F.lit(1)).alias("_calls"),
+        *[F.max_by(f"_own_{k}", at(k)).alias(f"_own_{k}") for k in last],
+        *[F.min_by(f"_own_{k}", at(k)).alias(f"_own_{k}") for k in following],
+        *[F.min(f"_own_{k}").alias(f"_own_{k}") for k in least],
+    )
+    beyond = wholes.select("trip_id", "_stretch", *[v.alias(f"_far_{k}") for k, v in near(in_trip, "_stretch").items()])
+    return within.join(beyond, ["trip_id", "_stretch"], "left").select(
+        *calls.columns,
+        *[F.coalesce(f"_near_{k}", f"_far_{k}").alias(k) for k in (*last, *following)],
+        *[F.least(f"_near_{k}", f"_far_{k}").alias(k) for k in least],
+    )
+
+
+def fill_times(stop_times_typed: DataFrame, stretch: int = STRETCH) -> DataFrame:
+    """Every call with its times in seconds, estimated where the timetable leaves both out.
+
+    A call with one time has it for both. One without any lies between the
+    nearest earlier call with a time and the nearest later one: by the distance
+    travelled, if all calls from one to the other state it and it only grows,
+    else by the number of calls. Times stay NULL before the first timed call,
+    after the last, and where the later call arrives before the earlier one
+    departs. ``interpolated`` marks estimates.
     """
-    runs = calls.withColumn("_run", F.floor(F.col("stop_sequence") / sequence_run))
-    ranked = runs.withColumn("_local", F.row_number().over(Window.partitionBy("trip_id", "_run").orderBy(*call_order())) - 1)
-    sizes = runs.groupBy("trip_id", "_run").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("trip_id").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("trip_id", "_run", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    placed = ranked.join(offsets, ["trip_id", "_run"]).select(
-        "trip_id",
-        (F.col("_offset") + F.col("_local")).cast("int").alias("position"),
-        "stop_id",
-        "arrival_time",
-        "departure_time",
+    # Written once: the neighbours are looked up in a second pass over the ordered calls.
+    calls = cut_lineage(ordered_calls(stop_times_typed, stretch).select("trip_id", "position", "stop_id", "arrival_time", "departure_time", "shape_dist_traveled", "previous_distance"))
+    arrival, departure = F.coalesce("arrival_time", "departure_time"), F.coalesce("departure_time", "arrival_time")
+    timed = F.when(arrival.isNotNull(), F.struct("position", arrival.alias("arrival"), departure.alias("departure"), F.col("shape_dist_traveled").alias("distance")))
+    grows = F.coalesce(F.col("shape_dist_traveled") >= F.col("previous_distance"), F.lit(False))
+    broken = F.when(~grows, F.col("position"))
+    near = with_neighbours(calls, {"_a": timed, "_broke": broken}, {"_b": timed, "_breaks": broken}, stretch=stretch)
+    a, b = F.col("_a"), F.col("_b")
+    measured = grows & ~(F.coalesce("_broke", F.lit(-1)) > a["position"]) & ~(F.coalesce(F.col("_breaks") <= b["position"], F.lit(False))) & (b["distance"] > a["distance"])
+    share = F.when(measured, (F.col("shape_dist_traveled") - a["distance"]) / (b["distance"] - a["distance"])).otherwise(
+        (F.col("position") - a["position"]) / (b["position"] - a["position"])
     )
-    following = placed.select(
+    estimate = F.when(b["arrival"] >= a["departure"], a["departure"] + share * (b["arrival"] - a["departure"]))
+    untimed = arrival.isNull()
+    return near.select(
         "trip_id",
-        (F.col("position") - 1).alias("position"),
-        F.col("stop_id").alias("next_stop"),
-        F.col("arrival_time").alias("next_arrival"),
-        F.lit(True).alias("has_next"),
+        "position",
+        "stop_id",
+        F.when(untimed, estimate).otherwise(arrival).cast("double").alias("arrival"),
+        F.when(untimed, estimate).otherwise(departure).cast("double").alias("departure"),
+        (untimed & estimate.isNotNull()).alias("interpolated"),
     )
-    preceding = placed.select("trip_id", (F.col("position") + 1).alias("position"), F.col("departure_time").alias("previous_departure"))
-    return placed.join(following, ["trip_id", "position"], "left").join(preceding, ["trip_id", "position"], "left").select(*ORDERED_COLUMNS)
 
 
-def ordered_calls(stop_times_typed: DataFrame, hot_trip_calls: int = HOT_TRIP_CALLS, sequence_run: int = SEQUENCE_RUN) -> DataFrame:
-    """Calls with their 0-based ``position`` and the neighbouring calls' times and stop.
+def earliest_arrivals(stop_times_typed: DataFrame, running: DataFrame, origin: str, start: int, stretch: int = STRETCH) -> DataFrame:
+    """The earliest time at which each stop can be reached from ``origin``, leaving at ``start`` or later.
 
-    Trips are split by size: ordinary trips are ordered by one window per
-    trip (a timetable bounds their length); trips with more than
-    ``hot_trip_calls`` calls take the split path, so no trip, however long,
-    is ordered inside a single task. Both branches are planned lazily; when
-    no trip is that long the second one runs on no rows.
+    ``running`` holds the ``trip_id`` of the trips that may be taken. They may be
+    boarded at any call that departs no earlier than one gets there, and left at
+    any later call that arrives no earlier than that departure. Changing takes no
+    time. Each round rides on from the stops that the round before reached
+    earlier than known, so there are as many rounds as an earliest journey has
+    trips, and two more. Results of a round go to the shared checkpoint folder.
     """
-    calls = distinct_calls(stop_times_typed)
-    # Rows per trip before de-duplication bound the distinct calls from above,
-    # and need only the trip column: a cheap, map-side combined count.
-    hot = (
-        stop_times_typed.where(F.col("trip_id").isNotNull())
-        .groupBy("trip_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > hot_trip_calls)
-        .select("trip_id")
-    )
-    hot = F.broadcast(hot)
-    ordinary = _window_order(calls.join(hot, "trip_id", "left_anti")).select(*ORDERED_COLUMNS)
-    heavy = _split_order(calls.join(hot, "trip_id", "left_semi"), sequence_run)
-    return ordinary.unionByName(heavy)
+    taken = stop_times_typed.join(running.select("trip_id").distinct(), "trip_id", "left_semi")
+    calls = cut_lineage(ordered_calls(taken, stretch).where(F.col("stop_id").isNotNull()).select("trip_id", "position", "stop_id", "arrival_time", "departure_time"))
+    spark, ridden = stop_times_typed.sparkSession, 0
+    reached = cut_lineage(spark.createDataFrame([(origin, start, 0)], "stop_id string, arrival int, round int"))
+    while True:
+        latest = reached.where(F.col("round") == ridden).select("stop_id", F.col("arrival").alias("_from"))
+        boarding = F.col("departure_time") >= F.col("_from")
+        boarded = calls.join(latest, "stop_id").where(boarding).groupBy("trip_id").agg(F.min("position").alias("_first"))
+        rest = calls.join(boarded, "trip_id").where(F.col("position") >= F.col("_first")).drop("_first").join(latest, "stop_id", "left")
+        rides = with_neighbours(rest, least={"_boarded": F.when(boarding, F.col("departure_time"))}, stretch=stretch)
+        offered = rides.where(F.col("arrival_time") >= F.col("_boarded")).groupBy("stop_id").agg(F.min("arrival_time").alias("_offer"))
+        ridden += 1
+        better = F.col("arrival").isNull() | (F.col("_offer") < F.col("arrival"))
+        reached = cut_lineage(
+            reached.join(offered, "stop_id", "full_outer").select(
+                "stop_id", F.least("arrival", "_offer").alias("arrival"), F.when(better & F.col("_offer").isNotNull(), F.lit(ridden)).otherwise(F.col("round")).alias("round")
+            )
+        )
+        if reached.where(F.col("round") == ridden).isEmpty():
+            return reached.select("stop_id", "arrival")
 
 
 def trip_segments(stop_times_typed: DataFrame) -> DataFrame:

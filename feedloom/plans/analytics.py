@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.duckdb_typing import typed_ctes
-from feedloom.operators import network, schedule, stats
+from feedloom.operators import nearby, network, schedule, stats
 from feedloom.operators.typing import type_table
 from feedloom.sources.feed import read_raw_feed, read_raw_table
 
@@ -174,6 +174,25 @@ def peak_vehicles(spark: SparkSession, folder: str, day: dt.date = dt.date(2026,
     return schedule.peak_vehicles(*(_typed(spark, folder, t) for t in ("routes", "trips", "stop_times", "calendar", "calendar_dates")), day)
 
 
+def earliest_arrivals(spark: SparkSession, folder: str, origin: str = "1", day: dt.date = dt.date(2026, 3, 4), start: int = 8 * 3600) -> DataFrame:
+    """How early each stop can be reached from one stop on one date, changing trips where needed.
+
+    Times are seconds past midnight of ``day``. The defaults leave the central interchange at eight.
+    """
+    running = schedule.trips_on(*(_typed(spark, folder, t) for t in ("trips", "calendar", "calendar_dates")), day)
+    return network.earliest_arrivals(_typed(spark, folder, "stop_times"), running, origin, start)
+
+
+def fill_missing_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Every call with its times, estimated between its timed neighbours where the timetable has none."""
+    return network.fill_times(_typed(spark, folder, "stop_times"))
+
+
+def walking_transfers(spark: SparkSession, folder: str, metres: float = 250.0) -> DataFrame:
+    """Pairs of stops close enough to change between on foot, and how far they lie apart."""
+    return nearby.walking_transfers(_typed(spark, folder, "stops"), metres)
+
+
 def route_service_span(spark: SparkSession, folder: str, day: dt.date = dt.date(2026, 3, 4)) -> DataFrame:
     """Trips, first departure, last arrival and span of service per route and direction on one date."""
     return schedule.route_service_span(

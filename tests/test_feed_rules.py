@@ -177,15 +177,13 @@ def test_layouts_cover_every_table():
     assert sum(len(t.columns) for t in TABLES.values()) + sum(t.keyed_by_row for t in TABLES.values()) == 90
 
 
-def test_long_trips_split_path_matches_window(spark):
+@pytest.mark.parametrize("stretch", [20, 3])
+def test_long_trips_are_ordered_in_stretches(spark, stretch):
     from feedloom.operators import network
 
     st = tables.typed(spark, data_dir("sf0.01"), "stop_times", with_ids=False)
-    usual = network.ordered_calls(st).collect()
-    for run in (10_000, 3):
-        split = network.ordered_calls(st, hot_trip_calls=20, sequence_run=run).collect()
-        assert len(split) == len(usual)
-        assert sorted(map(tuple, split), key=repr) == sorted(map(tuple, usual), key=repr)
+    whole, cut = (sorted(map(tuple, network.ordered_calls(st, *n).collect()), key=repr) for n in ((), (stretch,)))
+    assert cut == whole
 
 
 def test_strict_dates_and_random_ids(spark):
