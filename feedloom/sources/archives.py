@@ -7,8 +7,10 @@ executors, one archive at a time, and emits small rows: one per entry, or one
 per text line of the table files. Everything after that (field counts,
 checks, joins, aggregations) is ordinary DataFrame work.
 
-Lines are emitted in bounded batches, so an archive's memory is its own
-compressed bytes plus one batch of lines, however large its files are.
+Files are unpacked as they are read and lines are emitted in bounded batches,
+so an archive's memory is its own compressed bytes plus one batch of lines,
+however large its files are. Every line carries its file's header, so that
+nothing has to be joined to find a column.
 """
 
 from __future__ import annotations
@@ -17,19 +19,26 @@ import csv
 import io
 import posixpath
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.session import ship_package
+from feedloom.specs import TableSpec
 
-BATCH_LINES = 10000
+#: Lines, and characters of text, that are held before they are passed on.
+BATCH_LINES, BATCH_CHARACTERS = 10_000, 4 << 20
 csv.field_size_limit(1 << 30)
 
 ENTRY_SCHEMA = "archive_id bigint, readable boolean, entry string, base string, table string, escapes boolean, bytes bigint"
-LINE_SCHEMA = "archive_id bigint, table string, entry string, line int, width int, fields array<string>"
+LINE_SCHEMA = "archive_id bigint, table string, entry string, bytes bigint, sole boolean, line int, place int, names array<string>, fields array<string>"
+_LINE_TYPES = pa.schema([
+    ("archive_id", pa.int64()), ("table", pa.string()), ("entry", pa.string()), ("bytes", pa.int64()), ("sole", pa.bool_()),
+    ("line", pa.int32()), ("place", pa.int32()), ("names", pa.list_(pa.string())), ("fields", pa.list_(pa.string())),
+])
 
 
 def distinct_archives(archives: DataFrame) -> DataFrame:
@@ -131,88 +140,102 @@ def split_fields(line: str) -> list[str]:
         return _split_slow(line)
 
 
-def file_lines(data: bytes) -> Iterator[tuple[int, str]]:
-    """(1-based number, text) for every line of a UTF-8 file; a BOM and one CR before LF are removed."""
-    text = data.decode("utf-8", errors="replace")
-    if text.startswith("\ufeff"):
-        text = text[1:]
-    if not text:
-        return
-    lines = text.split("\n")
-    if lines and lines[-1] == "":
-        lines.pop()
-    for i, line in enumerate(lines, start=1):
-        if line.endswith("\r"):
-            line = line[:-1]
-        yield i, line
+def file_lines(data: io.BufferedIOBase) -> Iterator[tuple[int, str]]:
+    """(1-based number, text) for every line of a UTF-8 file, read as it goes; a BOM and one CR before LF are removed."""
+    for number, line in enumerate(io.TextIOWrapper(data, "utf-8-sig", "replace", newline="\n"), start=1):
+        line = line.removesuffix("\n")
+        yield number, line.removesuffix("\r")
 
 
-def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["archive_id", "table", "entry", "line", "width", "fields"]
-    for pdf in batches:
-        for aid, content in zip(pdf["archive_id"], pdf["content"]):
-            z = _open(content)
-            if z is None:
-                continue
-            for info in z.infolist():
-                table = None if info.is_dir() else table_of(info.filename)
-                if table is None:
-                    continue
-                out = []
-                width = None
-                for number, line in file_lines(z.read(info)):
-                    if number > 1 and line == "":
-                        continue
+def _has_header(z: zipfile.ZipFile, info: zipfile.ZipInfo) -> bool:
+    with z.open(info) as f:
+        return f.read(4) not in (b"", b"\xef\xbb\xbf")
+
+
+def _archive_rows(aid: int, content, tables: frozenset[str] | None) -> Iterator[tuple]:
+    z = _open(content)
+    yield aid, None, None, None, None, None if z is None else 0, None, None, None
+    if z is None:
+        return
+    entries = [(info, table_of(info.filename)) for info in z.infolist() if not info.is_dir()]
+    entries = [(info, table, _has_header(z, info)) for info, table in entries if table is not None]
+    for info, table, headed in entries:
+        sole = headed and sum(t == table and h for _, t, h in entries) == 1
+        about = (aid, table, info.filename, info.file_size, sole)
+        yield *about, 0, None, None, None
+        if tables is not None and table not in tables:
+            continue
+        names, place = None, 0
+        with z.open(info) as data:
+            for number, line in file_lines(data):
+                if number == 1:
+                    names = split_fields(line)
+                    yield *about, 1, None, names, names
+                elif line:
                     fields = split_fields(line)
-                    if number == 1:
-                        width = len(fields)
-                    out.append((int(aid), table, info.filename, number, width, fields))
-                    if len(out) >= BATCH_LINES:
-                        yield pd.DataFrame(out, columns=cols)
-                        out = []
-                if out:
-                    yield pd.DataFrame(out, columns=cols)
-
-
-def archive_lines(archives: DataFrame) -> DataFrame:
-    """Every line of every table file: (archive_id, table, entry, line, width, fields).
-
-    Line 1 is the header; ``width`` is the header's field count, carried on
-    every line so ragged lines are found without joining lines to headers.
-    Blank lines after the header are skipped; ragged lines keep their own
-    number of fields.
+                    whole = len(fields) == len(names)
+                    yield *about, number, place if whole else None, names, fields
+                    place += whole
+
+
+def _reader(tables: frozenset[str] | None):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for aid, content in zip(batch.column(0), batch.column(1)):
+                for row in _archive_rows(aid.as_py(), content.as_py(), tables):
+                    held.append(row)
+                    size += sum(map(len, row[-1] or ()))
+                    if len(held) >= BATCH_LINES or size >= BATCH_CHARACTERS:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), _LINE_TYPES.types)], schema=_LINE_TYPES)
+                        held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), _LINE_TYPES.types)], schema=_LINE_TYPES)
+
+    return read
+
+
+def archive_contents(archives: DataFrame, tables: Iterable[str] | None = None) -> DataFrame:
+    """What archives hold, opened once: archives, their table files, and the lines of those.
+
+    - One row per archive without a ``table``; ``line`` is NULL if any entry does not unpack undamaged.
+    - One row per table file with ``line`` 0 and its unpacked ``bytes``.
+    - One row per line that is not empty after the header (``line`` 1): ``fields``, the header's ``names``,
+      and ``place``, its 0-based place among the lines with as many fields as the header (NULL for others).
+
+    ``sole`` tells whether the file is the only one with a header that gives
+    its table. ``tables`` limits the lines, not the other rows.
     """
     ship_package(archives.sparkSession)
-    return distinct_archives(archives).select("archive_id", "content").mapInPandas(_lines, LINE_SCHEMA)
+    read = _reader(None if tables is None else frozenset(tables))
+    return distinct_archives(archives).select("archive_id", "content").mapInArrow(read, LINE_SCHEMA)
 
 
-def headers(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line") == 1).select("archive_id", "table", "entry", F.col("fields").alias("header"))
+def archive_lines(archives: DataFrame, tables: Iterable[str] | None = None) -> DataFrame:
+    """Only the lines of :func:`archive_contents`, headers included."""
+    return archive_contents(archives, tables).where(F.col("line") > 0)
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line") > 1)
 
 
-def well_formed(lines: DataFrame) -> DataFrame:
-    """Data lines with exactly as many fields as their file's header, with the header attached.
+def is_ragged() -> Column:
+    """Whether a data line has more or fewer fields than its file's header."""
+    return F.col("place").isNull()
 
-    The header table has one row per table file, a bound set by the number of
-    files, so it is broadcast: the lines keep their own partitioning, which
-    row ids computed downstream rely on.
-    """
-    h = headers(lines)
-    d = data_lines(lines).where(F.size("fields") == F.col("width"))
-    return d.join(F.broadcast(h), ["archive_id", "table", "entry"])
 
+def named_columns(table: TableSpec) -> list[Column]:
+    """The layout's columns as text, picked by header name whatever a file's column order.
 
-def named_columns(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Pick fields by header name, whatever the file's column order; absent names are NULL."""
+    Columns that a file's header lacks hold their default, or NULL without one.
+    """
     picked = []
-    for c in columns:
-        pos = F.array_position(F.col("header"), c)
-        picked.append(F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int"))).alias(c))
-    return rows.select("archive_id", *picked)
+    for c in table.columns:
+        at = F.array_position("names", c.source).cast("int")
+        absent = F.lit(None if c.default is None else str(c.default)).cast("string")
+        picked.append(F.when(at > 0, F.get("fields", at - 1)).otherwise(absent).alias(c.source))
+    return picked
 
 
 def content_sha256(content_col: str = "content"):

@@ -196,3 +196,30 @@ def test_streams_survive_restart(spark, feed_dir):
         ("alpha", dt.date(2026, 1, 3), 1, 0, 1),
         ("beta", dt.date(2026, 1, 2), 1, 1, 1),
     ]
+
+
+def test_absent_columns_and_problems_of_loaded_archives(spark, feed_dir):
+    R.load_feed_from_archive(spark, feed_dir).collect()
+    row = spark.table("transit.archive_calendar").where("archive_id = 3").first()
+    assert (row.service_id, row.monday, row.sunday, row.start_date) == ("WK", 1, 0, None)
+    problems = sorted(tuple(r) for r in spark.table("transit.archive_problems").select("archive_id", "table", "kind", "line", "fields").collect())
+    assert problems == [(3, "fare_rules", "empty_file", None, None), (3, "trips", "malformed_row", 4, 2)]
+
+
+def test_large_files_are_read_as_they_unpack():
+    """A file of 200 MB takes a few MB of memory."""
+    import tracemalloc
+
+    from feedloom.sources import archives as A
+
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z, z.open("stops.txt", "w") as f:
+        f.write(b"stop_id,stop_name\n")
+        for _ in range(200):
+            f.write((b"1," + b"x" * 1_000_000 + b"\n"))
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([buf.getvalue()])], ["archive_id", "content"])
+    tracemalloc.start()
+    rows = sum(b.num_rows for b in A._reader(None)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 203 and peak < 40_000_000
