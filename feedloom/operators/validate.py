@@ -53,14 +53,19 @@ def _checks(raw: DataFrame, s: TableSpec) -> list[Column]:
     return checks
 
 
-def row_violations(raw: DataFrame, table) -> Column:
-    """Array of (column, rule, value) for every row-level rule a raw row breaks."""
+def row_violations(raw: DataFrame, table, malformed: Column | None = None) -> Column:
+    """Array of (column, rule, value) for every row-level rule a raw row breaks.
+
+    A row is malformed if it holds a NULL, or where ``malformed`` says so: rows
+    read from files with their own headers hold NULL for columns that a file lacks.
+    """
     s = _spec(table)
     checks = _checks(raw, s)
     data_cols = [c for c in raw.columns if not c.startswith("_")]
-    if data_cols:
-        short = reduce(lambda a, b: a | b, [F.col(f"`{c}`").isNull() for c in data_cols])
-        checks.append(F.when(short, F.struct(F.lit("").alias("column"), F.lit("malformed_row").alias("rule"), F.lit(None).cast("string").alias("value"))))
+    if malformed is None and data_cols:
+        malformed = reduce(lambda a, b: a | b, [F.col(f"`{c}`").isNull() for c in data_cols])
+    if malformed is not None:
+        checks.append(F.when(malformed, F.struct(F.lit("").alias("column"), F.lit("malformed_row").alias("rule"), F.lit(None).cast("string").alias("value"))))
     if not checks:
         return F.array().cast(f"array<{VIOLATION}>")
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
@@ -77,13 +82,13 @@ def domain_violations_of(raw: DataFrame, table) -> DataFrame:
     )
 
 
-def repeated_keys(raw: DataFrame, table) -> DataFrame | None:
-    """Natural key values held by two or more rows, with their row counts."""
+def repeated_keys(raw: DataFrame, table, by: tuple[str, ...] = ()) -> DataFrame | None:
+    """Natural key values held by two or more rows (of one group of ``by``), with their row counts."""
     s = _spec(table)
     if not s.natural_key or s.natural_key not in raw.columns:
         return None
     key = F.col(f"`{s.natural_key}`")
-    return raw.groupBy(key.alias("key_value")).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+    return raw.groupBy(*by, key.alias("key_value")).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
 
 
 def duplicate_keys_of(raw: DataFrame, table) -> DataFrame | None:
@@ -111,21 +116,21 @@ def duplicate_keys_of(raw: DataFrame, table) -> DataFrame | None:
     )
 
 
-def rule_counts(raw: DataFrame, table) -> DataFrame:
-    """Violating rows per (column, rule) for one table, from one aggregation pass."""
+def rule_counts(raw: DataFrame, table, by: tuple[str, ...] = (), malformed: Column | None = None) -> DataFrame:
+    """Violating rows per (column, rule) for one table, from one aggregation pass; for each group of ``by`` alone."""
     s = _spec(table)
     raw = spread(raw)
-    checks = row_violations(raw, s)
+    checks = row_violations(raw, s, malformed)
     counted = (
-        raw.select(F.explode(F.array_distinct(F.transform(checks, lambda x: F.struct(x.column.alias("column"), x.rule.alias("rule"))))).alias("v"))
-        .groupBy(F.col("v.column").alias("column"), F.col("v.rule").alias("rule"))
+        raw.select(*by, F.explode(F.array_distinct(F.transform(checks, lambda x: F.struct(x.column.alias("column"), x.rule.alias("rule"))))).alias("v"))
+        .groupBy(*by, F.col("v.column").alias("column"), F.col("v.rule").alias("rule"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    counted = counted.select(F.lit(s.name).alias("table"), "column", "rule", "rows")
-    dups = repeated_keys(raw, s)
+    counted = counted.select(*by, F.lit(s.name).alias("table"), "column", "rule", "rows")
+    dups = repeated_keys(raw, s, by)
     if dups is not None:
-        dup_rows = dups.agg(F.sum("rows").alias("rows")).where(F.col("rows") > 0).select(
-            F.lit(s.name).alias("table"), F.lit(s.natural_key).alias("column"), F.lit("duplicate_key").alias("rule"), F.col("rows").cast("long")
+        dup_rows = dups.groupBy(*by).agg(F.sum("rows").alias("rows")).where(F.col("rows") > 0).select(
+            *by, F.lit(s.name).alias("table"), F.lit(s.natural_key).alias("column"), F.lit("duplicate_key").alias("rule"), F.col("rows").cast("long")
         )
         counted = counted.unionByName(dup_rows)
     return counted

@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.duckdb_typing import duck_value, q
-from feedloom.functions.sql_literals import column_list, value_tuple
-from feedloom.session import DATABASE, run_concurrently, shared_path
+from feedloom.functions.sql_literals import column_list, literal, value_tuple
+from feedloom.plans.publish import replace_table
+from feedloom.session import DATABASE, cut_lineage, run_concurrently, shared_path
+from feedloom.sources.archives import archive_contents
 from feedloom.sources.feed import read_raw_table, spread, with_position
 from feedloom.specs import FEED_TABLES, SCRIPT_BARE_INTEGERS, TABLES, spec
 
@@ -75,13 +77,17 @@ def script_chunks(raw: DataFrame, table: str, database: str = DATABASE, rows_per
     return filled
 
 
-def write_scripts(chunks: DataFrame, folder: str) -> None:
-    """Write one UTF-8 file per chunk under ``folder/chunk=<k>/``, replacing the folder's old chunks."""
-    chunks.select("text", "chunk").repartition("chunk").write.mode("overwrite").partitionBy("chunk").text(folder)
+def write_scripts(chunks: DataFrame, folder: str, by: tuple[str, ...] = ("chunk",)) -> None:
+    """Write one UTF-8 file per chunk under ``folder/chunk=<k>/``, replacing the folder's old chunks.
+
+    The text's last ``;`` is written as the line's end, so files hold no line break.
+    """
+    text = F.expr("left(text, length(text) - 1)").alias("text")
+    chunks.select(text, *by).repartition(*by).write.mode("overwrite").option("lineSep", ";").partitionBy(*by).text(folder)
 
 
 def read_scripts(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return spark.read.text(folder).select(F.lit(table).alias("table"), F.col("chunk").cast("int"), F.col("value").alias("text"))
+    return spark.read.text(folder, wholetext=True).select(F.lit(table).alias("table"), F.col("chunk").cast("int"), F.col("value").alias("text"))
 
 
 def export_tables(spark: SparkSession, raw_tables: dict[str, DataFrame], out: str, database: str = DATABASE) -> DataFrame:
@@ -117,6 +123,81 @@ def sql_value_tuples(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), [value_tuples(read_raw_table(spark, folder, t), t) for t in FEED_TABLES])
 
 
+# ---- archives with tables and columns of any name ----------------------------
+
+#: What table and column names may hold in a script.
+NAME = r"^[A-Za-z0-9_]+\z"
+
+
+def _any_literal(table: Column, name: Column, value: Column) -> Column:
+    """SQL literal of a field, by the layout where it knows the column, else as text."""
+    alike: dict[tuple[str, bool], list[str]] = {}
+    for t, s in TABLES.items():
+        for c in s.columns:
+            if c.kind != "str":
+                alike.setdefault((c.kind, c.source in SCRIPT_BARE_INTEGERS.get(t, ())), []).append(f"{t}.{c.source}")
+    column, out = F.concat(table, F.lit("."), name), F
+    for (kind, bare), names in alike.items():
+        out = out.when(column.isin(names), literal(value, kind, bare))
+    return out.otherwise(literal(value, "str", False))
+
+
+def archive_scripts(contents: DataFrame, database: str = DATABASE, rows_per_script: int = ROWS_PER_SCRIPT) -> tuple[DataFrame, DataFrame]:
+    """Load scripts for every text file of opened archives, and what was left out of them.
+
+    Returns (archive_id, table, chunk, rows, text) and (archive_id, table, kind,
+    line, fields): a ``refused_file`` has a name or column that can't stand in a
+    script, two columns of one name, or shares its table with another file; an
+    ``empty_file`` has no bytes; a ``malformed_row`` has more or fewer fields than the header.
+    """
+    keys = [f"{t}.{s.natural_key}" for t, s in TABLES.items() if s.natural_key]
+    named = F.transform("names", lambda n: F.when(F.concat("table", F.lit("."), n).isin(keys), F.lit("id")).otherwise(n))
+    files = contents.where((F.col("line") == 0) & F.col("table").isNotNull()).groupBy("archive_id", "table").agg(F.count(F.lit(1)).alias("_files"), F.count_if(F.col("bytes") == 0).alias("_empty"))
+    headers = contents.where(F.col("line") == 1).groupBy("archive_id", "table").agg(F.min(named).alias("_columns"))
+    fine = (F.col("_files") == 1) & F.col("table").rlike(NAME) & F.forall("_columns", lambda c: c.rlike(NAME)) & (F.size(F.array_distinct("_columns")) == F.size("_columns"))
+    # One row for each file: headers, not lines.
+    judged = cut_lineage(files.join(headers, ["archive_id", "table"], "left").withColumn("_fine", F.coalesce(fine, F.lit(False))))
+    accepted = judged.where("_fine").select("archive_id", "table", "_columns")
+    lines = contents.where((F.col("line") > 1) & F.col("place").isNotNull())
+    values = F.zip_with("names", "fields", lambda n, v: _any_literal(F.col("table"), n, v))
+    tuples = lines.join(accepted.drop("_columns"), ["archive_id", "table"], "left_semi").select(
+        "archive_id", "table", "place", F.floor(F.col("place") / rows_per_script).cast("int").alias("chunk"), F.concat(F.lit("("), F.array_join(values, ","), F.lit(")")).alias("tuple")
+    )
+    chunks = tuples.groupBy("archive_id", "table", "chunk").agg(F.count(F.lit(1)).cast("int").alias("rows"), F.expr("listagg(tuple, ',') WITHIN GROUP (ORDER BY place)").alias("_values"))
+    first = F.coalesce("chunk", F.lit(0)) == 0
+    text = F.concat(
+        F.lit(f"USE {database};"),
+        F.when(first, F.concat(F.lit("TRUNCATE TABLE "), "table", F.lit(";"))).otherwise(F.lit("")),
+        F.when(F.col("_values").isNotNull(), F.concat(F.lit("INSERT INTO "), "table", F.lit(" ("), F.array_join("_columns", ","), F.lit(") VALUES "), "_values", F.lit(";"))).otherwise(F.lit("")),
+    )
+    scripts = accepted.join(chunks, ["archive_id", "table"], "left").select("archive_id", "table", F.coalesce("chunk", F.lit(0)).alias("chunk"), F.coalesce("rows", F.lit(0)).alias("rows"), text.alias("text"))
+    nothing = F.lit(None).cast("int")
+    whole = judged.where(~F.col("_fine")).select("archive_id", "table", F.when((F.col("_files") == 1) & (F.col("_empty") == 1), F.lit("empty_file")).otherwise(F.lit("refused_file")).alias("kind"), nothing.alias("line"), nothing.alias("fields"))
+    ragged = contents.where((F.col("line") > 1) & F.col("place").isNull()).select("archive_id", "table", F.lit("malformed_row").alias("kind"), "line", F.size("fields").alias("fields"))
+    return scripts, whole.unionByName(ragged)
+
+
+def export_archives(archives: DataFrame, out: str, database: str = DATABASE, rows_per_script: int = ROWS_PER_SCRIPT) -> DataFrame:
+    """Write load scripts for every archive to ``out/archive_id=<id>/table=<name>/chunk=<k>/`` and return them.
+
+    All of ``out`` is replaced. What was left out is in the table ``script_problems``.
+    """
+    scripts, problems = archive_scripts(cut_lineage(archive_contents(archives)), database, rows_per_script)
+    scripts = cut_lineage(scripts)
+    write_scripts(scripts, out, ("archive_id", "table", "chunk"))
+    replace_table(problems, "script_problems", database)
+    return scripts
+
+
+def export_archive_scripts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """SQL load scripts for every text file of every delivered archive, known to the layout or not.
+
+    ``out`` defaults to ``archive_scripts`` under the shared folder.
+    """
+    deliveries = spark.read.parquet(f"{folder.rstrip('/')}/feed_deliveries.parquet")
+    return export_archives(deliveries, out or shared_path(spark, "archive_scripts"))
+
+
 # ---- reference SQL (DuckDB dialect, over the raw tables as views) ----------
 # The literal rules restated in DuckDB, generated from the table layouts.
 

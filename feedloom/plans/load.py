@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators.typing import type_table
@@ -31,26 +31,30 @@ class FeedRejected(Exception):
     """Raised when a strict load finds rule violations; nothing has been written."""
 
 
-def flag_rows(raw: DataFrame, table: str) -> DataFrame:
+def flag_rows(raw: DataFrame, table: str, by: tuple[str, ...] = (), malformed: Column | None = None) -> DataFrame:
     """Typed rows of ``raw`` with ``_rules``: the (column, rule) pairs the raw row breaks.
 
     Rows whose natural key is held by several rows get a ``duplicate_key``
     entry. The repeated keys are found with a partially aggregated count and
     joined back; adaptive execution broadcasts that key list when it is small
-    and splits skewed partitions when it is not.
+    and splits skewed partitions when it is not. ``by`` names columns that tell
+    feeds apart: they are kept, and keys repeat within one feed only.
+    ``malformed`` is as in ``row_violations``.
     """
     s = spec(table)
     raw = spread(raw)
-    data_cols = [c for c in raw.columns if not c.startswith("_")]
+    data_cols = [c for c in raw.columns if not c.startswith("_") and c not in by]
     flagged = raw.withColumn(
         RULES,
-        F.transform(row_violations(raw, s), lambda v: F.struct(v["column"].alias("column"), v["rule"].alias("rule"))),
+        F.transform(row_violations(raw, s, malformed), lambda v: F.struct(v["column"].alias("column"), v["rule"].alias("rule"))),
     )
-    dups = repeated_keys(raw, s)
+    dups = repeated_keys(raw, s, by)
     if dups is not None:
-        keys = dups.select(F.col("key_value").alias("_dup_key"))
-        key = F.col(f"`{s.natural_key}`")
-        flagged = flagged.join(keys, key == F.col("_dup_key"), "left")
+        keys = dups.select(F.col("key_value").alias("_dup_key"), *[F.col(c).alias(f"_dup_{c}") for c in by])
+        same = F.col(f"`{s.natural_key}`") == F.col("_dup_key")
+        for c in by:
+            same &= F.col(c) == F.col(f"_dup_{c}")
+        flagged = flagged.join(keys, same, "left")
         dup_rule = F.struct(F.lit(s.natural_key).alias("column"), F.lit("duplicate_key").alias("rule"))
         flagged = flagged.withColumn(
             RULES, F.when(F.col("_dup_key").isNotNull(), F.concat(F.col(RULES), F.array(dup_rule))).otherwise(F.col(RULES))
@@ -58,7 +62,7 @@ def flag_rows(raw: DataFrame, table: str) -> DataFrame:
     # Only rows that go to quarantine keep their raw text.
     raw_text = F.to_json(F.struct(*[F.col(f"`{c}`") for c in data_cols]))
     flagged = flagged.withColumn("_raw_row", F.when(F.size(RULES) > 0, raw_text))
-    return type_table(flagged, table, keep=[RULES, "_raw_row"])
+    return type_table(flagged, table, keep=[*by, RULES, "_raw_row"])
 
 
 def _stage(df: DataFrame, folder: str) -> DataFrame:

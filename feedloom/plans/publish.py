@@ -61,37 +61,42 @@ def read_table(spark: SparkSession, name: str, database: str = DATABASE) -> Data
 
 ROUTE_TO_STOP_VIEW = """
 CREATE OR REPLACE VIEW {db}.`route_to_stop` AS
-SELECT concat(g.route_id, g.stop_id, CAST(g.direction_id AS STRING)) AS id,
+SELECT {g}concat(g.route_id, g.stop_id, CAST(g.direction_id AS STRING)) AS id,
        g.route_id, g.stop_id, g.direction_id, g.stop_sequence
 FROM (
-  SELECT tr.route_id, st.stop_id, tr.direction_id, max(st.stop_sequence) AS stop_sequence
+  SELECT {st}tr.route_id, st.stop_id, tr.direction_id, max(st.stop_sequence) AS stop_sequence
   FROM {db}.`stop_times` st
-  JOIN (SELECT DISTINCT id, route_id, direction_id FROM {db}.`trips`) tr ON tr.id = st.trip_id
-  GROUP BY tr.route_id, st.stop_id, tr.direction_id
+  JOIN (SELECT DISTINCT {own}id, route_id, direction_id FROM {db}.`trips`) tr ON tr.id = st.trip_id{st_tr}
+  GROUP BY {st}tr.route_id, st.stop_id, tr.direction_id
 ) g
-LEFT SEMI JOIN {db}.`stops` sp ON sp.id = g.stop_id
+LEFT SEMI JOIN {db}.`stops` sp ON sp.id = g.stop_id{g_sp}
 """
 
 STOP_TIMES_BY_STOP_VIEW = """
 CREATE OR REPLACE VIEW {db}.`stop_times_by_stop` AS
-SELECT st.id, st.trip_id, st.arrival_time, st.departure_time, st.stop_id, st.stop_sequence,
+SELECT {st}st.id, st.trip_id, st.arrival_time, st.departure_time, st.stop_id, st.stop_sequence,
        st.stop_headsign, st.pickup_type, st.drop_off_type, st.shape_dist_traveled,
        p.start_date, p.end_date, p.monday, p.tuesday, p.wednesday, p.thursday, p.friday,
        p.saturday, p.sunday, p.route_id
 FROM {db}.`stop_times` st
 JOIN (
-  SELECT DISTINCT t.id AS trip, c.start_date, c.end_date, c.monday, c.tuesday, c.wednesday,
+  SELECT DISTINCT {t}t.id AS trip, c.start_date, c.end_date, c.monday, c.tuesday, c.wednesday,
          c.thursday, c.friday, c.saturday, c.sunday, t.route_id
-  FROM {db}.`trips` t JOIN {db}.`calendar` c ON c.service_id = t.service_id
-) p ON p.trip = st.trip_id
+  FROM {db}.`trips` t JOIN {db}.`calendar` c ON c.service_id = t.service_id{t_c}
+) p ON p.trip = st.trip_id{st_p}
 """
 
 
-def define_views(spark: SparkSession, database: str = DATABASE) -> None:
-    """(Re)define the two views over the published tables of ``database``."""
-    db = f"`{database}`"
-    spark.sql(ROUTE_TO_STOP_VIEW.format(db=db))
-    spark.sql(STOP_TIMES_BY_STOP_VIEW.format(db=db))
+def define_views(spark: SparkSession, database: str = DATABASE, by: tuple[str, ...] = ()) -> None:
+    """(Re)define the two views over the published tables of ``database``.
+
+    Where the tables hold several feeds, ``by`` names the columns that tell them
+    apart: they lead the views, and rows meet only rows of their own feed.
+    """
+    keys = {k: "".join(f"{k}.{c}, " for c in by) for k in ("g", "st", "t")} | {"own": "".join(f"{c}, " for c in by)}
+    pairs = {f"{a}_{b}": "".join(f" AND {a}.{c} = {b}.{c}" for c in by) for a, b in (("st", "tr"), ("g", "sp"), ("t", "c"), ("st", "p"))}
+    for view in (ROUTE_TO_STOP_VIEW, STOP_TIMES_BY_STOP_VIEW):
+        spark.sql(view.format(db=f"`{database}`", **keys, **pairs))
 
 
 def replace_partitions(df: DataFrame, name: str, partition: str, database: str = DATABASE) -> DataFrame:
