@@ -99,8 +99,8 @@ def write_feeds(feeds: dict[str, DataFrame], counts: DataFrame, out: str, rows_p
     task = (F.col("_before") + F.pmod(F.xxhash64("value"), "_files")) % tasks
     placed = lines.join(files, ["agency_id", "table"]).select("agency_id", "table", task.cast("int").alias("_task"), F.lit(1).alias("_line"), "value")
     header = F.create_map(*[F.lit(x) for t, c in columns.items() for x in (t, ",".join(c))])[F.col("table")]
-    own = F.explode(F.transform(F.sequence(F.lit(0), F.col("_files") - 1), lambda k: (F.col("_before") + k) % tasks))
-    headers = files.select("agency_id", "table", own.cast("int").alias("_task"), F.lit(0).alias("_line"), header.alias("value"))
+    own = F.explode(F.transform(F.sequence(F.lit(0), F.col("_files") - 1), lambda k: ((F.col("_before") + k) % F.lit(tasks)).cast("int")))
+    headers = files.select("agency_id", "table", own.alias("_task"), F.lit(0).alias("_line"), header.alias("value"))
     dealt = placed.unionByName(headers).repartitionById(tasks, "_task").sortWithinPartitions("agency_id", "table", "_line")
     dealt.select("agency_id", "table", "value").write.mode("overwrite").partitionBy("agency_id", "table").text(out)
 
