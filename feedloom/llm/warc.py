@@ -66,6 +66,11 @@ def _fields(head: bytes) -> dict[str, str]:
     return {k.decode().lower(): v.decode("utf-8", "replace") for k, v in _FIELD.findall(head)}
 
 
+def _length(text: str | None) -> int | None:
+    """A length as a header states it; None if it is no number, or larger than any archive."""
+    return int(text) if text and text.isascii() and text.isdigit() and len(text) < 16 else None
+
+
 class Candidates:
     """Takes one archive in pieces that each end before the next magic, and gives its candidates with their contents.
 
@@ -83,10 +88,10 @@ class Candidates:
         if starts:
             head = piece.find(RECORD_END)
             fields = _fields(piece[:head]) if head >= 0 else {}
-            length = fields.get("content-length", "")
-            if length.isascii() and length.isdigit():
+            length = _length(fields.get("content-length"))
+            if length is not None:
                 block = at + len(MAGIC) + head + len(RECORD_END)
-                end = block + int(length)
+                end = block + length
                 if at in self.expected:
                     self.expected.add(end + len(RECORD_END))
                     self.open.append((at, block, end, fields))
@@ -138,7 +143,7 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = False) ->
         http, _, payload = block.partition(RECORD_END) if fields.get("content-type", "").startswith("application/http") else (b"", b"", block)
         size, digest = len(payload), hashlib.sha1(payload).hexdigest()
         if fields.get("warc-type") == "revisit":
-            size = int(_fields(http).get("content-length", 0))
+            size = _length(_fields(http).get("content-length")) or 0
             digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
         return archive, offset, successor, fields.get("warc-record-id"), fields.get("warc-type"), fields.get("warc-refers-to"), fields.get("warc-target-uri"), size, digest, payload if with_payload else None
 
