@@ -52,7 +52,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         hashed.where("__hash IS NOT NULL").groupBy(F.col("__hash").alias("__group"))
         .agg(F.max("__id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1")
     )
-    found = hashed.join(groups, F.col("__hash") == F.col("__group"), "left")
+    # Texts without a hash have no twin; a key of their own deals them out evenly.
+    key = F.coalesce("__hash", F.xxhash64("__id").cast("string").cast("binary"))
+    found = hashed.join(groups, key == F.col("__group"), "left")
     keep = F.coalesce("keep_id", "__id")
     return found.select(
         F.col("__id").alias(id_col), keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
