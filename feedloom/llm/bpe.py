@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ from feedloom.session import ship_package
 
 #: How byte-level vocabularies split a text before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-#: Words whose encoding a task remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+#: Words whose encoding a Python worker remembers, over all its tasks, before it starts afresh.
+REMEMBERED_WORDS = 300_000
 
 
 def _byte_symbols() -> dict[str, int]:
@@ -149,6 +150,12 @@ class Encoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def encoder_of(text: str) -> Encoder:
+    """The encoder for a tokenizer file's text; a worker's next tasks find it, and the words it has met, again."""
+    return Encoder(Vocabulary(text))
+
+
 def _vocabulary(spark: SparkSession, tokenizer: str):
     """The tokenizer file's text, sent to every executor once (a few MB, whatever the corpus)."""
     with open(tokenizer, encoding="utf-8") as f:
@@ -166,7 +173,7 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     shared = _vocabulary(docs.sparkSession, tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(Vocabulary(shared.value))
+        encoder = encoder_of(shared.value)
         for batch in steps(batches, "text"):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(encoder.encode(batch.column(1).to_pylist()), pa.binary())], ["id", "ids"])
 
@@ -184,7 +191,7 @@ def decode(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id", ids_col:
     shared = _vocabulary(encoded.sparkSession, tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(shared.value)
+        vocabulary = encoder_of(shared.value).vocabulary
         for batch in steps(batches, "ids"):
             texts = [vocabulary.decode(np.frombuffer(x or b"", "<u4")).decode("utf-8", "replace") for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["id", "ids", "text"])
