@@ -1,8 +1,8 @@
 """From raw documents to token ids for training, stage by stage.
 
 Each stage takes the session, the documents that the stage before kept and the
-folder of the source tables. Stages are written as Parquet and read again, so a
-failed run can go on from the last one that ended, and plans stay short.
+folder of the source tables. Stages are written as Parquet and read again, so
+plans stay short and a lost executor costs part of one stage.
 """
 
 from __future__ import annotations
@@ -34,11 +34,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Delete passages that repeat an earlier document, and documents of which nothing is left."""
-    cleaned = lines.remove_repeated_lines(docs).where("n_removed > 0").select(F.col("doc_id").alias("cleaned_id"), F.col("text").alias("cleaned_text"))
-    changed = F.col("cleaned_id").isNotNull()
-    text = F.when(changed, F.col("cleaned_text")).otherwise(F.col("text"))
-    new = {"text": text, "n_chars": F.when(changed, F.length("cleaned_text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)}
-    return docs.join(cleaned, F.col("doc_id") == F.col("cleaned_id"), "left").where(~changed | (F.trim("cleaned_text") != "")).select(*[new.get(c, F.col(c)).alias(c) for c in docs.columns])
+    found = lines.remove_repeated_lines(docs).where("n_removed > 0")
+    # Columns of documents may have any name: they are held apart from the new ones.
+    cleaned = found.select(F.struct("doc_id", "text").alias("new"))
+    both = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("old")).join(cleaned, F.col("old.doc_id") == F.col("new.doc_id"), "left")
+    changed, text = F.col("new").isNotNull(), F.col("new.text")
+    new = {"text": text, "n_chars": F.length(text)}
+    kept = both.where(~changed | (F.trim(text) != ""))
+    return kept.select(*[(F.when(changed, new[f.name]).otherwise(F.col("old")[f.name]).cast(f.dataType) if f.name in new else F.col("old")[f.name]).alias(f.name) for f in docs.schema])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
