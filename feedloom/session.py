@@ -71,6 +71,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         held.unpersist()
 
 
+def drop_unused_shuffles(spark: SparkSession) -> None:
+    """Let executors delete the shuffle files of results that nobody holds any more.
+
+    Spark deletes them when the driver's memory is cleaned, which may not happen
+    for hours. A job that has just reduced a large shuffle to a small result
+    calls this, so that the disk does not fill up with what is done.
+    """
+    import gc
+
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def ensure_database(spark: SparkSession, database: str = DATABASE) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
