@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from feedloom.llm.shared import SharedTokens, stored
 from feedloom.llm.textbytes import PrefixHash, Texts, as_texts, mix, spans_to_indices, steps
-from feedloom.session import ship_package
+from feedloom.session import drop_unused_shuffles, ship_package
 
 #: Bytes that two places must have in common.
 REPEAT_BYTES = 200
@@ -82,6 +82,13 @@ def window_runs(texts: Texts, length: int) -> Runs:
     return Runs(text[first], a, b, short[anchor[first]], hashes.of(a, b), mix(hashes.of(a, middle) + np.uint64(3) * hashes.of(middle, b)))
 
 
+def _filter(holders: DataFrame) -> Broadcast[SharedTokens]:
+    """The filter of shared tokens, sent to all tasks; the large shuffle behind it is not needed any more."""
+    found = SharedTokens(holders)
+    drop_unused_shuffles(holders.sparkSession)
+    return holders.sparkSession.sparkContext.broadcast(found)
+
+
 def _longs(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
@@ -100,7 +107,7 @@ def shared_anchors(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             place = mix(ids[runs.text] * np.uint64(0x9E3779B97F4A7C15) + (runs.start - offset).astype(np.uint64)) >> np.uint64(32)
             yield pa.RecordBatch.from_arrays([_longs(runs.anchor), _longs(place)], ["token", "held_by"])
 
-    return docs.sparkSession.sparkContext.broadcast(SharedTokens(rows.mapInArrow(anchors, "token long, held_by long")))
+    return _filter(rows.mapInArrow(anchors, "token long, held_by long"))
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = REPEAT_BYTES, repeated: Broadcast[SharedTokens] | None = None) -> DataFrame:
@@ -111,8 +118,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     strings count as repeats within one text too, even where they overlap.
     ``repeated`` saves a pass where :func:`shared_anchors` of the same texts is at hand.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
+    ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
 
@@ -125,7 +131,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pa.RecordBatch.from_arrays([_longs(runs.anchor[kept]), _longs(runs.stretch[kept] >> _SHORTER)], ["token", "held_by"])
 
     # Anchors that stand in different stretches: there, parts of stretches may repeat.
-    mixed = spark.sparkContext.broadcast(SharedTokens(rows.mapInArrow(stretches, "token long, held_by long")))
+    mixed = _filter(rows.mapInArrow(stretches, "token long, held_by long"))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "text"):
@@ -169,7 +175,7 @@ def _repeated_parts(classes: DataFrame, length: int) -> DataFrame:
             stretch = batch.column(0).to_numpy().view(np.uint64) >> _SHORTER
             yield pa.RecordBatch.from_arrays([_longs(token), _longs(stretch[of])], ["token", "held_by"])
 
-    shared = classes.sparkSession.sparkContext.broadcast(SharedTokens(classes.mapInArrow(tokens, "token long, held_by long")))
+    shared = _filter(classes.mapInArrow(tokens, "token long, held_by long"))
 
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "bytes"):
