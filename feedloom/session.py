@@ -76,12 +76,16 @@ def drop_unused_shuffles(spark: SparkSession) -> None:
 
     Spark deletes them when the driver's memory is cleaned, which may not happen
     for hours. A job that has just reduced a large shuffle to a small result
-    calls this, so that the disk does not fill up with what is done.
+    calls this, so that the disk does not fill up with what is done. Spark's own
+    listeners let go of a result shortly after it is there, hence the second look.
     """
     import gc
+    import time
 
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for pause in (0.5, 0):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(pause)
 
 
 def ensure_database(spark: SparkSession, database: str = DATABASE) -> None:
