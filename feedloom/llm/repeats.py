@@ -36,6 +36,8 @@ ANCHOR_SHARE = 0.6
 _LOW = np.uint64(0xFFFFFFFF)
 #: 40 bits tell the holders of one token apart, and take up less of a shuffle than 64.
 _SHORTER = np.uint64(24)
+#: Tokens of which 48 bits agree may count as one in a filter, which then lets a few more through.
+_TOKEN = np.uint64((1 << 48) - 1)
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -105,7 +107,7 @@ def shared_anchors(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             ids = batch.column(0).to_numpy().view(np.uint64)
             offset = as_texts(batch.column(1)).offsets[runs.text]
             place = mix(ids[runs.text] * np.uint64(0x9E3779B97F4A7C15) + (runs.start - offset).astype(np.uint64)) >> np.uint64(32)
-            yield pa.RecordBatch.from_arrays([_longs(runs.anchor), _longs(place)], ["token", "held_by"])
+            yield pa.RecordBatch.from_arrays([_longs(runs.anchor & _TOKEN), _longs(place)], ["token", "held_by"])
 
     return _filter(rows.mapInArrow(anchors, "token long, held_by long"))
 
@@ -127,8 +129,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "text"):
             runs = window_runs(as_texts(batch.column(1)), length)
-            kept = repeated.value.shared(runs.anchor)
-            yield pa.RecordBatch.from_arrays([_longs(runs.anchor[kept]), _longs(runs.stretch[kept] >> _SHORTER)], ["token", "held_by"])
+            kept = repeated.value.shared(runs.anchor & _TOKEN)
+            yield pa.RecordBatch.from_arrays([_longs(runs.anchor[kept] & _TOKEN), _longs(runs.stretch[kept] >> _SHORTER)], ["token", "held_by"])
 
     # Anchors that stand in different stretches: there, parts of stretches may repeat.
     mixed = _filter(rows.mapInArrow(stretches, "token long, held_by long"))
@@ -137,8 +139,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for batch in steps(batches, "text"):
             texts = as_texts(batch.column(1))
             runs = window_runs(texts, length)
-            kept = np.flatnonzero(repeated.value.shared(runs.anchor))
-            partly = mixed.value.shared(runs.anchor[kept])
+            kept = np.flatnonzero(repeated.value.shared(runs.anchor & _TOKEN))
+            partly = mixed.value.shared(runs.anchor[kept] & _TOKEN)
             text, start, end = runs.text[kept], runs.start[kept], runs.end[kept]
             data = texts.data.tobytes()
             yield pa.RecordBatch.from_arrays([
@@ -173,14 +175,14 @@ def _repeated_parts(classes: DataFrame, length: int) -> DataFrame:
         for batch in steps(batches, "bytes"):
             token, _, of, _ = suffixes(batch)
             stretch = batch.column(0).to_numpy().view(np.uint64) >> _SHORTER
-            yield pa.RecordBatch.from_arrays([_longs(token), _longs(stretch[of])], ["token", "held_by"])
+            yield pa.RecordBatch.from_arrays([_longs(token & _TOKEN), _longs(stretch[of])], ["token", "held_by"])
 
     shared = _filter(classes.mapInArrow(tokens, "token long, held_by long"))
 
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "bytes"):
             found = suffixes(batch)
-            token, second, of, start = (x[shared.value.shared(found[0])] for x in found)
+            token, second, of, start = (x[shared.value.shared(found[0] & _TOKEN)] for x in found)
             stretch, check = (c.take(pa.array(of)) for c in batch.columns[:2])
             yield pa.RecordBatch.from_arrays([_longs(token), _longs(second), stretch, check, pa.array(start)], ["token", "second", "stretch", "check", "from"])
 
@@ -222,7 +224,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             for batch in steps(batches, "text"):
                 runs = window_runs(as_texts(batch.column(1)), length)
                 some = np.zeros(len(batch), bool)
-                some[runs.text[repeated.value.shared(runs.anchor)]] = True
+                some[runs.text[repeated.value.shared(runs.anchor & _TOKEN)]] = True
                 yield batch.filter(pa.array(some == wanted))
 
         return texts.mapInArrow(pick, texts.schema)
