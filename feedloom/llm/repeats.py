@@ -151,7 +151,10 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     found = rows.mapInArrow(candidates, f"id {kind}, start long, end long, stretch long, check long, bytes binary")
     # Bytes are needed once for each distinct stretch that may repeat in part.
-    parts = _repeated_parts(stored(found.where("bytes IS NOT NULL").groupBy("stretch", "check").agg(F.first("bytes").alias("bytes"))), length)
+    classes = found.where("bytes IS NOT NULL").groupBy("stretch", "check").agg(F.first("bytes").alias("bytes"))
+    # Numbers given once, as the table is written, stand for both hashes: neighbours are alike, so shuffles compress them well.
+    classes = stored(classes.select(F.monotonically_increasing_id().alias("class"), "*"))
+    parts = classes.select("class", "stretch", "check").join(_repeated_parts(classes.select("class", "bytes"), length), "class").drop("class")
     found = found.drop("bytes")
     whole = found.groupBy("stretch", "check").count().where("count > 1").select("stretch", "check", F.lit(None).cast(parts.schema["parts"].dataType).alias("parts"))
     # Where a stretch repeats throughout, its parts add nothing.
@@ -163,9 +166,9 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def _repeated_parts(classes: DataFrame, length: int) -> DataFrame:
-    """``parts`` of distinct stretches that also occur in another stretch, as bytes ``from`` and ``to`` of the stretch."""
+    """``parts`` of distinct stretches (``class``) that also occur in another one, as bytes ``from`` and ``to`` of the stretch."""
     def suffixes(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        texts = as_texts(batch.column(2))
+        texts = as_texts(batch.column(1))
         hashes = PrefixHash(texts.data)
         windows = np.diff(texts.offsets) - length + 1
         start, of = spans_to_indices(texts.offsets[:-1], windows), np.repeat(np.arange(len(texts)), windows)
@@ -174,8 +177,7 @@ def _repeated_parts(classes: DataFrame, length: int) -> DataFrame:
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "bytes"):
             token, _, of, _ = suffixes(batch)
-            stretch = batch.column(0).to_numpy().view(np.uint64) >> _SHORTER
-            yield pa.RecordBatch.from_arrays([_longs(token & _TOKEN), _longs(stretch[of])], ["token", "held_by"])
+            yield pa.RecordBatch.from_arrays([_longs(token & _TOKEN), batch.column(0).take(pa.array(of))], ["token", "held_by"])
 
     shared = _filter(classes.mapInArrow(tokens, "token long, held_by long"))
 
@@ -183,17 +185,17 @@ def _repeated_parts(classes: DataFrame, length: int) -> DataFrame:
         for batch in steps(batches, "bytes"):
             found = suffixes(batch)
             token, second, of, start = (x[shared.value.shared(found[0] & _TOKEN)] for x in found)
-            stretch, check = (c.take(pa.array(of)) for c in batch.columns[:2])
-            yield pa.RecordBatch.from_arrays([_longs(token), _longs(second), stretch, check, pa.array(start)], ["token", "second", "stretch", "check", "from"])
+            yield pa.RecordBatch.from_arrays([_longs(token), _longs(second), batch.column(0).take(pa.array(of)), pa.array(start)], ["token", "second", "class", "from"])
 
-    single = classes.mapInArrow(matches, "token long, second long, stretch long, check long, from long")
-    # The filter may let through a suffix that stands alone; this settles it.
-    twice = single.groupBy("token", "second").agg(F.min("stretch").alias("low"), F.max("stretch").alias("high")).where("low < high").drop("low", "high")
+    single = classes.mapInArrow(matches, "token long, second long, class long, from long")
+    # The filter may let through a suffix that stands alone; this settles it. A stretch holds no string twice: equal
+    # windows have their anchors at equal distances, so they lie in different runs.
+    twice = single.groupBy("token", "second").count().where("count > 1").drop("count")
     # A stretch has at most as many windows as an anchor has places in one.
-    windows = single.join(twice, ["token", "second"]).groupBy("stretch", "check").agg(F.sort_array(F.collect_set("from")).alias("at"))
+    windows = single.join(twice, ["token", "second"]).groupBy("class").agg(F.sort_array(F.collect_set("from")).alias("at"))
     first = F.array_except("at", F.transform("at", lambda x: x + 1))
     last = F.array_except("at", F.transform("at", lambda x: x - 1))
-    return windows.select("stretch", "check", F.zip_with(first, last, lambda a, b: F.struct(a.alias("from"), (b + length).alias("to"))).alias("parts"))
+    return windows.select("class", F.zip_with(first, last, lambda a, b: F.struct(a.alias("from"), (b + length).alias("to"))).alias("parts"))
 
 
 def merge_spans(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
