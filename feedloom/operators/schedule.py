@@ -194,3 +194,67 @@ def peak_vehicles(routes: DataFrame, trips: DataFrame, stop_times: DataFrame, ca
     on_road = moments.withColumn("vehicles", F.sum("by").over(Window.partitionBy("agency_id").orderBy("at")))
     peak = F.max(F.struct("vehicles", (-F.col("at")).alias("before")))
     return on_road.groupBy("agency_id").agg(F.sum("started").alias("trips"), peak.alias("peak")).select("agency_id", "trips", "peak.vehicles", (-F.col("peak.before")).cast("int").alias("peak_from"))
+
+
+WEEKDAYS = (*SUNDAY_FIRST[1:], SUNDAY_FIRST[0])
+
+
+def weekly_patterns(dates: DataFrame) -> DataFrame:
+    """One weekly pattern with exceptions for each service of ``dates`` (service_id, date).
+
+    A weekday is on if the service runs on more than half of its dates between
+    the first and the last, which needs the fewest exceptions. ``added`` and
+    ``removed`` list the dates that differ from the pattern. A service's dates
+    are gathered into one row: no more than there are days in its timetable.
+    """
+    days = dates.groupBy("service_id").agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.array_sort(F.collect_set("date")).alias("_runs"))
+    length = F.date_diff("end_date", "start_date")
+
+    def flag(number: int) -> Column:
+        """Whether the weekday (0 is Monday) is on."""
+        first = F.pmod(F.lit(number) - F.weekday("start_date"), F.lit(7))
+        there = F.floor((length - first) / 7) + 1
+        return (2 * F.size(F.filter("_runs", lambda d: F.weekday(d) == number)) > there).cast("tinyint")
+
+    flagged = days.select("*", *[flag(k).alias(name) for k, name in enumerate(WEEKDAYS)])
+    week = F.array(*WEEKDAYS)
+    planned = F.filter(F.sequence("start_date", "end_date"), lambda d: F.get(week, F.weekday(d)) == 1)
+    return flagged.select(
+        "service_id", *WEEKDAYS, "start_date", "end_date",
+        F.filter("_runs", lambda d: F.get(week, F.weekday(d)) == 0).alias("added"),
+        F.array_sort(F.array_except(planned, "_runs")).alias("removed"),
+    )
+
+
+#: Trips are compared with those on the road in the same stretch of this many seconds.
+STRETCH = 1800
+
+
+def block_conflicts(trips: DataFrame, stop_times: DataFrame, dates: DataFrame) -> DataFrame:
+    """Pairs of trips that one vehicle (block) is to run at the same time, with the number of such dates and the first.
+
+    Trips meet only trips of their block that are on the road in the same
+    stretch of time, so a long block costs its conflicts, not its pairs. Dates
+    are compared once for each pair of service sets. Trips without both times,
+    or that end no later than they start, are left out.
+    """
+    spans = stop_times.groupBy("trip_id").agg(F.min("departure_time").alias("start"), F.max("arrival_time").alias("end")).where("end > start")
+    sets = _service_sets(trips.select(F.col("id").alias("trip_id"), "block_id", "service_id").where("block_id IS NOT NULL"), ["trip_id", "block_id"])
+    stretches = F.sequence(F.floor(F.col("start") / STRETCH), F.floor((F.col("end") - 1) / STRETCH))
+    on_road = sets.join(spans, "trip_id").select("*", F.explode(stretches).alias("stretch"))
+    other = on_road.select("block_id", "stretch", *[F.col(c).alias(f"other_{c}") for c in ("trip_id", "services", "start", "end")])
+    # Both are on the road from the later start on: each pair counts in that stretch alone.
+    both_from = F.greatest("start", "other_start")
+    pairs = (
+        on_road.join(other, ["block_id", "stretch"])
+        .where((F.col("trip_id") < F.col("other_trip_id")) & (both_from < F.least("end", "other_end")) & (F.floor(both_from / STRETCH) == F.col("stretch")))
+        .select("block_id", "trip_id", "other_trip_id", "services", "other_services")
+    )
+    running = _set_dates(sets, dates)
+    common = (
+        pairs.select("services", "other_services").distinct()
+        .join(running, "services")
+        .join(running.select(F.col("services").alias("other_services"), "date"), ["other_services", "date"])
+        .groupBy("services", "other_services").agg(F.count(F.lit(1)).alias("dates"), F.min("date").alias("first_date"))
+    )
+    return pairs.join(common, ["services", "other_services"]).select("block_id", "trip_id", "other_trip_id", "dates", "first_date")

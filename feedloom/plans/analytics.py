@@ -174,6 +174,11 @@ def peak_vehicles(spark: SparkSession, folder: str, day: dt.date = dt.date(2026,
     return schedule.peak_vehicles(*(_typed(spark, folder, t) for t in ("routes", "trips", "stop_times", "calendar", "calendar_dates")), day)
 
 
+def block_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips planned for the same vehicle at the same time."""
+    return schedule.block_conflicts(_typed(spark, folder, "trips"), _typed(spark, folder, "stop_times"), _service_dates(spark, folder))
+
+
 def earliest_arrivals(spark: SparkSession, folder: str, origin: str = "1", day: dt.date = dt.date(2026, 3, 4), start: int = 8 * 3600) -> DataFrame:
     """How early each stop can be reached from one stop on one date, changing trips where needed.
 
@@ -466,3 +471,13 @@ SELECT tr.route_id, tr.direction_id, count(*) AS trips, min(spans.f) AS first_de
 FROM tr LEFT JOIN spans ON spans.trip_id = tr.trip_id
 GROUP BY tr.route_id, tr.direction_id
 """
+
+BLOCK_CONFLICTS_SQL = typed_ctes("calendar", "calendar_dates", "trips", "stop_times").rstrip() + _SERVICE_DATES_CTE + """,
+spans AS (SELECT trip_id, min(departure_time) AS f, max(arrival_time) AS l FROM t_stop_times GROUP BY trip_id
+          HAVING max(arrival_time) > min(departure_time)),
+b AS (SELECT DISTINCT t.block_id, t.id AS trip_id, sd.date, spans.f, spans.l FROM t_trips t JOIN sd ON sd.service_id = t.service_id
+      JOIN spans ON spans.trip_id = t.id WHERE t.block_id IS NOT NULL)
+SELECT x.block_id, x.trip_id, y.trip_id AS other_trip_id, count(*) AS dates, min(x.date) AS first_date
+FROM b x JOIN b y ON x.block_id = y.block_id AND x.date = y.date AND x.trip_id < y.trip_id AND x.f < y.l AND y.f < x.l
+GROUP BY x.block_id, x.trip_id, y.trip_id
+"""

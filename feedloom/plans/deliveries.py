@@ -39,7 +39,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _raw_table(contents: DataFrame, table: str) -> DataFrame:
+def raw_table(contents: DataFrame, table: str) -> DataFrame:
     """One table's lines in all archives as text columns, with ``archive_id`` and ``_ragged``."""
     lines = A.data_lines(contents).where((F.col("table") == table) & F.col("sole"))
     return lines.select("archive_id", A.is_ragged().alias("_ragged"), *A.named_columns(TABLES[table]))
@@ -86,7 +86,7 @@ def load_incomplete(deliveries: DataFrame, database: str = "deliveries") -> Data
     staged = shared_path(spark, "staging", f"deliveries-{uuid.uuid4().hex}")
 
     def stage(table: str) -> DataFrame:
-        flag_rows(_raw_table(contents, table), table, BY, F.col("_ragged")).write.parquet(f"{staged}/{table}")
+        flag_rows(raw_table(contents, table), table, BY, F.col("_ragged")).write.parquet(f"{staged}/{table}")
         return spark.read.parquet(f"{staged}/{table}")
 
     flagged = run_concurrently({t: (lambda t=t: stage(t)) for t in FEED_TABLES})
@@ -129,7 +129,18 @@ def load_incomplete_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 def violations(contents: DataFrame) -> DataFrame:
     """(archive_id, table, column, rule, rows) for every rule that a delivery breaks."""
-    return _union([file_problems(contents)] + [rule_counts(_raw_table(contents, t), t, BY, F.col("_ragged")) for t in FEED_TABLES])
+    return _union([file_problems(contents)] + [rule_counts(raw_table(contents, t), t, BY, F.col("_ragged")) for t in FEED_TABLES])
+
+
+def judged(deliveries: DataFrame, contents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every delivery once (archive_id, source, fetched_at, sha256, ``valid``), and the rules that the others break.
+
+    ``contents`` has the lines of all feed tables in ``deliveries``.
+    """
+    about = cut_lineage(deliveries.select("archive_id", "source", "fetched_at", A.content_sha256().alias("sha256")).dropDuplicates(["archive_id"]))
+    broken = cut_lineage(violations(contents))
+    bad = broken.select("archive_id").distinct().withColumn("_bad", F.lit(True))
+    return about.join(bad, "archive_id", "left").withColumn("valid", F.col("_bad").isNull()).drop("_bad"), broken
 
 
 def publish_valid(deliveries: DataFrame, database: str = "partners") -> DataFrame:
@@ -146,19 +157,17 @@ def publish_valid(deliveries: DataFrame, database: str = "partners") -> DataFram
     """
     spark = deliveries.sparkSession
     contents = cut_lineage(A.archive_contents(deliveries, FEED_TABLES))
-    about = cut_lineage(deliveries.select("archive_id", "source", "fetched_at", A.content_sha256().alias("sha256")).dropDuplicates(["archive_id"]))
-    broken = cut_lineage(violations(contents))
-    judged = about.join(broken.select("archive_id").distinct().withColumn("_bad", F.lit(True)), "archive_id", "left")
+    every, broken = judged(deliveries, contents)
     age = F.struct("fetched_at", "archive_id", "sha256")
-    newest = judged.groupBy("source").agg(F.max(F.when(F.col("_bad").isNull(), age)).alias("_newest"))
+    newest = every.groupBy("source").agg(F.max(F.when(F.col("valid"), age)).alias("_newest"))
     later = F.col("_newest").isNull() | (age > F.col("_newest"))
     chosen = cut_lineage(
-        judged.join(newest, "source").groupBy("source").agg(
+        every.join(newest, "source").groupBy("source").agg(
             F.first("_newest.archive_id").alias("archive_id"), F.first("_newest.sha256").alias("sha256"), F.count_if(later).alias("rejected")
         )
     )
     _show(spark, contents, chosen.where(F.col("archive_id").isNotNull()).select("source", "archive_id", "sha256"), database)
-    replace_table(about.drop("sha256").join(broken, "archive_id"), "rejected_deliveries", database)
+    replace_table(every.drop("sha256", "valid").join(broken, "archive_id"), "rejected_deliveries", database)
     return chosen.select("source", "archive_id", "rejected")
 
 
@@ -173,7 +182,7 @@ def _show(spark: SparkSession, contents: DataFrame, chosen: DataFrame, database:
         return
 
     def write(table: str) -> None:
-        rows = _raw_table(contents, table).join(new.select("archive_id", "source"), "archive_id").drop("_ragged")
+        rows = raw_table(contents, table).join(new.select("archive_id", "source"), "archive_id").drop("_ragged")
         typed = type_table(rows.withColumnRenamed("source", "_source"), table, keep=["archive_id", "_source"])
         path = f"{table_location(spark, 'feeds', database)}/{table}"
         typed.select(F.col("_source").alias("source"), *[c for c in typed.columns if c != "_source"]).write.parquet(f"{path}/load={load}")

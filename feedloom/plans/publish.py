@@ -33,24 +33,27 @@ def table_location(spark: SparkSession, name: str, database: str = DATABASE) ->
     return f"{database_location(spark, database)}/{name}"
 
 
-def replace_table(df: DataFrame, name: str, database: str = DATABASE) -> DataFrame:
+def replace_table(df: DataFrame, name: str, database: str = DATABASE, form: str = "parquet") -> DataFrame:
     """Replace table ``database.name`` with ``df`` as a whole; return the stored table.
 
     The rows go to a new folder under the table's own, and only then does the
     catalog entry move there, in one step unless the columns changed. Readers
     of the version before keep its files; removing old versions is left to
-    the owner of the warehouse.
+    the owner of the warehouse. ``form`` is ``parquet`` or ``json`` (one
+    document per line, empty fields included).
     """
     spark = df.sparkSession
     target = qualified(name, database)
     location = f"{table_location(spark, name, database)}/version-{uuid.uuid4().hex}"
-    df.write.parquet(location)
+    df.write.format(form).options(**({"ignoreNullFields": "false"} if form == "json" else {})).save(location)
     if spark.catalog.tableExists(f"{database}.{name}") and spark.table(target).schema.simpleString() == df.schema.simpleString():
         spark.sql(f"ALTER TABLE {target} SET LOCATION '{location}'")
         spark.catalog.refreshTable(f"{database}.{name}")
     else:
         spark.sql(f"DROP TABLE IF EXISTS {target}")
-        spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{location}'")
+        # Parquet files know their columns' types, text does not.
+        columns = "" if form == "parquet" else "(" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema) + ")"
+        spark.sql(f"CREATE TABLE {target} {columns} USING {form} LOCATION '{location}'")
     return spark.table(target)
 
 
