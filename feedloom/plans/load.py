@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.operators.typing import type_table
+from feedloom.operators.typing import type_table, with_row_key
 from feedloom.operators.validate import repeated_keys, row_violations
 from feedloom.plans.publish import define_views, read_table, replace_table
 from feedloom.session import DATABASE, path_exists, run_concurrently, shared_path
@@ -42,7 +42,7 @@ def flag_rows(raw: DataFrame, table: str, by: tuple[str, ...] = (), malformed: C
     ``malformed`` is as in ``row_violations``.
     """
     s = spec(table)
-    raw = spread(raw)
+    raw = with_row_key(raw, [*by]) if s.keyed_by_row else spread(raw)
     data_cols = [c for c in raw.columns if not c.startswith("_") and c not in by]
     flagged = raw.withColumn(
         RULES,
