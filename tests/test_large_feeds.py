@@ -4,6 +4,8 @@ from helpers import data_dir
 
 from feedloom.operators.keys import with_row_id
 from feedloom.plans import tables
+from feedloom.plans.checks import id_stability
+from feedloom.sources.feed import read_raw_table
 
 
 def plan_of(df) -> str:
@@ -19,3 +21,11 @@ def test_many_copies_of_one_row_are_numbered_through(spark):
     ids = with_row_id(rows, ["a"])
     assert ids.select("id").distinct().count() == ids.count() == 25_000
     assert ids.groupBy("kept").count().where("count = 12500").count() == 2
+
+
+def test_ids_are_compared_in_one_pass(spark):
+    calls = read_raw_table(spark, data_dir("sf0.001"), "stop_times")
+    checked = id_stability(calls, "stop_times")
+    assert "FullOuter" not in plan_of(checked)
+    rows = calls.count()
+    assert tuple(checked.first()) == ("stop_times", rows, rows, 0, 0)
