@@ -117,7 +117,10 @@ def replace_partitions(df: DataFrame, name: str, partition: str, database: str =
             added = " ".join(f"PARTITION (`{partition}` = {value})" for value in written)
             spark.sql(f"ALTER TABLE {target} ADD IF NOT EXISTS {added}")
     else:
-        spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{location}'")
+        # Columns are named, since a table without rows has no file to take them from.
+        fields = [f for f in df.schema if f.name != partition] + [df.schema[partition]]
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+        spark.sql(f"CREATE TABLE {target} ({columns}) USING parquet PARTITIONED BY (`{partition}`) LOCATION '{location}'")
         spark.catalog.recoverPartitions(f"{database}.{name}")
     spark.catalog.refreshTable(f"{database}.{name}")
     return spark.table(target)

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.plans.load import load_text_feed
-from feedloom.plans.publish import read_table, replace_table
+from feedloom.plans.publish import read_table, replace_partitions, replace_table
 from feedloom.streaming.archive_stream import archive_stream_ingest
 
 
@@ -71,3 +71,9 @@ def test_a_late_download_with_an_earlier_fetch_is_the_one_loaded(spark, tmp_path
     arrive(1)
     arrive(2)
     assert sorted(r.archive_id for r in archive_stream_ingest(spark, str(tmp_path)).collect()) == loaded() == [9001, 9003]
+
+
+def test_a_partitioned_table_may_start_without_rows(spark):
+    rows = spark.createDataFrame([(1, "x")], "archive_id bigint, kind string")
+    assert replace_partitions(rows.where("false"), "nothing_yet", "archive_id", "versions").count() == 0
+    assert [tuple(r) for r in replace_partitions(rows, "nothing_yet", "archive_id", "versions").select("archive_id", "kind").collect()] == [(1, "x")]
