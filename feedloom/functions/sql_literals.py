@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedloom.functions.parsing import empty_to_null, format_time, typed_value
+from feedloom.functions.parsing import TIME_PATTERN, format_time, typed_value
 from feedloom.specs import SCRIPT_BARE_INTEGERS, TableSpec
 
 
@@ -30,11 +30,14 @@ def literal(raw: Column, kind: str, bare: bool) -> Column:
     elif kind == "date":
         out = F.concat(F.lit("'"), F.date_format(value, "yyyy-MM-dd"), F.lit("'"))
     elif kind == "time":
-        out = F.concat(F.lit("'"), format_time(value), F.lit("'"))
+        # A valid time with two hour digits is its own text; it is worked out anew only for one or three.
+        text = F.when(F.length(raw) == 8, raw).otherwise(format_time(value))
+        out = F.when(raw.rlike(TIME_PATTERN), F.concat(F.lit("'"), text, F.lit("'")))
     elif bare:
         out = value.cast("string")
     else:
-        out = F.when(value.isNotNull(), quote_text(empty_to_null(raw)))
+        # What passed as a number holds nothing to escape.
+        out = F.when(value.isNotNull(), F.concat(F.lit("'"), raw, F.lit("'")))
     return F.coalesce(out, F.lit("NULL"))
 
 

@@ -1,7 +1,10 @@
 """Jobs over large feeds: what is stored or shuffled to give rows their ids."""
 
 from helpers import data_dir
+from pyspark.sql import functions as F
 
+from feedloom.functions.parsing import parse_time
+from feedloom.functions.sql_literals import literal
 from feedloom.operators.keys import with_row_id
 from feedloom.plans import tables
 from feedloom.plans.checks import id_stability
@@ -29,3 +32,10 @@ def test_ids_are_compared_in_one_pass(spark):
     assert "FullOuter" not in plan_of(checked)
     rows = calls.count()
     assert tuple(checked.first()) == ("stop_times", rows, rows, 0, 0)
+
+
+def test_times_are_written_as_they_are_read(spark):
+    times = ["08:05:09", "8:05:09", "008:05:09", "123:05:09", "08:60:00", "8:5:09", "", None]
+    rows = spark.createDataFrame([(t,) for t in times], "t string").select(literal(F.col("t"), "time", False).alias("sql"), parse_time("t").alias("seconds"))
+    assert [tuple(r) for r in rows.collect()] == [("'08:05:09'", 29109), ("'08:05:09'", 29109), ("'08:05:09'", 29109), ("'123:05:09'", 443109), *[("NULL", None)] * 4]
+    assert "regexp_extract" not in plan_of(rows)
