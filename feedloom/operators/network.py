@@ -57,6 +57,26 @@ def distinct_calls(stop_times_typed: DataFrame) -> DataFrame:
 STRETCH = 10_000
 
 
+#: Groups that trips fall into by a hash of their id, so that all tasks can be told of those with long trips.
+TRIP_GROUPS = 1 << 20
+
+
+def _trip_group() -> Column:
+    return F.xxhash64("trip_id").bitwiseAND(F.lit(TRIP_GROUPS - 1))
+
+
+def long_trips(stop_times_typed: DataFrame, stretch: int = STRETCH) -> DataFrame:
+    """``trip_id`` of the trips whose calls lie in several stretches, found from two columns."""
+    number = F.floor(F.col("stop_sequence") / stretch)
+    return stop_times_typed.groupBy("trip_id").agg(F.min(number).alias("_from"), F.max(number).alias("_to")).where("_from < _to").select("trip_id")
+
+
+def _of_long_trips(calls: DataFrame, long: DataFrame) -> DataFrame:
+    """All ``calls`` of ``long`` trips and perhaps of a few others, found without a shuffle of ``calls``."""
+    groups = long.select(_trip_group().alias("_group")).distinct()
+    return calls.join(F.broadcast(groups), _trip_group() == F.col("_group"), "left_semi")
+
+
 def ordered_calls(stop_times_typed: DataFrame, stretch: int = STRETCH) -> DataFrame:
     """Calls with their 0-based ``position`` in the trip and what the calls next to them hold.
 
@@ -64,44 +84,51 @@ def ordered_calls(stop_times_typed: DataFrame, stretch: int = STRETCH) -> DataFr
     the order of calls. Each stretch is ordered by itself, so no task holds more
     of a trip, however long it is. Positions then start after the earlier
     stretches, and calls at a stretch's ends look into the next one; only trips
-    of several stretches have rows in the two joins that do so.
+    of several stretches have rows in the join that does so.
     """
-    number = F.floor(F.col("stop_sequence") / stretch)
-    calls = distinct_calls(stop_times_typed).withColumn("_stretch", number)
+    return stretched_calls(stop_times_typed, stretch).drop("_stretch")
+
+
+def stretched_calls(stop_times_typed: DataFrame, stretch: int = STRETCH) -> DataFrame:
+    """:func:`ordered_calls` with the number of each call's ``_stretch``, by which the rows are dealt out."""
+    numbered = stop_times_typed.select(*CALL_COLUMNS, F.floor(F.col("stop_sequence") / stretch).alias("_stretch")).where("trip_id IS NOT NULL AND stop_sequence IS NOT NULL")
     own = Window.partitionBy("trip_id", "_stretch").orderBy(*call_order())
-    ranked = calls.select(
-        "trip_id",
-        "_stretch",
-        (F.row_number().over(own) - 1).alias("_place"),
-        "stop_id",
-        "arrival_time",
-        "departure_time",
-        "shape_dist_traveled",
-        F.lag("departure_time").over(own).alias("previous_departure"),
-        F.lag("shape_dist_traveled").over(own).alias("previous_distance"),
-        F.lead("stop_id").over(own).alias("next_stop"),
-        F.lead("arrival_time").over(own).alias("next_arrival"),
-        F.lead(F.lit(True)).over(own).alias("has_next"),
-    )
+
+    def ranked(calls: DataFrame) -> DataFrame:
+        # Dealt out once: equal calls are dropped and the others ordered where they then are.
+        return calls.repartition("trip_id", "_stretch").distinct().select(
+            "trip_id",
+            "_stretch",
+            (F.row_number().over(own) - 1).alias("_place"),
+            "stop_id",
+            "arrival_time",
+            "departure_time",
+            "shape_dist_traveled",
+            F.lag("departure_time").over(own).alias("previous_departure"),
+            F.lag("shape_dist_traveled").over(own).alias("previous_distance"),
+            F.lead("stop_id").over(own).alias("next_stop"),
+            F.lead("arrival_time").over(own).alias("next_arrival"),
+            F.lead(F.lit(True)).over(own).alias("has_next"),
+        )
+
     in_order = Window.partitionBy("trip_id").orderBy("_stretch")
-    # Found from two columns, before anything is done for them.
-    long = stop_times_typed.groupBy("trip_id").agg(F.min(number).alias("_from"), F.max(number).alias("_to")).where("_from < _to").select("trip_id")
-    sizes = calls.join(long, "trip_id", "left_semi").groupBy("trip_id", "_stretch").agg(F.count(F.lit(1)).alias("_calls"))
-    cut = sizes.select(
-        "trip_id",
-        "_stretch",
-        F.coalesce(F.sum("_calls").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
-    )
     ends = (
-        ranked.join(cut, ["trip_id", "_stretch"])
-        .groupBy("trip_id", "_stretch", "_before")
+        ranked(_of_long_trips(numbered, long_trips(stop_times_typed, stretch)))
+        .groupBy("trip_id", "_stretch")
         .agg(
+            F.count(F.lit(1)).alias("_calls"),
             F.max(F.when(F.col("_place") == 0, F.struct("stop_id", "arrival_time"))).alias("_first"),
             F.max(F.when(F.col("has_next").isNull(), F.struct("departure_time", "shape_dist_traveled"))).alias("_last"),
         )
-        .select("trip_id", "_stretch", "_before", F.lag("_last").over(in_order).alias("_previous"), F.lead("_first").over(in_order).alias("_next"))
+        .select(
+            "trip_id",
+            "_stretch",
+            F.coalesce(F.sum("_calls").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+            F.lag("_last").over(in_order).alias("_previous"),
+            F.lead("_first").over(in_order).alias("_next"),
+        )
     )
-    joined = ranked.join(ends, ["trip_id", "_stretch"], "left")
+    joined = ranked(numbered).join(ends, ["trip_id", "_stretch"], "left")
     starts, stops = F.col("_place") == 0, F.col("has_next").isNull()
     return joined.select(
         "trip_id",
@@ -115,11 +142,12 @@ def ordered_calls(stop_times_typed: DataFrame, stretch: int = STRETCH) -> DataFr
         F.when(stops, F.col("_next.stop_id")).otherwise(F.col("next_stop")).alias("next_stop"),
         F.when(stops, F.col("_next.arrival_time")).otherwise(F.col("next_arrival")).alias("next_arrival"),
         F.when(stops & F.col("_next").isNull(), F.lit(None)).otherwise(F.lit(True)).alias("has_next"),
+        "_stretch",
     )
 
 
 def with_neighbours(
-    calls: DataFrame, last: dict[str, Column] | None = None, following: dict[str, Column] | None = None, least: dict[str, Column] | None = None, stretch: int = STRETCH
+    calls: DataFrame, last: dict[str, Column] | None = None, following: dict[str, Column] | None = None, least: dict[str, Column] | None = None, stretch: int = STRETCH, long: DataFrame | None = None
 ) -> DataFrame:
     """Add, for each call, what the calls before or after it in its trip hold.
 
@@ -127,10 +155,13 @@ def with_neighbours(
     ``following`` that of the nearest later call, ``least`` the least value of
     all earlier calls. ``calls`` needs ``trip_id`` and ``position``. As in
     :func:`ordered_calls`, a task handles one stretch of a trip, and long trips
-    take the rest from one row for each of their stretches.
+    take the rest from one row for each of their stretches. Calls that have a
+    ``_stretch`` already stay where they are; ``long`` then names the long trips.
     """
     last, following, least = last or {}, following or {}, least or {}
-    held = calls.select(*calls.columns, F.floor(F.col("position") / stretch).alias("_stretch"), *[v.alias(f"_own_{k}") for k, v in {**last, **following, **least}.items()])
+    columns = [c for c in calls.columns if c != "_stretch"]
+    number = F.floor(F.col("position") / stretch).alias("_stretch") if long is None else F.col("_stretch")
+    held = calls.select(*columns, number, *[v.alias(f"_own_{k}") for k, v in {**last, **following, **least}.items()])
     stretches, in_trip = Window.partitionBy("trip_id", "_stretch"), Window.partitionBy("trip_id")
     earlier = (Window.unboundedPreceding, -1)
 
@@ -143,12 +174,13 @@ def with_neighbours(
         )
 
     within = held.select("*", *[v.alias(f"_near_{k}") for k, v in near(stretches, "position").items()])
-    long = held.where(F.col("_stretch") > 0).select("trip_id").distinct()
+    if long is None:
+        long = held.where(F.col("_stretch") > 0).select("trip_id").distinct()
 
     def at(name: str) -> Column:
         return F.when(F.col(f"_own_{name}").isNotNull(), F.col("position"))
 
-    wholes = held.join(long, "trip_id", "left_semi").groupBy("trip_id", "_stretch").agg(
+    wholes = _of_long_trips(held, long).groupBy("trip_id", "_stretch").agg(
         F.count(F.lit(1)).alias("_calls"),
         *[F.max_by(f"_own_{k}", at(k)).alias(f"_own_{k}") for k in last],
         *[F.min_by(f"_own_{k}", at(k)).alias(f"_own_{k}") for k in following],
@@ -156,7 +188,7 @@ def with_neighbours(
     )
     beyond = wholes.select("trip_id", "_stretch", *[v.alias(f"_far_{k}") for k, v in near(in_trip, "_stretch").items()])
     return within.join(beyond, ["trip_id", "_stretch"], "left").select(
-        *calls.columns,
+        *columns,
         *[F.coalesce(f"_near_{k}", f"_far_{k}").alias(k) for k in (*last, *following)],
         *[F.least(f"_near_{k}", f"_far_{k}").alias(k) for k in least],
     )
@@ -172,13 +204,12 @@ def fill_times(stop_times_typed: DataFrame, stretch: int = STRETCH) -> DataFrame
     after the last, and where the later call arrives before the earlier one
     departs. ``interpolated`` marks estimates.
     """
-    # Written once: the neighbours are looked up in a second pass over the ordered calls.
-    calls = cut_lineage(ordered_calls(stop_times_typed, stretch).select("trip_id", "position", "stop_id", "arrival_time", "departure_time", "shape_dist_traveled", "previous_distance"))
+    calls = stretched_calls(stop_times_typed, stretch).select("trip_id", "_stretch", "position", "stop_id", "arrival_time", "departure_time", "shape_dist_traveled", "previous_distance")
     arrival, departure = F.coalesce("arrival_time", "departure_time"), F.coalesce("departure_time", "arrival_time")
     timed = F.when(arrival.isNotNull(), F.struct("position", arrival.alias("arrival"), departure.alias("departure"), F.col("shape_dist_traveled").alias("distance")))
     grows = F.coalesce(F.col("shape_dist_traveled") >= F.col("previous_distance"), F.lit(False))
     broken = F.when(~grows, F.col("position"))
-    near = with_neighbours(calls, {"_a": timed, "_broke": broken}, {"_b": timed, "_breaks": broken}, stretch=stretch)
+    near = with_neighbours(calls, {"_a": timed, "_broke": broken}, {"_b": timed, "_breaks": broken}, long=long_trips(stop_times_typed, stretch))
     a, b = F.col("_a"), F.col("_b")
     measured = grows & ~(F.coalesce("_broke", F.lit(-1)) > a["position"]) & ~(F.coalesce(F.col("_breaks") <= b["position"], F.lit(False))) & (b["distance"] > a["distance"])
     share = F.when(measured, (F.col("shape_dist_traveled") - a["distance"]) / (b["distance"] - a["distance"])).otherwise(

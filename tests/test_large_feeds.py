@@ -1,12 +1,14 @@
 """Jobs over large feeds: what is stored or shuffled to give rows their ids."""
 
+import re
+
 from helpers import data_dir
 from pyspark.sql import functions as F
 
 from feedloom.functions.parsing import parse_time
 from feedloom.functions.sql_literals import literal
 from feedloom.operators.keys import with_row_id
-from feedloom.plans import tables
+from feedloom.plans import analytics, tables
 from feedloom.plans.checks import id_stability
 from feedloom.sources.feed import read_raw_table
 
@@ -39,3 +41,8 @@ def test_times_are_written_as_they_are_read(spark):
     rows = spark.createDataFrame([(t,) for t in times], "t string").select(literal(F.col("t"), "time", False).alias("sql"), parse_time("t").alias("seconds"))
     assert [tuple(r) for r in rows.collect()] == [("'08:05:09'", 29109), ("'08:05:09'", 29109), ("'08:05:09'", 29109), ("'123:05:09'", 443109), *[("NULL", None)] * 4]
     assert "regexp_extract" not in plan_of(rows)
+
+
+def test_calls_are_dealt_out_once_to_be_ordered(spark):
+    plan = re.sub(r"#\d+L?", "", plan_of(analytics.trip_segments(spark, data_dir("sf0.001"))))
+    assert "hashpartitioning(trip_id, arrival_time" not in plan
