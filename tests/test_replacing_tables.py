@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from feedloom.plans.archives import load_archives
 from feedloom.plans.load import load_text_feed
 from feedloom.plans.publish import read_table, replace_partitions, replace_table
 from feedloom.streaming.archive_stream import archive_stream_ingest
@@ -77,3 +78,12 @@ def test_a_partitioned_table_may_start_without_rows(spark):
     rows = spark.createDataFrame([(1, "x")], "archive_id bigint, kind string")
     assert replace_partitions(rows.where("false"), "nothing_yet", "archive_id", "versions").count() == 0
     assert [tuple(r) for r in replace_partitions(rows, "nothing_yet", "archive_id", "versions").select("archive_id", "kind").collect()] == [(1, "x")]
+
+
+def test_downloads_without_a_problem_load_into_a_new_database(spark):
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as z:
+        z.writestr("agency.txt", "agency_id,agency_name\nA1,Alpha Lines\n")
+    archives = spark.createDataFrame([(1, bytearray(packed.getvalue()))], "archive_id bigint, content binary")
+    assert [tuple(r) for r in load_archives(archives, "clean_downloads").collect()] == [(1, "agency", 1)]
+    assert read_table(spark, "archive_problems", "clean_downloads").count() == 0
