@@ -46,3 +46,7 @@ def test_times_are_written_as_they_are_read(spark):
 def test_calls_are_dealt_out_once_to_be_ordered(spark):
     plan = re.sub(r"#\d+L?", "", plan_of(analytics.trip_segments(spark, data_dir("sf0.001"))))
     assert "hashpartitioning(trip_id, arrival_time" not in plan
+
+
+def test_times_are_estimated_without_storing_the_calls(spark):
+    assert "ExistingRDD" not in plan_of(analytics.fill_missing_times(spark, data_dir("sf0.001")))
