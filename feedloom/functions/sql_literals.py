@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedloom.functions.parsing import TIME_PATTERN, format_time, typed_value
+from feedloom.functions.parsing import TIME_PATTERN, typed_value
 from feedloom.specs import SCRIPT_BARE_INTEGERS, TableSpec
 
 
@@ -30,8 +30,8 @@ def literal(raw: Column, kind: str, bare: bool) -> Column:
     elif kind == "date":
         out = F.concat(F.lit("'"), F.date_format(value, "yyyy-MM-dd"), F.lit("'"))
     elif kind == "time":
-        # A valid time with two hour digits is its own text; it is worked out anew only for one or three.
-        text = F.when(F.length(raw) == 8, raw).otherwise(format_time(value))
+        # A valid time is its own text, but for hours of one digit and a needless third.
+        text = F.when(F.length(raw) == 7, F.concat(F.lit("0"), raw)).when((F.length(raw) == 9) & raw.startswith("0"), F.substring(raw, 2, 8)).otherwise(raw)
         out = F.when(raw.rlike(TIME_PATTERN), F.concat(F.lit("'"), text, F.lit("'")))
     elif bare:
         out = value.cast("string")

@@ -2,29 +2,36 @@
 
 Each raw row becomes a value tuple; rows keep their stored order (files by
 name, rows by position in the file) and are cut into chunks of at most
-50,001 rows. A chunk's text is assembled by an ordered string aggregation
-over that chunk alone, so no task ever holds more than one chunk, and the
-global position of a row comes from per-file row counts rather than a global
-sort or a single-partition window.
+50,001 rows. Rows that are read one after another are joined where they are;
+an ordered string aggregation then puts a chunk together from those long
+pieces. The global position of a row comes from per-file row counts rather
+than a global sort or a single-partition window.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.duckdb_typing import duck_value, q
 from feedloom.functions.sql_literals import column_list, literal, value_tuple
 from feedloom.plans.publish import replace_table
-from feedloom.session import DATABASE, cut_lineage, run_concurrently, shared_path
+from feedloom.session import DATABASE, cut_lineage, run_concurrently, shared_path, ship_package
 from feedloom.sources.archives import archive_contents
 from feedloom.sources.feed import read_raw_table, spread, with_position
 from feedloom.specs import FEED_TABLES, SCRIPT_BARE_INTEGERS, TABLES, spec
 
 ROWS_PER_SCRIPT = 50001
 
+#: Consecutive rows that stay together where a small table is spread over more cores.
+ROWS_TOGETHER = 5000
+
 
 def stored_positions(raw: DataFrame) -> DataFrame:
     """Add ``position``: the 0-based row number in stored order.
@@ -47,10 +54,47 @@ def value_tuples(raw: DataFrame, table: str) -> DataFrame:
     """(table, position, tuple) for every raw row."""
     s = spec(table)
     cols = [c for c in raw.columns if not c.startswith("_")]
-    positioned = spread(stored_positions(raw))
+    positioned = spread(stored_positions(raw), F.floor(F.col("position") / ROWS_TOGETHER))
     return positioned.select(F.lit(table).alias("table"), F.col("position").cast("long"), value_tuple(cols, s).alias("tuple"))
 
 
+def _join_neighbours(keys: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Join the texts of rows whose places follow one another and whose first ``keys`` columns agree."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            *groups, place, text = batch.columns
+            places = place.to_numpy(zero_copy_only=False)
+            starts = np.ones(n, dtype=bool)
+            starts[1:] = places[1:] != places[:-1] + 1
+            for group in groups:
+                starts[1:] |= pc.not_equal(group[1:], group[:-1]).to_numpy(zero_copy_only=False)
+            first = np.flatnonzero(starts)
+            ends = np.append(first, n).astype(np.int32)
+            pieces = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), text), ",")
+            columns = [c.take(pa.array(first)) for c in (*groups, place)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.diff(ends)), pieces], names=[*batch.schema.names[: keys + 1], "rows", "_values"])
+
+    return join
+
+
+def joined_tuples(tuples: DataFrame, by: list[str], place: str) -> DataFrame:
+    """(``by``, rows, _values): the tuples of each group in the order of ``place``, with commas between them.
+
+    Rows mostly come in that order already, so what is shuffled and ordered are
+    a few long pieces for each group. Rows in any other order give the same text.
+    """
+    ship_package(tuples.sparkSession)
+    rows = tuples.select(*by, place, "tuple")
+    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
+    pieces = rows.mapInArrow(_join_neighbours(len(by)), f"{types}, rows int, _values string")
+    # Dealt out first, so that no task gathers the text of all that it has read.
+    return pieces.repartition(*by).groupBy(*by).agg(F.sum("rows").cast("int").alias("rows"), F.expr(f"listagg(_values, ',') WITHIN GROUP (ORDER BY `{place}`)").alias("_values"))
+
+
 def script_chunks(raw: DataFrame, table: str, database: str = DATABASE, rows_per_script: int = ROWS_PER_SCRIPT) -> DataFrame:
     """(table, chunk, rows, text): one truncate-and-insert script per chunk of rows."""
     s = spec(table)
@@ -58,10 +102,7 @@ def script_chunks(raw: DataFrame, table: str, database: str = DATABASE, rows_per
     head = f"USE {database};"
     insert = f"INSERT INTO {table} ({column_list(cols, s)}) VALUES "
     tuples = value_tuples(raw, table).withColumn("chunk", F.floor(F.col("position") / rows_per_script).cast("int"))
-    chunks = tuples.groupBy("chunk").agg(
-        F.count(F.lit(1)).cast("int").alias("rows"),
-        F.expr("listagg(tuple, ',') WITHIN GROUP (ORDER BY position)").alias("_values"),
-    )
+    chunks = joined_tuples(tuples, ["chunk"], "position")
     truncate = F.when(F.col("chunk") == 0, F.lit(f"TRUNCATE TABLE {table};")).otherwise(F.lit(""))
     filled = chunks.select(
         F.lit(table).alias("table"),
@@ -163,7 +204,7 @@ def archive_scripts(contents: DataFrame, database: str = DATABASE, rows_per_scri
     tuples = lines.join(accepted.drop("_columns"), ["archive_id", "table"], "left_semi").select(
         "archive_id", "table", "place", F.floor(F.col("place") / rows_per_script).cast("int").alias("chunk"), F.concat(F.lit("("), F.array_join(values, ","), F.lit(")")).alias("tuple")
     )
-    chunks = tuples.groupBy("archive_id", "table", "chunk").agg(F.count(F.lit(1)).cast("int").alias("rows"), F.expr("listagg(tuple, ',') WITHIN GROUP (ORDER BY place)").alias("_values"))
+    chunks = joined_tuples(tuples, ["archive_id", "table", "chunk"], "place")
     first = F.coalesce("chunk", F.lit(0)) == 0
     text = F.concat(
         F.lit(f"USE {database};"),
