@@ -16,13 +16,14 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.duckdb_typing import duck_value, q
 from feedloom.functions.sql_literals import column_list, literal, value_tuple
 from feedloom.plans.publish import replace_table
-from feedloom.session import DATABASE, cut_lineage, run_concurrently, shared_path, ship_package
+from feedloom.session import DATABASE, cut_lineage, local_path, run_concurrently, shared_path, ship_package
 from feedloom.sources.archives import archive_contents
 from feedloom.sources.feed import read_raw_table, spread, with_position
 from feedloom.specs import FEED_TABLES, SCRIPT_BARE_INTEGERS, TABLES, spec
@@ -118,13 +119,13 @@ def script_chunks(raw: DataFrame, table: str, database: str = DATABASE, rows_per
     return filled
 
 
-def write_scripts(chunks: DataFrame, folder: str, by: tuple[str, ...] = ("chunk",)) -> None:
+def write_scripts(chunks: DataFrame, folder: str) -> None:
     """Write one UTF-8 file per chunk under ``folder/chunk=<k>/``, replacing the folder's old chunks.
 
     The text's last ``;`` is written as the line's end, so files hold no line break.
     """
     text = F.expr("left(text, length(text) - 1)").alias("text")
-    chunks.select(text, *by).repartition(*by).write.mode("overwrite").option("lineSep", ";").partitionBy(*by).text(folder)
+    chunks.select(text, "chunk").repartition("chunk").write.mode("overwrite").option("lineSep", ";").partitionBy("chunk").text(folder)
 
 
 def read_scripts(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -218,6 +219,40 @@ def archive_scripts(contents: DataFrame, database: str = DATABASE, rows_per_scri
     return scripts, whole.unionByName(ragged)
 
 
+def _file_writer(out: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Write each row's text to ``out/<folder>/script.txt`` and tell how many files that were."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if out.startswith("file:") or "://" not in out:
+            fs, root = pafs.LocalFileSystem(), local_path(out)
+        else:
+            fs, root = pafs.FileSystem.from_uri(out)
+        for batch in batches:
+            for folder, text in zip(*batch.columns):
+                target = f"{root.rstrip('/')}/{folder}"
+                fs.create_dir(target, recursive=True)
+                with fs.open_output_stream(f"{target}/script.txt") as f:
+                    f.write(text.as_buffer())
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], names=["files"])
+
+    return write
+
+
+def write_archive_scripts(scripts: DataFrame, out: str) -> None:
+    """Write one UTF-8 file per row to ``out/archive_id=<id>/table=<name>/chunk=<k>/``, replacing what ``out`` held.
+
+    Archives give very many small files. Tasks write them in place: a commit
+    that moves each of them afterwards takes longer than all the rest. A task
+    that runs again writes the same files.
+    """
+    ship_package(scripts.sparkSession)
+    by = ("archive_id", "table", "chunk")
+    # Without rows, this only takes away what was there.
+    scripts.sparkSession.createDataFrame([], scripts.select("text", *by).schema).write.mode("overwrite").partitionBy(*by).text(out)
+    folder = F.concat_ws("/", *[F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in by])
+    scripts.select(folder.alias("folder"), "text").mapInArrow(_file_writer(out), "files bigint").agg(F.sum("files")).collect()
+
+
 def export_archives(archives: DataFrame, out: str, database: str = DATABASE, rows_per_script: int = ROWS_PER_SCRIPT) -> DataFrame:
     """Write load scripts for every archive to ``out/archive_id=<id>/table=<name>/chunk=<k>/`` and return them.
 
@@ -225,7 +260,7 @@ def export_archives(archives: DataFrame, out: str, database: str = DATABASE, row
     """
     scripts, problems = archive_scripts(cut_lineage(archive_contents(archives)), database, rows_per_script)
     scripts = cut_lineage(scripts)
-    write_scripts(scripts, out, ("archive_id", "table", "chunk"))
+    write_archive_scripts(scripts, out)
     replace_table(problems, "script_problems", database)
     return scripts
 

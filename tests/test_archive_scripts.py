@@ -48,3 +48,13 @@ def test_scripts_of_any_table(spark, tmp_path):
     assert written() == {tuple(map(str, k)): text for k, (_, text) in want.items()}
     export_archives(frame(spark, rows[3:]), out).collect()
     assert list(written()) == [("3", "t", "0")]
+
+
+def test_files_are_written_in_place(spark, tmp_path):
+    """Each script has one file of a known name: nothing is moved there once all are written."""
+    out = str(tmp_path / "scripts")
+    archives = frame(spark, [(7, "s", day(1), packed({"t.txt": "a\né\n"}))])
+    for target in (out, f"file:{out}"):
+        export_archives(archives, target)
+        with open(f"{out}/archive_id=7/table=t/chunk=0/script.txt", encoding="utf-8") as f:
+            assert f.read() == "USE transit;TRUNCATE TABLE t;INSERT INTO t (a) VALUES ('é');"
