@@ -82,13 +82,20 @@ def daily_trip_counts(trips: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def stop_daily_calls(stop_times: DataFrame, trips: DataFrame, dates: DataFrame) -> DataFrame:
-    """Calls per (stop_id, date) from typed stop_times, trips and ``service_dates``."""
+    """Calls per (stop_id, date) from typed stop_times, trips and ``service_dates``.
+
+    A set's dates travel in one row and are spread out only once all counts of a
+    stop are together, in as many tasks as the session gives any shuffle: the
+    few bytes before say nothing about the rows to come.
+    """
     tr = trips.select(F.col("id").alias("trip_id"), "service_id").where(F.col("trip_id").isNotNull())
     sets = _service_sets(tr, ["trip_id"])
     st = stop_times.select("trip_id", "stop_id").where(F.col("stop_id").isNotNull() & F.col("trip_id").isNotNull())
-    per_trip_stop = st.groupBy("trip_id", "stop_id").agg(F.count(F.lit(1)).alias("n"))
-    per_set = per_trip_stop.join(sets, "trip_id").groupBy("stop_id", "services").agg(F.sum("n").alias("n"))
-    spread = per_set.join(_set_dates(sets, dates), "services")
+    per_set = st.join(sets, "trip_id").groupBy("stop_id", "services").agg(F.count(F.lit(1)).alias("n"))
+    running = _set_dates(sets, dates).groupBy("services").agg(F.collect_list("date").alias("dates"))
+    tasks = int(stop_times.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_stop = per_set.join(running, "services").select("stop_id", "dates", "n").repartition(tasks, "stop_id")
+    spread = by_stop.select("stop_id", F.explode("dates").alias("date"), "n")
     return spread.groupBy("stop_id", "date").agg(F.sum("n").cast("long").alias("calls"))
 
 

@@ -50,3 +50,9 @@ def test_calls_are_dealt_out_once_to_be_ordered(spark):
 
 def test_times_are_estimated_without_storing_the_calls(spark):
     assert "ExistingRDD" not in plan_of(analytics.fill_missing_times(spark, data_dir("sf0.001")))
+
+
+def test_dates_are_spread_out_by_stop(spark):
+    """Counts of a stop and date are added up where the dates were spread out, not shuffled again."""
+    plan = re.sub(r"#\d+L?", "", plan_of(analytics.stop_daily_calls(spark, data_dir("sf0.001"))))
+    assert "hashpartitioning(stop_id, date" not in plan
