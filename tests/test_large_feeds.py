@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.parsing import parse_time
 from feedloom.functions.sql_literals import literal
+from feedloom.operators import stats
 from feedloom.operators.keys import with_row_id
 from feedloom.plans import analytics, tables
 from feedloom.plans.checks import id_stability
@@ -56,3 +57,10 @@ def test_dates_are_spread_out_by_stop(spark):
     """Counts of a stop and date are added up where the dates were spread out, not shuffled again."""
     plan = re.sub(r"#\d+L?", "", plan_of(analytics.stop_daily_calls(spark, data_dir("sf0.001"))))
     assert "hashpartitioning(stop_id, date" not in plan
+
+
+def test_rows_without_copies_are_told_by_their_hash(spark):
+    plan = re.sub(r"#\d+L?", "", plan_of(analytics.duplicate_stop_times(spark, data_dir("sf0.001"))))
+    assert "hashpartitioning(_hash," in plan
+    rows = spark.createDataFrame([("T", None), ("T", None), ("T", ""), ("U", "1"), ("U", "1"), ("U", "1"), ("V", "1")], "trip_id string, stop_id string")
+    assert {tuple(r) for r in stats.duplicate_rows(rows, ("trip_id", "stop_id")).collect()} == {("T", None, 2), ("U", "1", 3)}
