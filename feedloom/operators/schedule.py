@@ -140,11 +140,11 @@ def stop_headways(trips: DataFrame, stop_times: DataFrame, calendar: DataFrame,
     st = (
         stop_times.select("trip_id", "stop_id", "departure_time")
         .where(F.col("stop_id").isNotNull() & F.col("departure_time").isNotNull())
-        .join(tr.select("trip_id").distinct(), "trip_id", "left_semi")
-        .distinct()
     )
-    calls = st.join(tr, "trip_id")
     w = Window.partitionBy("stop_id", "route_id", "direction_id").orderBy("departure_time", "trip_id")
+    # In this order equal departures stand next to each other, so no task has to remember those it has seen.
+    departure = F.struct("departure_time", "trip_id")
+    calls = st.join(tr, "trip_id").withColumn("_again", F.lag(departure).over(w).eqNullSafe(departure)).where("NOT _again")
     gaps = calls.select("stop_id", "route_id", "direction_id", (F.lead("departure_time").over(w) - F.col("departure_time")).alias("gap"))
     return gaps.groupBy("stop_id", "route_id", "direction_id").agg(
         F.count(F.lit(1)).cast("long").alias("departures"),

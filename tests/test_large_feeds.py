@@ -64,3 +64,8 @@ def test_rows_without_copies_are_told_by_their_hash(spark):
     assert "hashpartitioning(_hash," in plan
     rows = spark.createDataFrame([("T", None), ("T", None), ("T", ""), ("U", "1"), ("U", "1"), ("U", "1"), ("V", "1")], "trip_id string, stop_id string")
     assert {tuple(r) for r in stats.duplicate_rows(rows, ("trip_id", "stop_id")).collect()} == {("T", None, 2), ("U", "1", 3)}
+
+
+def test_departures_are_not_held_to_drop_equal_ones(spark):
+    plan = re.sub(r"#\d+L?", "", plan_of(analytics.stop_headways(spark, data_dir("sf0.001"))))
+    assert "keys=[trip_id, stop_id, departure_time]" not in plan
