@@ -43,15 +43,6 @@ def call_order() -> list[Column]:
     ]
 
 
-def distinct_calls(stop_times_typed: DataFrame) -> DataFrame:
-    """Typed calls with a trip and a sequence, identical rows once."""
-    return (
-        stop_times_typed.select(*CALL_COLUMNS)
-        .where(F.col("trip_id").isNotNull() & F.col("stop_sequence").isNotNull())
-        .distinct()
-    )
-
-
 #: Consecutive stop_sequence values, or places in a trip, that one task handles together. A timetable's
 #: trips lie within one such stretch; a longer trip is put together from the figures of its stretches.
 STRETCH = 10_000
@@ -298,22 +289,26 @@ def stop_links(segments: DataFrame) -> DataFrame:
 def route_patterns(trips_typed: DataFrame, stop_times_typed: DataFrame) -> DataFrame:
     """Distinct stop sequences per (route, direction) with how many trips run each.
 
-    A trip's pattern is built by sorting its calls inside one aggregate, then
-    patterns are counted with partial aggregation, so a pattern shared by
-    thousands of trips is combined on the map side.
+    A trip's pattern is built by sorting its distinct calls inside one aggregate,
+    to which they are dealt out once; then patterns are counted with partial
+    aggregation, so a pattern shared by thousands of trips is combined on the
+    map side.
     """
-    calls = distinct_calls(stop_times_typed)
-    order_key = F.struct(
-        F.col("stop_sequence").alias("k1"),
-        F.col("stop_id").alias("k2"),
-        F.col("arrival_time").isNull().alias("k3"),
-        F.col("arrival_time").alias("k4"),
-    )
-    patterns = calls.groupBy("trip_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct(order_key.alias("k"), F.col("stop_id").alias("s")))), lambda x: x["s"]).alias(
-            "pattern"
-        )
+    calls = stop_times_typed.select(*CALL_COLUMNS).where("trip_id IS NOT NULL AND stop_sequence IS NOT NULL").repartition("trip_id")
+    call = F.struct(
+        "stop_sequence",
+        "stop_id",
+        F.col("arrival_time").isNull().alias("untimed"),
+        "arrival_time",
+        "departure_time",
+        "stop_headsign",
+        "pickup_type",
+        "drop_off_type",
+        # Adding zero makes -0.0 and 0.0 one value.
+        (F.col("shape_dist_traveled") + F.lit(0.0)).alias("distance"),
+        "timepoint",
     )
+    patterns = calls.groupBy("trip_id").agg(F.transform(F.array_sort(F.collect_set(call)), lambda c: c["stop_id"]).alias("pattern"))
     tr = trips_typed.select(F.col("id").alias("trip_id"), "route_id", "direction_id").where(F.col("trip_id").isNotNull()).distinct()
     joined = tr.join(patterns, "trip_id")
     return joined.groupBy("route_id", "direction_id", "pattern").agg(F.count(F.lit(1)).cast("long").alias("trips")).select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.parsing import parse_time
 from feedloom.functions.sql_literals import literal
-from feedloom.operators import stats
+from feedloom.operators import network, stats
 from feedloom.operators.keys import with_row_id
 from feedloom.plans import analytics, tables
 from feedloom.plans.checks import id_stability
@@ -69,3 +69,12 @@ def test_rows_without_copies_are_told_by_their_hash(spark):
 def test_departures_are_not_held_to_drop_equal_ones(spark):
     plan = re.sub(r"#\d+L?", "", plan_of(analytics.stop_headways(spark, data_dir("sf0.001"))))
     assert "keys=[trip_id, stop_id, departure_time]" not in plan
+
+
+def test_calls_are_dealt_out_once_to_find_patterns(spark):
+    plan = re.sub(r"#\d+L?", "", plan_of(analytics.route_patterns(spark, data_dir("sf0.001"))))
+    assert "hashpartitioning(trip_id, arrival_time" not in plan
+    calls = spark.createDataFrame([("T", 2, "B", 0.0), ("T", 2, "B", -0.0), ("T", 1, "C", None), ("T", 1, "C", None), ("T", 3, "B", 1.0), ("T", 3, "B", 2.0)], "trip_id string, stop_sequence int, stop_id string, shape_dist_traveled double")
+    calls = calls.selectExpr("*", *[f"CAST(NULL AS INT) AS {c}" for c in network.CALL_COLUMNS if c not in calls.columns])
+    trips = spark.createDataFrame([("T", "R", 0)], "id string, route_id string, direction_id int")
+    assert [tuple(r) for r in network.route_patterns(trips, calls).collect()] == [("R", 0, ["C", "B", "B", "B"], 4, 1)]
