@@ -66,7 +66,8 @@ def flag_rows(raw: DataFrame, table: str, by: tuple[str, ...] = (), malformed: C
 
 
 def _stage(df: DataFrame, folder: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(folder)
+    # Rows lead with ids of hex text, which zstd stores in less space.
+    df.write.mode("overwrite").option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.parquet(folder)
 
 

@@ -9,7 +9,7 @@ from feedloom.functions.parsing import parse_time
 from feedloom.functions.sql_literals import literal
 from feedloom.operators import network, stats
 from feedloom.operators.keys import with_row_id
-from feedloom.plans import analytics, tables
+from feedloom.plans import analytics, load, tables
 from feedloom.plans.checks import id_stability
 from feedloom.sources.feed import read_raw_table
 
@@ -78,3 +78,8 @@ def test_calls_are_dealt_out_once_to_find_patterns(spark):
     calls = calls.selectExpr("*", *[f"CAST(NULL AS INT) AS {c}" for c in network.CALL_COLUMNS if c not in calls.columns])
     trips = spark.createDataFrame([("T", "R", 0)], "id string, route_id string, direction_id int")
     assert [tuple(r) for r in network.route_patterns(trips, calls).collect()] == [("R", 0, ["C", "B", "B", "B"], 4, 1)]
+
+
+def test_staged_rows_are_stored_in_little_space(spark, tmp_path):
+    load._stage(spark.range(3), str(tmp_path / "staged"))
+    assert list((tmp_path / "staged").glob("*.zstd.parquet"))
