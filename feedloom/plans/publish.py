@@ -42,10 +42,12 @@ def replace_table(df: DataFrame, name: str, database: str = DATABASE, form: str
     the owner of the warehouse. ``form`` is ``parquet`` or ``json`` (one
     document per line, empty fields included).
     """
+    # Most tables lead with ids of hex text, which zstd stores in less space.
+    options = {"compression": "zstd"} if form == "parquet" else {"ignoreNullFields": "false"}
     spark = df.sparkSession
     target = qualified(name, database)
     location = f"{table_location(spark, name, database)}/version-{uuid.uuid4().hex}"
-    df.write.format(form).options(**({"ignoreNullFields": "false"} if form == "json" else {})).save(location)
+    df.write.format(form).options(**options).save(location)
     if spark.catalog.tableExists(f"{database}.{name}") and spark.table(target).schema.simpleString() == df.schema.simpleString():
         spark.sql(f"ALTER TABLE {target} SET LOCATION '{location}'")
         spark.catalog.refreshTable(f"{database}.{name}")

@@ -9,7 +9,7 @@ from feedloom.functions.parsing import parse_time
 from feedloom.functions.sql_literals import literal
 from feedloom.operators import network, stats
 from feedloom.operators.keys import with_row_id
-from feedloom.plans import analytics, load, tables
+from feedloom.plans import analytics, load, publish, tables
 from feedloom.plans.checks import id_stability
 from feedloom.sources.feed import read_raw_table
 
@@ -83,3 +83,7 @@ def test_calls_are_dealt_out_once_to_find_patterns(spark):
 def test_staged_rows_are_stored_in_little_space(spark, tmp_path):
     load._stage(spark.range(3), str(tmp_path / "staged"))
     assert list((tmp_path / "staged").glob("*.zstd.parquet"))
+
+
+def test_published_rows_are_stored_in_little_space(spark):
+    assert all(f.endswith(".zstd.parquet") for f in publish.replace_table(spark.range(3), "small_numbers", "versions").inputFiles())
