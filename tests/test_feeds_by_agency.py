@@ -89,3 +89,11 @@ def test_shared_rows_long_chains_and_rewrites(spark, tmp_path):
 def test_no_rows(spark, tmp_path):
     raw = read_raw_feed(spark, write_feed(str(tmp_path / "raw"), {}))
     assert split.split_by_agency(raw, str(tmp_path / "feeds")).collect() == []
+
+
+def test_joins_carry_rows_as_text(spark):
+    """The text of a call is made before the call meets its trip, so no other column travels."""
+    raw = read_raw_feed(spark, data_dir("sf0.001"))
+    feeds, _ = split.feeds_by_agency({t: split.with_line(df) for t, df in raw.items()})
+    plan = feeds["stop_times"].select("_owner", "_line")._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Join Inner") < plan.index("to_csv")
