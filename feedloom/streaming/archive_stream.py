@@ -56,14 +56,17 @@ def _read_dir(spark: SparkSession, path: str, schema: str, before: int | None =
 STATE_VERSION = "v2"
 FACT_SCHEMA = "archive_id bigint, source string, fetched_at timestamp, sha256 string, readable boolean"
 LOADED_SCHEMA = "source string, sha256 string, archive_id bigint"
+#: Bytes of download files that one micro-batch takes; a larger file is a batch of its own.
+BATCH_BYTES = 1 << 30
 
 
-def run_archive_stream(spark: SparkSession, path: str, state: str, load_new_contents: bool = False, max_files_per_trigger: int = 1) -> None:
+def run_archive_stream(spark: SparkSession, path: str, state: str, load_new_contents: bool = False, max_bytes_per_trigger: int = BATCH_BYTES) -> None:
     """Consume every download file under ``path`` not yet consumed, then stop.
 
     Uses an available-now trigger: all data present at start is processed in
     as many micro-batches as needed and the query ends; the next call resumes
-    from the checkpoint.
+    from the checkpoint. Batches are cut by size, so many small files do not
+    cost a round of jobs each.
     """
     ship_package(spark)
     schema = spark.read.parquet(path).schema
@@ -73,7 +76,7 @@ def run_archive_stream(spark: SparkSession, path: str, state: str, load_new_cont
     source = f"{base}/[{name[0]}]{name[1:]}"
     stream = (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger)
         .option("basePath", base)
         .parquet(source)
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedloom.plans.archives import load_archives
 from feedloom.plans.load import load_text_feed
 from feedloom.plans.publish import read_table, replace_partitions, replace_table
-from feedloom.streaming.archive_stream import archive_stream_ingest
+from feedloom.streaming.archive_stream import archive_stream_ingest, run_archive_stream
 
 
 def test_a_failed_write_leaves_the_rows_published_before(spark):
@@ -87,3 +87,15 @@ def test_downloads_without_a_problem_load_into_a_new_database(spark):
     archives = spark.createDataFrame([(1, bytearray(packed.getvalue()))], "archive_id bigint, content binary")
     assert [tuple(r) for r in load_archives(archives, "clean_downloads").collect()] == [(1, "agency", 1)]
     assert read_table(spark, "archive_problems", "clean_downloads").count() == 0
+
+
+def test_small_download_files_are_taken_together(spark, tmp_path):
+    folder = tmp_path / "feed_archives.parquet"
+    folder.mkdir()
+    for k in range(3):
+        rows = [{"archive_id": k, "source": "small", "fetched_at": dt.datetime(2026, 1, 1 + k, tzinfo=dt.timezone.utc), "content": b"no archive"}]
+        pq.write_table(pa.Table.from_pylist(rows), folder / f"part-{k}.parquet")
+    run_archive_stream(spark, str(folder), str(tmp_path / "together"))
+    assert os.listdir(tmp_path / "together" / "facts") == ["batch=0"]
+    run_archive_stream(spark, str(folder), str(tmp_path / "apart"), max_bytes_per_trigger=1)
+    assert sorted(os.listdir(tmp_path / "apart" / "facts")) == ["batch=0", "batch=1", "batch=2"]
