@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +26,9 @@ from pyspark.sql import functions as F
 from feedloom.llm.textbytes import spans_to_indices, steps
 from feedloom.session import ship_package
 
-#: How byte-level vocabularies split a text before merging.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
+#: How byte-level vocabularies split a text before merging, given what stands for letters, numbers and white space in a set.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+|[{space}]+(?![^{space}])|[{space}]+"
+CLASSES = {"letter": r"\p{L}", "number": r"\p{N}", "space": r"\p{White_Space}"}
 #: Words whose encoding a Python worker remembers, over all its tasks, before it starts afresh.
 REMEMBERED_WORDS = 300_000
 
@@ -113,39 +117,62 @@ class Vocabulary:
         return self.piece_bytes[spans_to_indices(self.piece_start[ids], self.piece_length[ids])].tobytes()
 
 
+class Splitter:
+    """Splits texts into words.
+
+    Python's own matcher takes less than half the time of ``regex`` but knows no
+    Unicode classes. It gets their characters up to U+FFFF spelled out, and
+    texts with characters beyond are left to ``regex``.
+    """
+
+    def __init__(self):
+        low = "".join(map(chr, range(0x10000)))
+        spelled = {k: "".join(f"\\u{ord(m[0][0]):04x}-\\u{ord(m[0][-1]):04x}" for m in regex.finditer(f"{c}+", low)) for k, c in CLASSES.items()}
+        self.low, self.any = re.compile(WORD_PATTERN.format(**spelled)), regex.compile(WORD_PATTERN.format(**CLASSES))
+
+    def words(self, text: str) -> list[str]:
+        # In UTF-16, only characters beyond U+FFFF take more than two bytes.
+        only_low = text.isascii() or len(text.encode("utf-16-le", "surrogatepass")) == 2 * len(text)
+        return (self.low if only_low else self.any).findall(text)
+
+
 class Encoder:
     """Encodes texts, remembering the ids of words it has met."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary, self.split = vocabulary, regex.compile(WORD_PATTERN)
+        self.vocabulary, self.split = vocabulary, Splitter()
         self._forget()
 
     def _forget(self) -> None:
         special = self.vocabulary.special
-        self.known = {w: k for k, w in enumerate(special)}
+        # A word that is looked up for the first time gets the next number.
+        self.known = defaultdict(count().__next__)
+        for word in special:
+            self.known[word]
         self.ids = np.array(list(special.values()), np.uint32)
         self.length = np.ones(len(special), np.int64)
 
     def _words(self, text: str) -> list[str]:
         special = self.vocabulary.special
         if not any(s in text for s in special):
-            return self.split.findall(text)
+            return self.split.words(text)
         parts = self.vocabulary.split_special.split(text)
-        return [w for p in parts for w in ([p] if p in special else self.split.findall(p))]
+        return [w for p in parts for w in ([p] if p in special else self.split.words(p))]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         if len(self.known) > REMEMBERED_WORDS:
             self._forget()
-        found = [self._words(t) if t else [] for t in texts]
-        if new := list({w for text in found for w in text if w not in self.known}):
+        found = []
+        for text in texts:
+            words = self._words(text) if text else []
+            found.append(np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)))
+        if new := list(islice(self.known, len(self.length), None)):
             ids, length = self.vocabulary.encode_words(new)
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
             self.length = np.concatenate([self.length, length])
         start = np.cumsum(self.length) - self.length
         out = []
-        for text in found:
-            at = np.fromiter(map(self.known.__getitem__, text), np.int64, len(text))
+        for at in found:
             out.append(self.ids[spans_to_indices(start[at], self.length[at])].astype("<u4").tobytes())
         return out
 

@@ -259,3 +259,11 @@ def test_signatures_differ_in_no_more_bits_than_sets_in_tokens():
         b = np.unique(np.r_[a[size // 5:], rng.integers(0, 2**63, size // 5 + 1).astype(np.uint64)])
         bits = sum(int(x).bit_count() for x in (jaccard.signature(a) ^ jaccard.signature(b)).view(np.uint64))
         assert bits <= len(np.setxor1d(a, b))
+
+
+def test_both_matchers_split_alike():
+    """Made-up text: every character up to U+FFFF by itself, after a blank and in a row, and one character beyond."""
+    splitter, low = bpe.Splitter(), [chr(c) for c in range(0x10000) if not 0xD800 <= c < 0xE000]
+    for text in ("".join(low), " ".join(low), "a".join(low), "1  ".join(low), "it's we'll  do\n\n it"):
+        assert splitter.words(text) == splitter.low.findall(text) == splitter.any.findall(text)
+    assert splitter.words("so \U00020000\U0001F600 it") == ["so", " \U00020000", "\U0001F600", " it"]
