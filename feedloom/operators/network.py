@@ -48,6 +48,15 @@ def call_order() -> list[Column]:
 STRETCH = 10_000
 
 
+#: Calls that one task puts in order, on average: few enough to be sorted in memory.
+CALLS_TOGETHER = 1 << 17
+
+
+def ordering_tasks(stop_times_typed: DataFrame) -> int:
+    """In how many tasks calls are ordered: as many as any shuffle has, and more for a timetable too large for those."""
+    return max(int(stop_times_typed.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-stop_times_typed.count() // CALLS_TOGETHER))
+
+
 #: Groups that trips fall into by a hash of their id, so that all tasks can be told of those with long trips.
 TRIP_GROUPS = 1 << 20
 
@@ -68,26 +77,43 @@ def _of_long_trips(calls: DataFrame, long: DataFrame) -> DataFrame:
     return calls.join(F.broadcast(groups), _trip_group() == F.col("_group"), "left_semi")
 
 
-def ordered_calls(stop_times_typed: DataFrame, stretch: int = STRETCH) -> DataFrame:
+def calls_of_long_trips(stop_times_typed: DataFrame, stretch: int = STRETCH) -> DataFrame:
+    """All calls of the trips that lie in several stretches, and perhaps of a few others."""
+    return _of_long_trips(stop_times_typed, long_trips(stop_times_typed, stretch))
+
+
+def ordered_calls(stop_times_typed: DataFrame, stretch: int = STRETCH, tasks: int | None = None) -> DataFrame:
     """Calls with their 0-based ``position`` in the trip and what the calls next to them hold.
 
     Trips are cut into stretches of consecutive stop_sequence values, which lead
     the order of calls. Each stretch is ordered by itself, so no task holds more
     of a trip, however long it is. Positions then start after the earlier
     stretches, and calls at a stretch's ends look into the next one; only trips
-    of several stretches have rows in the join that does so.
+    of several stretches have rows in the join that does so. ``tasks`` is
+    :func:`ordering_tasks` of the timetable, if already known.
     """
-    return stretched_calls(stop_times_typed, stretch).drop("_stretch")
+    return stretched_calls(stop_times_typed, stretch, tasks).drop("_stretch")
 
 
-def stretched_calls(stop_times_typed: DataFrame, stretch: int = STRETCH) -> DataFrame:
-    """:func:`ordered_calls` with the number of each call's ``_stretch``, by which the rows are dealt out."""
-    numbered = stop_times_typed.select(*CALL_COLUMNS, F.floor(F.col("stop_sequence") / stretch).alias("_stretch")).where("trip_id IS NOT NULL AND stop_sequence IS NOT NULL")
+def stretched_calls(stop_times_typed: DataFrame, stretch: int = STRETCH, tasks: int | None = None, long: DataFrame | None = None) -> DataFrame:
+    """:func:`ordered_calls` with the number of each call's ``_stretch``, by which the rows are dealt out.
+
+    ``long`` is :func:`calls_of_long_trips`, if already known.
+    """
+    tasks = tasks or ordering_tasks(stop_times_typed)
     own = Window.partitionBy("trip_id", "_stretch").orderBy(*call_order())
+    call = F.struct(*[c for c in CALL_COLUMNS if c != "trip_id"])
 
     def ranked(calls: DataFrame) -> DataFrame:
-        # Dealt out once: equal calls are dropped and the others ordered where they then are.
-        return calls.repartition("trip_id", "_stretch").distinct().select(
+        numbered = calls.select(
+            *[c for c in CALL_COLUMNS if c != "shape_dist_traveled"],
+            # Adding zero makes -0.0 and 0.0 one value.
+            (F.col("shape_dist_traveled") + F.lit(0.0)).alias("shape_dist_traveled"),
+            F.floor(F.col("stop_sequence") / stretch).alias("_stretch"),
+        ).where("trip_id IS NOT NULL AND stop_sequence IS NOT NULL")
+        # Dealt out and sorted once: equal calls then stand next to each other, so no task has to remember those it has seen.
+        dealt = numbered.repartition(tasks, "trip_id", "_stretch")
+        return dealt.withColumn("_again", F.lag(call).over(own).eqNullSafe(call)).where("NOT _again").select(
             "trip_id",
             "_stretch",
             (F.row_number().over(own) - 1).alias("_place"),
@@ -104,7 +130,7 @@ def stretched_calls(stop_times_typed: DataFrame, stretch: int = STRETCH) -> Data
 
     in_order = Window.partitionBy("trip_id").orderBy("_stretch")
     ends = (
-        ranked(_of_long_trips(numbered, long_trips(stop_times_typed, stretch)))
+        ranked(calls_of_long_trips(stop_times_typed, stretch) if long is None else long)
         .groupBy("trip_id", "_stretch")
         .agg(
             F.count(F.lit(1)).alias("_calls"),
@@ -119,7 +145,7 @@ def stretched_calls(stop_times_typed: DataFrame, stretch: int = STRETCH) -> Data
             F.lead("_first").over(in_order).alias("_next"),
         )
     )
-    joined = ranked(numbered).join(ends, ["trip_id", "_stretch"], "left")
+    joined = ranked(stop_times_typed).join(ends, ["trip_id", "_stretch"], "left")
     starts, stops = F.col("_place") == 0, F.col("has_next").isNull()
     return joined.select(
         "trip_id",

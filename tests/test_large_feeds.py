@@ -49,6 +49,14 @@ def test_calls_are_dealt_out_once_to_be_ordered(spark):
     assert "hashpartitioning(trip_id, arrival_time" not in plan
 
 
+def test_ordering_a_large_timetable_takes_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(network, "CALLS_TOGETHER", 100)
+    calls = read_raw_table(spark, data_dir("sf0.001"), "stop_times").count()
+    plan = re.sub(r"#\d+L?", "", plan_of(analytics.trip_time_violations(spark, data_dir("sf0.001"))))
+    assert f"hashpartitioning(trip_id, _stretch, {-(-calls // 100)})" in plan
+    assert "keys=[trip_id, arrival_time" not in plan, "equal calls are next to each other and need no table of all calls"
+
+
 def test_times_are_estimated_without_storing_the_calls(spark):
     assert "ExistingRDD" not in plan_of(analytics.fill_missing_times(spark, data_dir("sf0.001")))
 
