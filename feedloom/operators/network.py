@@ -173,12 +173,17 @@ def with_neighbours(
     all earlier calls. ``calls`` needs ``trip_id`` and ``position``. As in
     :func:`ordered_calls`, a task handles one stretch of a trip, and long trips
     take the rest from one row for each of their stretches. Calls that have a
-    ``_stretch`` already stay where they are; ``long`` then names the long trips.
+    ``_stretch`` already stay where they are; ``long`` then holds those of the
+    long trips once more, so that the others need not be ordered again for them.
     """
     last, following, least = last or {}, following or {}, least or {}
     columns = [c for c in calls.columns if c != "_stretch"]
     number = F.floor(F.col("position") / stretch).alias("_stretch") if long is None else F.col("_stretch")
-    held = calls.select(*columns, number, *[v.alias(f"_own_{k}") for k, v in {**last, **following, **least}.items()])
+
+    def with_own(rows: DataFrame) -> DataFrame:
+        return rows.select(*columns, number, *[v.alias(f"_own_{k}") for k, v in {**last, **following, **least}.items()])
+
+    held = with_own(calls)
     stretches, in_trip = Window.partitionBy("trip_id", "_stretch"), Window.partitionBy("trip_id")
     earlier = (Window.unboundedPreceding, -1)
 
@@ -191,13 +196,12 @@ def with_neighbours(
         )
 
     within = held.select("*", *[v.alias(f"_near_{k}") for k, v in near(stretches, "position").items()])
-    if long is None:
-        long = held.where(F.col("_stretch") > 0).select("trip_id").distinct()
+    far = _of_long_trips(held, held.where(F.col("_stretch") > 0).select("trip_id").distinct()) if long is None else with_own(long)
 
     def at(name: str) -> Column:
         return F.when(F.col(f"_own_{name}").isNotNull(), F.col("position"))
 
-    wholes = _of_long_trips(held, long).groupBy("trip_id", "_stretch").agg(
+    wholes = far.groupBy("trip_id", "_stretch").agg(
         F.count(F.lit(1)).alias("_calls"),
         *[F.max_by(f"_own_{k}", at(k)).alias(f"_own_{k}") for k in last],
         *[F.min_by(f"_own_{k}", at(k)).alias(f"_own_{k}") for k in following],
@@ -221,12 +225,16 @@ def fill_times(stop_times_typed: DataFrame, stretch: int = STRETCH) -> DataFrame
     after the last, and where the later call arrives before the earlier one
     departs. ``interpolated`` marks estimates.
     """
-    calls = stretched_calls(stop_times_typed, stretch).select("trip_id", "_stretch", "position", "stop_id", "arrival_time", "departure_time", "shape_dist_traveled", "previous_distance")
+    tasks, of_long = ordering_tasks(stop_times_typed), calls_of_long_trips(stop_times_typed, stretch)
+    calls, long = (
+        stretched_calls(rows, stretch, tasks, of_long).select("trip_id", "_stretch", "position", "stop_id", "arrival_time", "departure_time", "shape_dist_traveled", "previous_distance")
+        for rows in (stop_times_typed, of_long)
+    )
     arrival, departure = F.coalesce("arrival_time", "departure_time"), F.coalesce("departure_time", "arrival_time")
     timed = F.when(arrival.isNotNull(), F.struct("position", arrival.alias("arrival"), departure.alias("departure"), F.col("shape_dist_traveled").alias("distance")))
     grows = F.coalesce(F.col("shape_dist_traveled") >= F.col("previous_distance"), F.lit(False))
     broken = F.when(~grows, F.col("position"))
-    near = with_neighbours(calls, {"_a": timed, "_broke": broken}, {"_b": timed, "_breaks": broken}, long=long_trips(stop_times_typed, stretch))
+    near = with_neighbours(calls, {"_a": timed, "_broke": broken}, {"_b": timed, "_breaks": broken}, long=long)
     a, b = F.col("_a"), F.col("_b")
     measured = grows & ~(F.coalesce("_broke", F.lit(-1)) > a["position"]) & ~(F.coalesce(F.col("_breaks") <= b["position"], F.lit(False))) & (b["distance"] > a["distance"])
     share = F.when(measured, (F.col("shape_dist_traveled") - a["distance"]) / (b["distance"] - a["distance"])).otherwise(

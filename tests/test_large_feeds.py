@@ -57,6 +57,14 @@ def test_ordering_a_large_timetable_takes_more_tasks(spark, monkeypatch):
     assert "keys=[trip_id, arrival_time" not in plan, "equal calls are next to each other and need no table of all calls"
 
 
+def test_only_calls_of_long_trips_are_ordered_again_to_estimate_times(spark):
+    """All calls are dealt out once; those dealt out besides are picked by their trip before."""
+    plan = analytics.fill_missing_times(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    dealt = [k for k, line in enumerate(plan) if "RepartitionByExpression [trip_id" in line]
+    whole = [k for k, end in zip(dealt, [*dealt[1:], len(plan)]) if not any("LeftSemi" in line for line in plan[k:end])]
+    assert len(dealt) > 1 and len(whole) == 1
+
+
 def test_times_are_estimated_without_storing_the_calls(spark):
     assert "ExistingRDD" not in plan_of(analytics.fill_missing_times(spark, data_dir("sf0.001")))
 
