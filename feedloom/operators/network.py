@@ -310,13 +310,26 @@ def trip_time_violations(stop_times_typed: DataFrame) -> DataFrame:
     return calls.select("trip_id", "position", F.explode(kinds).alias("kind"), "stop_id")
 
 
-def stop_links(segments: DataFrame) -> DataFrame:
-    """Directed stop pairs served by consecutive calls, with hop and trip counts."""
-    seg = segments.where(F.col("from_stop").isNotNull() & F.col("to_stop").isNotNull())
-    return seg.groupBy("from_stop", "to_stop").agg(
-        F.count(F.lit(1)).cast("long").alias("segments"),
-        F.count_distinct("trip_id").cast("long").alias("trips"),
-        F.min("run_seconds").alias("min_run_seconds"),
+def stop_links(stop_times_typed: DataFrame, stretch: int = STRETCH) -> DataFrame:
+    """Directed stop pairs served by consecutive calls, with hop and trip counts.
+
+    The hops of a trip are counted where its calls were ordered, so that only
+    figures of each pair are shuffled, not its trips.
+    """
+    tasks, of_long = ordering_tasks(stop_times_typed), calls_of_long_trips(stop_times_typed, stretch)
+
+    def served(rows: DataFrame) -> DataFrame:
+        hops = stretched_calls(rows, stretch, tasks, of_long).where("has_next AND stop_id IS NOT NULL AND next_stop IS NOT NULL")
+        return hops.groupBy("trip_id", "_stretch", F.col("stop_id").alias("from_stop"), F.col("next_stop").alias("to_stop")).agg(
+            F.count(F.lit(1)).alias("segments"), F.min(F.col("next_arrival") - F.col("departure_time")).alias("run_seconds")
+        )
+
+    links = served(stop_times_typed).select("from_stop", "to_stop", "segments", F.lit(1).alias("trips"), "run_seconds")
+    # A long trip that serves a pair in several stretches is still one trip.
+    again = served(of_long).groupBy("trip_id", "from_stop", "to_stop").agg((1 - F.count(F.lit(1))).alias("trips")).where("trips < 0")
+    counted = links.unionByName(again.select("from_stop", "to_stop", F.lit(0).alias("segments"), "trips", F.lit(None).cast("int").alias("run_seconds")))
+    return counted.groupBy("from_stop", "to_stop").agg(
+        F.sum("segments").cast("long").alias("segments"), F.sum("trips").cast("long").alias("trips"), F.min("run_seconds").alias("min_run_seconds")
     )
 
 

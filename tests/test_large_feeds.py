@@ -65,6 +65,15 @@ def test_only_calls_of_long_trips_are_ordered_again_to_estimate_times(spark):
     assert len(dealt) > 1 and len(whole) == 1
 
 
+def test_trips_of_a_link_are_counted_where_they_were_ordered(spark):
+    plan = re.sub(r"#\d+L?", "", plan_of(analytics.stop_links(spark, data_dir("sf0.001"))))
+    assert "hashpartitioning(from_stop, to_stop, trip_id" not in plan
+    calls = spark.createDataFrame([("T", k, "AB"[k % 2], 10 * k) for k in range(9)] + [("U", 1, "A", 5), ("U", 2, "B", 7)], "trip_id string, stop_sequence int, stop_id string, arrival_time int")
+    calls = calls.selectExpr("*", "arrival_time AS departure_time", *[f"CAST(NULL AS INT) AS {c}" for c in network.CALL_COLUMNS if c not in (*calls.columns, "departure_time")])
+    for stretch in (network.STRETCH, 3):
+        assert {tuple(r) for r in network.stop_links(calls, stretch).collect()} == {("A", "B", 5, 2, 2), ("B", "A", 4, 1, 10)}
+
+
 def test_times_are_estimated_without_storing_the_calls(spark):
     assert "ExistingRDD" not in plan_of(analytics.fill_missing_times(spark, data_dir("sf0.001")))
 
