@@ -49,17 +49,22 @@ def test_calls_are_dealt_out_once_to_be_ordered(spark):
     assert "hashpartitioning(trip_id, arrival_time" not in plan
 
 
+def timetable(spark, trips: int):
+    """Ten calls for each trip."""
+    calls = spark.range(10 * trips).selectExpr("concat('T', id div 10) AS trip_id", "int(id % 10) AS stop_sequence", "string(id % 10) AS stop_id")
+    return calls.selectExpr("*", *[f"CAST(NULL AS INT) AS {c}" for c in network.CALL_COLUMNS if c not in calls.columns])
+
+
 def test_ordering_a_large_timetable_takes_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(network, "CALLS_TOGETHER", 100)
-    calls = read_raw_table(spark, data_dir("sf0.001"), "stop_times").count()
-    plan = re.sub(r"#\d+L?", "", plan_of(analytics.trip_time_violations(spark, data_dir("sf0.001"))))
-    assert f"hashpartitioning(trip_id, _stretch, {-(-calls // 100)})" in plan
+    plan = re.sub(r"#\d+L?", "", plan_of(network.trip_time_violations(timetable(spark, 200))))
+    assert "hashpartitioning(trip_id, _stretch, 20)" in plan
     assert "keys=[trip_id, arrival_time" not in plan, "equal calls are next to each other and need no table of all calls"
 
 
 def test_only_calls_of_long_trips_are_ordered_again_to_estimate_times(spark):
     """All calls are dealt out once; those dealt out besides are picked by their trip before."""
-    plan = analytics.fill_missing_times(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    plan = network.fill_times(timetable(spark, 20))._jdf.queryExecution().optimizedPlan().toString().splitlines()
     dealt = [k for k, line in enumerate(plan) if "RepartitionByExpression [trip_id" in line]
     whole = [k for k, end in zip(dealt, [*dealt[1:], len(plan)]) if not any("LeftSemi" in line for line in plan[k:end])]
     assert len(dealt) > 1 and len(whole) == 1
